@@ -13,15 +13,16 @@ import json
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def json_quote(values: pd.Series) -> pd.Series:
     """JSON literal of each string ('null' for null), non-ASCII escaped."""
     return values.map(lambda v: json.dumps(v) if isinstance(v, str) else "null")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def json_quote_list(values: pd.Series) -> pd.Series:
     """JSON array text of each string array, items joined by ', '."""
     def render(arr):

@@ -9,9 +9,13 @@ from gatehouse.config import SITE_OFFSET, SITE_OFFSET_SECONDS
 from gatehouse.functions.codes import door_code
 from gatehouse.functions.times import local_date, parse_event_time
 
-VALID_COLUMNS = ["eventId", "personId", "personName", "door_code", "eventType",
-                 "temperatureStatus", "maskStatus", "event_ts", "wall_clock", "event_date",
-                 "receivedAt"]
+# Columns of a landed clean event.
+INGEST_COLUMNS = ["eventId", "personId", "personName", "door_code", "eventType",
+                  "temperatureStatus", "maskStatus", "event_ts", "wall_clock", "event_date",
+                  "receivedAt"]
+
+# Valid swipes also keep the raw text of the time and door for search and export.
+VALID_COLUMNS = [*INGEST_COLUMNS, "eventTime", "doorIndexCode"]
 
 QUARANTINE_COLUMNS = ["eventId", "reason", "personId", "eventTime", "doorIndexCode", "receivedAt"]
 
@@ -71,3 +75,53 @@ def land_valid_swipes(valid: DataFrame, path: str) -> None:
 
 def land_quarantine(quarantine: DataFrame, path: str) -> None:
     quarantine.write.mode("overwrite").parquet(path)
+
+
+# Reference SQL (DuckDB) for valid swipes: the same validity rules and the
+# earliest-received copy per eventId. Other reference queries start from it.
+VALID_SWIPES_CTE = r"""
+swipe_parts AS (
+  SELECT s.*,
+    regexp_full_match(coalesce(eventTime, ''),
+      '(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?') AS shaped,
+    regexp_extract(coalesce(eventTime, ''),
+      '^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$',
+      ['y', 'mo', 'd', 'h', 'mi', 'se', 'fr', 'off']) AS g,
+    trim(coalesce(doorIndexCode, ''), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS door_text
+  FROM swipes s
+),
+swipe_typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(door_text, '[+-]?\d+') THEN try_cast(door_text AS INTEGER) END AS door_code,
+    CASE WHEN shaped AND g.h::INT < 24 AND g.mi::INT < 60 AND coalesce(nullif(g.se, ''), '0')::INT < 60
+              AND (g.off IN ('', 'Z') OR substr(g.off, 2, 2)::INT * 60 + substr(g.off, 5, 2)::INT <= 1080)
+         THEN try_cast(g.y || '-' || g.mo || '-' || g.d || ' ' || g.h || ':' || g.mi || ':'
+                       || coalesce(nullif(g.se, ''), '00') AS TIMESTAMP) END AS wall_clock,
+    CASE WHEN g.off = '' THEN 28800 WHEN g.off = 'Z' THEN 0
+         ELSE (CASE WHEN substr(g.off, 1, 1) = '-' THEN -1 ELSE 1 END)
+              * (substr(g.off, 2, 2)::INT * 3600 + substr(g.off, 5, 2)::INT * 60) END AS off_s,
+    CASE WHEN g.fr = '' THEN 0 ELSE rpad(substr(g.fr, 2, 6), 6, '0')::BIGINT END AS frac_us
+  FROM swipe_parts
+),
+swipe_checked AS (
+  SELECT *,
+    make_timestamp(epoch_us(wall_clock) + frac_us - off_s * 1000000::BIGINT) AS event_ts,
+    CASE WHEN personId IS NULL THEN 'no_person'
+         WHEN door_code IS NULL THEN 'bad_door'
+         WHEN wall_clock IS NULL THEN 'bad_time' END AS reason
+  FROM swipe_typed
+),
+valid AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, CAST(event_ts + INTERVAL 8 HOUR AS DATE) AS event_date,
+      row_number() OVER (PARTITION BY eventId ORDER BY receivedAt) AS rn
+    FROM swipe_checked WHERE reason IS NULL) WHERE rn = 1
+)"""
+
+SWIPE_INGEST_SQL = "WITH" + VALID_SWIPES_CTE + """
+SELECT eventId, personId, personName, door_code, eventType, temperatureStatus, maskStatus,
+       event_ts, wall_clock, event_date, receivedAt FROM valid"""
+
+SWIPE_QUARANTINE_SQL = "WITH" + VALID_SWIPES_CTE + """
+SELECT eventId, reason, personId, eventTime, doorIndexCode, receivedAt
+FROM swipe_checked WHERE reason IS NOT NULL"""

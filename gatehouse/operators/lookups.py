@@ -77,3 +77,38 @@ def at_active_doors(swipes: DataFrame, doors: DataFrame) -> DataFrame:
     """Swipes whose door code is the id of an active door."""
     ids = bounded_broadcast(active_doors(doors).select(F.col("door_id").alias("_door_id")))
     return swipes.join(ids, swipes["door_code"] == ids["_door_id"], "left_semi")
+
+
+# Reference SQL (DuckDB) for the lookups; valid swipes come from the ingest CTE.
+PERSON_DIMENSION_SQL = """
+SELECT personId,
+  CASE WHEN code = '0' THEN coalesce(personCode, '') ELSE '' END AS personCode,
+  CASE WHEN code = '0' THEN coalesce(personName, '') ELSE '' END AS personName,
+  code = '0' AS found
+FROM persons"""
+
+DOOR_CHUNKING_SQL = """
+SELECT door_id, ordinal, ((row_number() OVER (ORDER BY ordinal, door_id) - 1) // 10)::INT AS chunk_no
+FROM doors WHERE type = 'Door'"""
+
+
+def _valid_sql(select: str) -> str:
+    from gatehouse.operators.ingest import VALID_SWIPES_CTE
+    return "WITH" + VALID_SWIPES_CTE + select
+
+
+PERSON_LOOKUP_JOIN_SQL = _valid_sql("""
+SELECT v.eventId, v.personId, coalesce(p.personCode, '') AS personCode, p.personId IS NOT NULL AS found
+FROM valid v LEFT JOIN (SELECT * FROM persons WHERE code = '0') p ON v.personId = p.personId""")
+
+DOOR_LOOKUP_JOIN_SQL = _valid_sql("""
+SELECT v.eventId, v.door_code, coalesce(d.doorName, '') AS location, coalesce(d.indicator, '') AS indicator
+FROM valid v LEFT JOIN doors d ON v.door_code = d.door_id""")
+
+DOOR_SEMI_JOIN_SQL = _valid_sql("""
+SELECT eventId, door_code FROM valid WHERE door_code IN (SELECT door_id FROM doors WHERE type = 'Door')""")
+
+RESOLVED_IDENTITY_JOIN_SQL = _valid_sql("""
+SELECT v.eventId, v.personId, v.personName, v.eventTime, v.doorIndexCode,
+  {'personCode': coalesce(p.personCode, ''), 'personName': coalesce(p.personName, '')} AS _resolved
+FROM valid v LEFT JOIN (SELECT * FROM persons WHERE code = '0') p ON v.personId = p.personId""")

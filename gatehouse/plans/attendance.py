@@ -85,16 +85,19 @@ def with_window_partition(records: DataFrame) -> DataFrame:
             .withColumn("window_slot", slot))
 
 
-def write_records(records: DataFrame, path: str, replace_windows_only: bool = False) -> None:
-    """Write records partitioned by window date and slot.
+def write_records(records: DataFrame, path: str, by_window: bool = False) -> None:
+    """Write records partitioned by local window date.
 
-    With ``replace_windows_only`` only the window partitions present in
-    ``records`` are replaced (dynamic partition overwrite); all others stay.
+    With ``by_window`` the table is also partitioned by window slot, and only
+    the windows present in ``records`` are replaced (dynamic partition
+    overwrite); every other window keeps its stored rows.
     """
-    w = (with_window_partition(records)
-         .repartition("window_date", "window_slot")
-         .write.partitionBy("window_date", "window_slot"))
-    if replace_windows_only:
+    parts = ["window_date", "window_slot"] if by_window else ["window_date"]
+    w = with_window_partition(records)
+    if not by_window:
+        w = w.drop("window_slot")
+    w = w.repartition(*parts).write.partitionBy(*parts)
+    if by_window:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.mode("overwrite").parquet(path)
 
@@ -188,7 +191,7 @@ def backfill_merge(spark: SparkSession, tables: Tables, cutoff: str, out: str) -
     stored = attendance_records(valid_swipes(raw.where(F.col("receivedAt") <= cut)),
                                 tables.persons, tables.doors)
     path = f"{out}/attendance"
-    write_records(stored, path)
+    write_records(stored, path, by_window=True)
     touched = (with_validation(raw.where(F.col("receivedAt") > cut))
                .where(F.col("reason").isNull())
                .select(window_floor(F.col("event_ts")).alias("window_start")).distinct())
@@ -196,5 +199,31 @@ def backfill_merge(spark: SparkSession, tables: Tables, cutoff: str, out: str) -
     cands = attendance_candidates(valid, tables.persons, tables.doors) \
         .join(touched, "window_start", "left_semi")
     merged = finalise(kept_records(cands)).select(*RECORD_COLUMNS)
-    write_records(merged, path, replace_windows_only=True)
+    write_records(merged, path, by_window=True)
     return read_records(spark, path)
+
+
+def _candidates_sql() -> str:
+    from gatehouse.operators.ingest import VALID_SWIPES_CTE
+    return "WITH" + VALID_SWIPES_CTE + """,
+cands AS (
+  SELECT make_timestamp((epoch_us(v.event_ts) // 1800000000) * 1800000000) AS window_start, v.eventId,
+    coalesce(p.personCode, '') AS employee_no, strftime(v.wall_clock, '%Y-%m-%d %H:%M:%S') AS logtime,
+    coalesce(d.indicator, '') AS indicator, d.doorName AS location, '' AS remarks
+  FROM valid v JOIN doors d ON v.door_code = d.door_id AND d.type = 'Door'
+  LEFT JOIN (SELECT * FROM persons WHERE code = '0') p ON v.personId = p.personId
+  WHERE v.eventType = 196893)"""
+
+
+# Reference SQL (DuckDB): every eligible swipe as a record, before dedup.
+ATTENDANCE_PROJECTION_SQL = _candidates_sql() + "\nSELECT * FROM cands"
+
+# Reference SQL (DuckDB): blank employees, smallest eventId per window and log time.
+BLANK_EMPLOYEE_DEDUP_SQL = _candidates_sql() + """
+SELECT min(eventId) AS eventId, window_start, logtime FROM cands WHERE employee_no = ''
+GROUP BY window_start, logtime"""
+
+# Reference SQL (DuckDB): watchlist matches on the raw code.
+WATCHLIST_ALERTS_SQL = _candidates_sql() + """
+SELECT c.eventId, c.employee_no, c.logtime, c.location, c.indicator, w.reason
+FROM cands c JOIN watchlist w ON c.employee_no = w.employee_no WHERE c.employee_no <> ''"""
