@@ -121,3 +121,33 @@ def dedup(c: pd.DataFrame, scope=("window_start",), order="desc", gap=300):
 
 def rewrite(code: str) -> str:
     return "FW-" + code[2:] if code.startswith("FW") else code
+
+
+def load(folder: str, table: str) -> pd.DataFrame:
+    import duckdb
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    df = con.execute(f"SELECT * FROM read_parquet('{folder}/{table}.parquet')").df()
+    return df.astype(object).where(df.notna(), None)
+
+
+def records(c: pd.DataFrame, kept: set) -> dict:
+    """eventId -> expected record tuple after the rewrite."""
+    k = c[c.eventId.isin(kept)]
+    return {r.eventId: (rewrite(r.employee_no), r.logtime, r.indicator, r.location, "")
+            for r in k.itertuples()}
+
+
+def page_numbers(c: pd.DataFrame, chunk_of_door: dict, page_size: int = 50) -> dict:
+    """eventId -> (window_start, chunk_no, page_no, seq)."""
+    c = c.assign(chunk_no=[chunk_of_door[d] for d in c.door_code])
+    out = {}
+    for ws, g in c.groupby("window_start"):
+        g = g.assign(_t=[-(t.timestamp()) for t in g.event_ts]).sort_values(["chunk_no", "_t", "eventId"])
+        offset, seq = 0, 0
+        for ch, gc in g.groupby("chunk_no", sort=True):
+            for i, r in enumerate(gc.itertuples(), start=1):
+                seq += 1
+                out[r.eventId] = (ws, ch, offset + (i - 1) // page_size + 1, seq)
+            offset += -(-len(gc) // page_size)
+    return out
