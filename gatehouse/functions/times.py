@@ -21,10 +21,6 @@ EVENT_TIME_PATTERN = (
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def _group(c: Column, i: int) -> Column:
-    return F.regexp_extract(c, EVENT_TIME_PATTERN, i)
-
-
 def parse_event_time(c: Column, default_offset: str = SITE_OFFSET) -> Column:
     """Struct ``(event_ts timestamp, wall_clock timestamp_ntz)`` or nulls.
 
@@ -32,17 +28,21 @@ def parse_event_time(c: Column, default_offset: str = SITE_OFFSET) -> Column:
     ``default_offset``. ``wall_clock`` is the date and time as written, with
     the fraction cut and the offset ignored. Both are null unless the text has
     the accepted shape and names a real calendar time.
+
+    One regular expression checks the shape; once it holds, every part sits at
+    a fixed position (date 1-10, HH:MM 12-16, ':SS' from 17, offset last), so
+    the parts are cut with substrings and Spark's own casts check the calendar.
     """
     shaped = F.coalesce(c.rlike(EVENT_TIME_PATTERN), F.lit(False))
-    date, hm, ss, frac, off = (_group(c, i) for i in range(1, 6))
-    seconds = F.when(ss == "", F.lit("00")).otherwise(ss)
-    frac6 = F.substring(frac, 1, 7)
-    offset = F.when(off == "", F.lit(default_offset)).otherwise(off)
-    instant_text = F.concat(date, F.lit("T"), hm, F.lit(":"), seconds, frac6, offset)
-    wall_text = F.concat(date, F.lit(" "), hm, F.lit(":"), seconds)
-    event_ts = F.when(shaped, instant_text.try_cast("timestamp"))
-    wall = F.when(shaped & event_ts.isNotNull(), wall_text.try_cast("timestamp_ntz"))
-    return F.struct(F.when(wall.isNotNull(), event_ts).alias("event_ts"), wall.alias("wall_clock"))
+    has_offset = (F.substring(c, -1, 1) == "Z") | (
+        F.substring(c, -6, 1).isin("+", "-") & (F.substring(c, -3, 1) == ":"))
+    seconds = F.when(F.substring(c, 17, 1) == ":", F.substring(c, 18, 2)).otherwise(F.lit("00"))
+    wall_text = F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 5), F.lit(":"), seconds)
+    instant_text = F.when(has_offset, c).otherwise(F.concat(c, F.lit(default_offset)))
+    wall = F.when(shaped, wall_text.try_cast("timestamp_ntz"))
+    event_ts = F.when(wall.isNotNull(), instant_text.try_cast("timestamp"))
+    return F.struct(F.when(event_ts.isNotNull(), event_ts).alias("event_ts"),
+                    F.when(event_ts.isNotNull(), wall).alias("wall_clock"))
 
 
 def logtime_text(wall_clock: Column) -> Column:
