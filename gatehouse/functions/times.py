@@ -29,16 +29,20 @@ def parse_event_time(c: Column, default_offset: str = SITE_OFFSET) -> Column:
     the fraction cut and the offset ignored. Both are null unless the text has
     the accepted shape and names a real calendar time.
 
-    One regular expression checks the shape; once it holds, every part sits at
-    a fixed position (date 1-10, HH:MM 12-16, ':SS' from 17, offset last), so
-    the parts are cut with substrings and Spark's own casts check the calendar.
+    One regular expression checks the shape; once it holds, the date and
+    HH:MM sit at fixed positions (1-10 and 12-16) and ':SS' starts at 17, so
+    they are cut with substrings. The instant is cast from the wall clock with
+    seconds filled in, plus the written fraction and offset (Spark's cast
+    rejects a minute-only time that carries an offset), and Spark's own casts
+    check the calendar.
     """
     shaped = F.coalesce(c.rlike(EVENT_TIME_PATTERN), F.lit(False))
-    has_offset = (F.substring(c, -1, 1) == "Z") | (
-        F.substring(c, -6, 1).isin("+", "-") & (F.substring(c, -3, 1) == ":"))
     seconds = F.when(F.substring(c, 17, 1) == ":", F.substring(c, 18, 2)).otherwise(F.lit("00"))
     wall_text = F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 5), F.lit(":"), seconds)
-    instant_text = F.when(has_offset, c).otherwise(F.concat(c, F.lit(default_offset)))
+    fraction = F.regexp_extract(c, EVENT_TIME_PATTERN, 4)
+    offset = F.regexp_extract(c, EVENT_TIME_PATTERN, 5)
+    instant_text = F.concat(F.regexp_replace(wall_text, " ", "T"), fraction,
+                            F.when(offset == "", F.lit(default_offset)).otherwise(offset))
     wall = F.when(shaped, wall_text.try_cast("timestamp_ntz"))
     event_ts = F.when(wall.isNotNull(), instant_text.try_cast("timestamp"))
     return F.struct(F.when(event_ts.isNotNull(), event_ts).alias("event_ts"),
