@@ -114,3 +114,32 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
+
+
+# Landed clean swipes (the output of the ingest jobs), partitioned by event_date.
+CLEAN_SWIPES = T.StructType([
+    T.StructField("eventId", T.StringType()),
+    T.StructField("personId", T.StringType()),
+    T.StructField("personName", T.StringType()),
+    T.StructField("door_code", T.IntegerType()),
+    T.StructField("eventType", T.IntegerType()),
+    T.StructField("temperatureStatus", T.IntegerType()),
+    T.StructField("maskStatus", T.IntegerType()),
+    T.StructField("event_ts", T.TimestampType()),
+    T.StructField("wall_clock", T.TimestampNTZType()),
+    T.StructField("receivedAt", T.TimestampType()),
+    T.StructField("event_date", T.DateType()),
+])
+
+
+def read_stream(spark: SparkSession, path: str, schema: T.StructType = SWIPES,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of Parquet files as a stream, with an explicit schema.
+
+    Files are taken oldest first; ``max_files_per_trigger`` caps each
+    micro-batch, so files landed in arrival order are processed in that order.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
