@@ -39,8 +39,14 @@ def parse_event_time(c: Column, default_offset: str = SITE_OFFSET) -> Column:
     shaped = F.coalesce(c.rlike(EVENT_TIME_PATTERN), F.lit(False))
     seconds = F.when(F.substring(c, 17, 1) == ":", F.substring(c, 18, 2)).otherwise(F.lit("00"))
     wall_text = F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 5), F.lit(":"), seconds)
-    fraction = F.regexp_extract(c, EVENT_TIME_PATTERN, 4)
-    offset = F.regexp_extract(c, EVENT_TIME_PATTERN, 5)
+    # Once the shape holds, the offset is a trailing 'Z' or '±HH:MM', and a
+    # fraction starts with the '.' at position 20 and runs up to the offset.
+    offset = (F.when(F.substring(c, -1, 1) == "Z", F.lit("Z"))
+              .when(F.substring(c, -6, 1).isin("+", "-") & (F.substring(c, -3, 1) == ":"),
+                    F.substring(c, -6, 6))
+              .otherwise(F.lit("")))
+    fraction = F.when(F.substring(c, 20, 1) == ".",
+                      c.substr(F.lit(20), F.length(c) - F.lit(19) - F.length(offset))).otherwise(F.lit(""))
     instant_text = F.concat(F.regexp_replace(wall_text, " ", "T"), fraction,
                             F.when(offset == "", F.lit(default_offset)).otherwise(offset))
     wall = F.when(shaped, wall_text.try_cast("timestamp_ntz"))

@@ -64,8 +64,15 @@ def first_received(validated: DataFrame) -> DataFrame:
 
 
 def valid_swipes(raw: DataFrame) -> DataFrame:
-    """Valid, de-duplicated, typed swipes (the input of every later job)."""
-    return first_received(with_validation(raw))
+    """Valid, de-duplicated, typed swipes (the input of every later job).
+
+    Raw rows are shuffled by ``eventId`` before validation: the
+    first-received pick needs that shuffle anyway (the window below reuses
+    its partitioning), raw rows are narrower than validated ones, and the
+    regular-expression checks then run in every reduce task rather than in
+    however few tasks the scan has.
+    """
+    return first_received(with_validation(raw.repartition("eventId")))
 
 
 def land_valid_swipes(valid: DataFrame, path: str) -> None:
