@@ -77,7 +77,7 @@ def valid_swipes(raw: DataFrame) -> DataFrame:
 
 def land_valid_swipes(valid: DataFrame, path: str) -> None:
     """Write clean events as a table partitioned by local event date."""
-    valid.write.mode("overwrite").partitionBy("event_date").parquet(path)
+    valid.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(path)
 
 
 def land_quarantine(quarantine: DataFrame, path: str) -> None:

@@ -96,7 +96,9 @@ def write_records(records: DataFrame, path: str, by_window: bool = False) -> Non
     w = with_window_partition(records)
     if not by_window:
         w = w.drop("window_slot")
-    w = w.repartition(*parts).write.partitionBy(*parts)
+    # Rebalance by the partition columns: few files per partition, while
+    # adaptive execution splits a large day over several tasks.
+    w = w.hint("rebalance", *parts).write.partitionBy(*parts)
     if by_window:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.mode("overwrite").parquet(path)
