@@ -85,7 +85,7 @@ def land_quarantine(quarantine: DataFrame, path: str) -> None:
 
 
 # Reference SQL (DuckDB) for valid swipes: the same validity rules and the
-# earliest-received copy per eventId. Other reference queries start from it.
+# earliest-received copy per eventId. The other reference SQL statements start from it.
 VALID_SWIPES_CTE = r"""
 swipe_parts AS (
   SELECT s.*,
