@@ -98,11 +98,19 @@ def min_gap_keep(cands: DataFrame, scope: Sequence[str], gap: int = MIN_GAP_SECO
 
 def dedup_swipes(rows: DataFrame, scope: Sequence[str], gap: int = MIN_GAP_SECONDS,
                  order: str = "desc", split_pieces: bool = False) -> DataFrame:
-    """Kept rows of both rules: min-gap for employees, one per second for blanks."""
+    """Kept rows of both rules: min-gap for employees, one per second for blanks.
+
+    Both rules run in one pass. After the one-per-second cut a blank employee
+    has one row per second, so blanks are grouped by second as well (a
+    one-row group, always kept) and never form one hot group, while each
+    named employee folds over the scope. A single pass also keeps the whole
+    upstream plan from being computed once per rule.
+    """
     cands = first_per_second(rows, [*scope, "employee_no"])
-    blanks = cands.where(F.col("employee_no") == "")
-    named = min_gap_keep(cands.where(F.col("employee_no") != ""), scope, gap, order, split_pieces)
-    return blanks.unionByName(named)
+    # Named employees share lane 0; keys stay distinct because employee_no differs from ''.
+    lane = F.when(F.col("employee_no") == "", F.col("sec")).otherwise(F.lit(0).cast("long"))
+    kept = min_gap_keep(cands.withColumn("_lane", lane), [*scope, "_lane"], gap, order, split_pieces)
+    return kept.drop("_lane")
 
 
 def flag_kept(rows: DataFrame, kept: DataFrame) -> DataFrame:
