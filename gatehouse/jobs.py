@@ -37,10 +37,8 @@ def _cands(t: Tables) -> DataFrame:
 def swipe_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Validate and land clean swipes by event date; quarantine the rest."""
     t, out = Tables(spark, folder), run_folder(spark, "swipe_ingest")
-    validated = ingest.with_validation(t.swipes)
-    ingest.land_quarantine(ingest.quarantined(validated), f"{out}/quarantine")
-    ingest.land_valid_swipes(ingest.first_received(validated).select(*ingest.INGEST_COLUMNS),
-                             f"{out}/swipes")
+    ingest.land_quarantine(ingest.quarantined(ingest.with_validation(t.swipes)), f"{out}/quarantine")
+    ingest.land_valid_swipes(ingest.valid_swipes(t.swipes).select(*ingest.INGEST_COLUMNS), f"{out}/swipes")
     return spark.read.parquet(f"{out}/swipes").select(*ingest.INGEST_COLUMNS)
 
 
