@@ -13,6 +13,7 @@ from gatehouse.llm.exact import exact_copies
 from gatehouse.llm.extraction import with_main_text
 from gatehouse.llm.mixing import mixed_documents
 from gatehouse.llm.credentials import secrets
+from gatehouse.llm.passages import repeated_passages
 from gatehouse.llm.simhash import near_copies
 from gatehouse.llm.toxicity import held_out, scored, trained
 from gatehouse.llm.urls import judged
@@ -85,3 +86,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, and the rule that says so."""
     return judged(spark.read.parquet(f"{folder}/pages.parquet")).drop("url")
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document belong to passages that stand earlier, and a digest of the others."""
+    found = repeated_passages(spark.read.parquet(f"{folder}/documents.parquet"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
