@@ -15,9 +15,9 @@ from xxhash import xxh64_intdigest
 from gatehouse.llm.store import stored
 
 #: Words of a passage that must repeat, and words of the phrases that lead to it.
-WINDOW, PHRASE = 20, 5
+WINDOW, PHRASE = 20, 8
 #: Bytes of text for which one automaton is built.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 #: Kinds of marks that go to a shard beside its documents.
 PHRASE_MARK, COPY_MARK, START_MARK = 0, 1, 2
 
@@ -40,7 +40,7 @@ def leading_phrases(phrases: np.ndarray, window: int = WINDOW, phrase: int = PHR
     """Marks the phrases that have the smallest hash of some window.
 
     Equal windows have the same smallest phrase, so a passage that repeats has a
-    marked phrase that repeats. About one phrase in eight is marked.
+    marked phrase that repeats. About one phrase in seven is marked.
     """
     inside = window - phrase + 1
     marked = np.zeros(len(phrases), bool)
@@ -91,13 +91,14 @@ def repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFr
     Words stand between ASCII white space. A word goes if a run of 20 words around it
     also begins earlier: in a document with a smaller doc_id, or further up in the same one.
 
-    Recurring phrases are confirmed first, from the one phrase in eight that leads a
+    Recurring phrases are confirmed first, from the one phrase in seven that leads a
     window. Documents are dealt into shards of bounded size; each compiles the
     recurring phrases it holds into an automaton, which finds every place where a
     repeated passage can be. Only runs around these places are compared over all
     documents, by a 64-bit hash of their words. Copies of a whole text are settled
-    beforehand and take no part. Counts for each phrase and run are aggregated before
-    they are joined, so a line that a third of all documents share is no hot spot.
+    beforehand and take no part. A phrase is counted, and the earliest place of a run
+    found, within each shard first, so a line that a third of all documents share
+    meets as one row for each shard.
 
     A null text has no words; a null doc_id is smaller than all others. Rows that
     repeat doc_id and text are one document that is returned as often as it is there.
@@ -132,7 +133,7 @@ def repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFr
     def candidates(own: pa.Table, marks: pa.Table) -> pa.Table:
         phrases, copied, _ = by_kind(marks)
         ids, ties = own.column("id").to_pylist(), own.column("tie").to_pylist()
-        chosen = [i for i, key in enumerate(zip(ids, ties, strict=True)) if key not in copied]
+        chosen = sorted((i for i, key in enumerate(zip(ids, ties, strict=True)) if key not in copied), key=lambda i: (ids[i], ties[i]))
         texts = [own.column("text")[i].as_py().split() for i in chosen]
         columns: list[list[np.ndarray]] = [[np.empty(0, t)] for t in (np.int64, np.int64, np.int32, np.int32)]
         for i, words, places in zip(chosen, texts, occurrences(texts, phrases), strict=True):
@@ -143,14 +144,18 @@ def repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFr
                 for column, value in zip(columns, (windows[starts].view(np.int64), np.full(len(starts), ids[i]),
                                                    np.full(len(starts), ties[i], np.int32), starts.astype(np.int32)), strict=True):
                     column.append(value)
-        return pa.table([pa.array(np.concatenate(c)) for c in columns], ["run", "id", "tie", "start"])
+        runs, *rest = (np.concatenate(c) for c in columns)
+        earliest = np.zeros(len(runs), bool)
+        earliest[np.unique(runs, return_index=True)[1]] = True
+        return pa.table([pa.array(c) for c in (runs, *rest, earliest)], ["run", "id", "tie", "start", "earliest"])
 
     runs = stored(rows.groupBy("shard").cogroup(marks.groupBy("shard"))
-                  .applyInArrow(candidates, "run long, id long, tie int, start int"), "passage-runs")
-    earliest = (runs.groupBy("run").agg(F.min(F.struct("id", "tie", "start")).alias("first"), F.count("*").alias("n"))
-                .where("n > 1").select("run", "first"))
-    later = (runs.join(earliest, "run").where(F.struct("id", "tie", "start") > F.col("first"))
+                  .applyInArrow(candidates, "run long, id long, tie int, start int, earliest boolean"), "passage-runs")
+    # Of each run, every shard has named its earliest place; only these are compared.
+    place = F.row_number().over(Window.partitionBy("run").orderBy("id", "tie", "start"))
+    later = (runs.where("earliest").withColumn("place", place).where("place > 1").drop("place").unionByName(runs.where("not earliest"))
              .select(shard(shards).alias("shard"), F.lit(START_MARK).alias("kind"), F.col("start").cast("long").alias("value"), "id", "tie"))
+    removals = stored(later.unionByName(marks.where(F.col("kind") == COPY_MARK)), "passage-removals")
 
     def cut(own: pa.Table, marks: pa.Table) -> pa.Table:
         _, copied, starts = by_kind(marks)
@@ -168,8 +173,7 @@ def repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFr
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
                         ["doc_id", "n_words", "n_removed", "kept"])
 
-    marks = later.unionByName(marks.where(F.col("kind") == COPY_MARK))
-    return (rows.groupBy("shard").cogroup(marks.groupBy("shard"))
+    return (rows.groupBy("shard").cogroup(removals.groupBy("shard"))
             .applyInArrow(cut, "doc_id long, n_words long, n_removed long, kept binary"))
 
 

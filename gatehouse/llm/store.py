@@ -11,9 +11,21 @@ from pyspark.sql import DataFrame
 
 from gatehouse.session import run_folder
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder below the shared one, and read back."""
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df`` written to a new folder below the shared one, and read back.
+
+    What the step has shuffled is deleted as soon as its table is complete, so a job
+    of many steps needs the disk of its largest one.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
