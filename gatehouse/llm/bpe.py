@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import chain, pairwise
 
 import pyarrow as pa
@@ -25,9 +26,11 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: White space before a space: there, a word can hold the space and what comes before it.
 SPACES = regex.compile(r"\s ", regex.V1)
 #: Pieces whose encoding a worker remembers, and the longest piece it remembers.
-REMEMBERED, LONGEST_REMEMBERED = 600_000, 40
+REMEMBERED, LONGEST_REMEMBERED = 400_000, 40
 #: Table entries an automaton keeps before it starts afresh.
-KNOWN_ARCS = 2_000_000
+KNOWN_ARCS = 500_000
+#: Rows whose tokens a worker holds at a time.
+ROWS_AT_ONCE = 512
 
 
 def byte_letters() -> list[str]:
@@ -150,23 +153,29 @@ class Vocabulary:
         ids = model["vocab"]
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         labels = {bytes(byte[c] for c in t): i for t, i in ids.items() if t not in self.added}
-        self.automaton = TokenAutomaton(labels, [(ids[a], ids[b], ids[a + b]) for a, b in pairs])
+        self.parts = labels, [(ids[a], ids[b], ids[a + b]) for a, b in pairs]
         self.label_of = {i: label for label, i in labels.items()} | {i: t.encode() for t, i in self.added.items()}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.added else None
-        self.first, self.later = Pieces(self.automaton, ""), Pieces(self.automaton, " ")
+
+    @cached_property
+    def pieces(self) -> tuple[Pieces, Pieces]:
+        """Encodings of text at the start of a part and after a space; only encoding needs the automaton."""
+        automaton = TokenAutomaton(*self.parts)
+        return Pieces(automaton, ""), Pieces(automaton, " ")
 
     def encode(self, text: str) -> list[int]:
         """Token ids of ``text``; strings of added tokens become these tokens."""
         tokens: list[int] = []
+        at_start, after_space = self.pieces
         for part in self.cut.split(text) if self.cut else [text]:
             if part in self.added:
                 tokens.append(self.added[part])
             else:
                 # A word never goes on past a space that follows a letter or sign.
                 first, *later = [part] if SPACES.search(part) else part.split(" ")
-                tokens.extend(self.first[first])
-                tokens.extend(chain.from_iterable(map(self.later.__getitem__, later)))
+                tokens.extend(at_start[first])
+                tokens.extend(chain.from_iterable(map(after_space.__getitem__, later)))
         return tokens
 
     def decode(self, tokens: Iterable[int]) -> str:
@@ -201,7 +210,7 @@ def encoded(docs: DataFrame, path: str, text: str = "text", into: str = "token_i
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = vocabulary(content.value)
-        for batch in batches:
+        for batch in small(batches):
             ids = [coder.encode((t.as_py() or b"").decode("utf-8", "replace")) for t in batch.column("text_")]
             yield from with_column(batch, "text_", into, pa.array(ids, pa.list_(pa.int32())))
 
@@ -216,10 +225,10 @@ def decoded(rows: DataFrame, path: str, tokens: str = "token_ids", into: str = "
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = vocabulary(content.value)
-        for batch in batches:
+        for batch in small(batches):
             column = batch.column("tokens_")
-            ids, ends = column.flatten().to_numpy().tolist(), pc.fill_null(pc.list_value_length(column), 0).to_numpy().cumsum()
-            texts = [coder.decode(ids[a:b]) for a, b in pairwise([0, *ends.tolist()])]
+            ids, ends = column.flatten().to_numpy(), pc.fill_null(pc.list_value_length(column), 0).to_numpy().cumsum()
+            texts = [coder.decode(ids[a:b].tolist()) for a, b in pairwise([0, *ends.tolist()])]
             texts = pc.if_else(column.is_valid(), pa.array(texts, pa.string()), None)
             yield from with_column(batch, "tokens_", into, texts)
 
@@ -228,6 +237,12 @@ def decoded(rows: DataFrame, path: str, tokens: str = "token_ids", into: str = "
     return source.mapInArrow(run, StructType([*rest.schema.fields, StructField(into, StringType())]))
 
 
+def small(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def with_column(batch: pa.RecordBatch, source: str, name: str, values: pa.Array) -> Iterator[pa.RecordBatch]:
     """``batch`` with ``values`` as its last column in place of ``source``."""
     kept = [n for n in batch.schema.names if n != source]
