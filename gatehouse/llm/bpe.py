@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from itertools import chain, pairwise
 
@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+", regex.V1)
 #: White space before a space: there, a word can hold the space and what comes before it.
 SPACES = regex.compile(r"\s ", regex.V1)
-#: Pieces whose encoding a worker remembers, and the longest piece it remembers.
+#: Strings whose encoding a worker remembers, of words and of text between spaces, and the longest of them.
 REMEMBERED, LONGEST_REMEMBERED = 400_000, 40
 #: Table entries an automaton keeps before it starts afresh.
 KNOWN_ARCS = 500_000
@@ -68,7 +68,13 @@ class TokenAutomaton:
             if u in unused or v in unused or not self._derive(u, v, k):
                 unused.add(w)  # its parts never meet, so the gadget adds no arc
         self.labels = {label: token for label, token in labels.items() if token not in unused}
-        self.longest = max(map(len, self.labels), default=1)
+        #: For each beginning of a label, the length of the longest label it begins with.
+        self.inside: dict[bytes, int] = {}
+        for label in sorted(self.labels):
+            for k in range(1, len(label) + 1):
+                start = label[:k]
+                if start not in self.inside:
+                    self.inside[start] = k if start in self.labels else self.inside[start[:-1]]
 
     def follows(self, state: int, token: int) -> bool:
         """Whether ``token`` can come right after the token ``state``."""
@@ -104,39 +110,43 @@ class TokenAutomaton:
         Longer labels are tried first. A position is reached by one path at most, so
         one that leads nowhere is never entered again and the work stays linear in the word.
         """
-        labels, end = self.labels, len(word)
+        labels, inside, end = self.labels, self.inside, len(word)
         tokens: list[int] = []
         ends, closed = [0], set()
-        stop = min(end, self.longest)
+        stop = 0
         while (start := ends[-1]) < end:
-            while stop > start:
-                token = labels.get(word[start:stop])
-                if token is not None and stop not in closed and (not tokens or self.follows(tokens[-1], token)):
-                    tokens.append(token)
-                    ends.append(stop)
-                    stop = min(end, stop + self.longest)
-                    break
-                stop -= 1
-            else:
+            if not stop:  # the longest label from here on
+                reach = start + 1
+                while reach <= end and (length := inside.get(word[start:reach])):
+                    stop, reach = start + length, reach + 1
+            token = labels[word[start:stop]]
+            if stop not in closed and (not tokens or self.follows(tokens[-1], token)):
+                tokens.append(token)
+                ends.append(stop)
+                stop = 0
+                continue
+            while stop - start == 1:  # no label fits: go back to where there is a shorter one
                 closed.add(start)
-                stop = ends.pop() - 1
+                stop = ends.pop()
+                start = ends[-1]
                 tokens.pop()
+            stop = start + inside[word[start:stop - 1]]
         return tokens
 
 
-class Pieces(dict[str, tuple[int, ...]]):
-    """Token ids of text between spaces, worked out when first asked for; ``lead`` comes before each piece."""
+class Known(dict[str, tuple[int, ...]]):
+    """Token ids of strings, worked out by ``find`` when first asked for and remembered up to a limit."""
 
-    def __init__(self, automaton: TokenAutomaton, lead: str) -> None:
+    def __init__(self, find: Callable[[str], Iterable[int]]) -> None:
         super().__init__()
-        self.automaton, self.lead = automaton, lead
+        self.find = find
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        tokens = (*chain.from_iterable(map(self.automaton.path, map(str.encode, WORDS.findall(self.lead + piece)))),)
-        if len(piece) <= LONGEST_REMEMBERED:
+    def __missing__(self, key: str) -> tuple[int, ...]:
+        tokens = tuple(self.find(key))
+        if len(key) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED:
                 self.clear()
-            self[piece] = tokens
+            self[key] = tokens
         return tokens
 
 
@@ -159,10 +169,15 @@ class Vocabulary:
         self.cut = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.added else None
 
     @cached_property
-    def pieces(self) -> tuple[Pieces, Pieces]:
-        """Encodings of text at the start of a part and after a space; only encoding needs the automaton."""
+    def pieces(self) -> tuple[Known, Known]:
+        """Encodings of text between spaces, at the start of a part and after a space; only encoding needs the automaton."""
         automaton = TokenAutomaton(*self.parts)
-        return Pieces(automaton, ""), Pieces(automaton, " ")
+        words = Known(lambda word: automaton.path(word.encode()))
+
+        def split(text: str) -> Iterator[int]:
+            return chain.from_iterable(map(words.__getitem__, WORDS.findall(text)))
+
+        return Known(split), Known(lambda piece: split(" " + piece))
 
     def encode(self, text: str) -> list[int]:
         """Token ids of ``text``; strings of added tokens become these tokens."""
