@@ -26,9 +26,9 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: White space before a space: there, a word can hold the space and what comes before it.
 SPACES = regex.compile(r"\s ", regex.V1)
 #: Strings whose encoding a worker remembers, of words and of text between spaces, and the longest of them.
-REMEMBERED, LONGEST_REMEMBERED = 400_000, 40
+REMEMBERED, LONGEST_REMEMBERED = 250_000, 40
 #: Table entries an automaton keeps before it starts afresh.
-KNOWN_ARCS = 500_000
+KNOWN_ARCS = 300_000
 #: Rows whose tokens a worker holds at a time.
 ROWS_AT_ONCE = 512
 

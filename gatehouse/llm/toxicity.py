@@ -79,7 +79,7 @@ class Classifier:
         for word, n in words.items():
             names = known.get(word)
             if names is None:
-                if len(known) >= 400_000:
+                if len(known) >= 200_000:
                     known.clear()
                 names = known[word] = tuple(f for f in word_features(word) if f in weights)
             for name in names:
@@ -140,12 +140,15 @@ def trained(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, most_featu
 
     def seen(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(name, int(toxic > 0)) for toxic, text in zip(batch["toxic"], batch["text"], strict=True) for name in features(text)[0]]
-            yield pd.DataFrame(rows, columns=["name", "bad"])
+            for start in range(0, len(batch), 256):
+                found: dict[bool, Counter[str]] = {False: Counter(), True: Counter()}
+                for toxic, text in zip(batch["toxic"][start:start + 256], batch["text"][start:start + 256], strict=True):
+                    found[toxic > 0].update(features(text)[0].keys())
+                for toxic, names in found.items():
+                    yield pd.DataFrame({"name": list(names), "bad": [n * toxic for n in names.values()], "n": list(names.values())})
 
-    in_bad, in_all = F.sum("bad"), F.count("*")
     uneven = F.pow(F.col("b") * good - (F.col("n") - F.col("b")) * bad, F.lit(2.0)) / (F.col("n") * (bad + good - F.col("n") + 1))
-    names = (texts.mapInPandas(seen, "name string, bad int").groupBy("name").agg(in_bad.alias("b"), in_all.alias("n"))
+    names = (texts.mapInPandas(seen, "name string, bad int, n int").groupBy("name").agg(F.sum("bad").alias("b"), F.sum("n").alias("n"))
              .where(F.col("n") >= LEAST_DOCUMENTS).orderBy(uneven.desc(), "name").limit(most_features))
     place = {r["name"]: i for i, r in enumerate(names.select("name").collect())}
 
