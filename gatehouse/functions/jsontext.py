@@ -40,3 +40,16 @@ def json_member(name: str, value_text: Column) -> Column:
 def json_object(*members: Column) -> Column:
     """'{' + members joined by ', ' + '}'."""
     return F.concat(F.lit("{"), F.concat_ws(", ", *members), F.lit("}"))
+
+
+def holds_object(text: Column, field: str = "") -> Column:
+    """Whether ``text`` is one complete JSON document and an object, or has one in ``field``; false for null.
+
+    JSON parsing stops after the first value. Parsed as a member of an enclosing
+    object with a mark behind it, text that goes on after the value is found out.
+    """
+    enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"end":1}'))
+    parsed = F.try_parse_json(enclosed)
+    whole = (F.size(F.json_object_keys(enclosed)) == 2) & F.try_variant_get(parsed, "$.end", "int").isNotNull()
+    part = F.try_variant_get(parsed, "$.value" + (f".{field}" if field else ""), "variant")
+    return F.coalesce(whole & F.schema_of_variant(part).startswith("OBJECT"), F.lit(False))

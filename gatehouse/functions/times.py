@@ -7,6 +7,8 @@ offset, and wall clocks are handled as ``TIMESTAMP_NTZ`` or as text.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -95,14 +97,16 @@ def iso_text(ts: Column, offset: str = SITE_OFFSET,
     return F.concat(F.regexp_replace(wall, " ", "T"), F.lit(offset))
 
 
-OFFSET_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:?\d{2})$"
-
+def parse_instant(text: Column, offset: str = SITE_OFFSET) -> Column:
+    """Instant of a date or date and time as text, read at ``offset`` unless it names one; null if unreadable."""
+    trimmed = F.trim(text)
+    return parse_event_time(F.when(F.length(trimmed) == 10, F.concat(trimmed, F.lit("T00:00"))).otherwise(trimmed), offset)["event_ts"]
 
-def with_default_offset(text: Column, offset: str = SITE_OFFSET) -> Column:
-    """ISO text unchanged when it names an offset or 'Z', else with ``offset``."""
-    return F.when(text.rlike(OFFSET_SUFFIX_PATTERN), text).otherwise(F.concat(text, F.lit(offset)))
 
+def instant(value: str | date, offset: str = SITE_OFFSET) -> Column:
+    """A time parameter as an instant: text, a date, or a datetime, at the site's offset unless it names one.
 
-def parse_instant(text: Column, offset: str = SITE_OFFSET) -> Column:
-    """ISO text (offset optional, default the site offset) to an instant."""
-    return with_default_offset(F.trim(text), offset).try_cast("timestamp")
+    Text that cannot be read stops the job instead of selecting nothing.
+    """
+    text = value.isoformat() if isinstance(value, date) else value
+    return F.coalesce(parse_instant(F.lit(text), offset), F.raise_error(F.lit(f"not a time: {text!r}")).cast("timestamp"))

@@ -82,6 +82,8 @@ def min_gap_keep(cands: DataFrame, scope: Sequence[str], gap: int = MIN_GAP_SECO
     """
     if order not in ORDERS:
         raise ValueError(f"order must be one of {ORDERS}")
+    if gap < 1:
+        raise ValueError("gap must be at least one second")
     keys = [*scope, "employee_no"]
     payload = [c for c in cands.columns if c not in keys]
     if split_pieces:

@@ -67,7 +67,7 @@ def _send_calls(rows: pd.DataFrame, sender: Sender, attempts: int, isolate: bool
                 whole_batch: bool, stop_on_outage: bool, retry_delay: float):
     out = []
     stopped = set()
-    for (group, call), batch in rows.groupby(["group_id", "call_id"], sort=False):
+    for (group, call), batch in rows.groupby(["group_id", "call_id"], sort=False, dropna=False):
         batch = batch.sort_values("position")
         recs = [{f: (None if pd.isna(v) else v) for f, v in zip(RECORD_FIELDS, vals)}
                 for vals in batch[RECORD_FIELDS].itertuples(index=False, name=None)]
@@ -134,9 +134,9 @@ def deliver(calls: DataFrame, sender: Sender, attempts: int = SEND_ATTEMPTS,
             if pending is not None:
                 chunk = pd.concat([pending, chunk], ignore_index=True)
             # A group may continue in the next chunk; hold its rows back.
-            last = chunk["group_id"].iloc[-1]
-            pending = chunk[chunk["group_id"] == last]
-            ready = chunk[chunk["group_id"] != last]
+            groups = chunk["group_id"]
+            same = groups.isna() if pd.isna(groups.iloc[-1]) else groups == groups.iloc[-1]
+            pending, ready = chunk[same], chunk[~same]
             if len(ready):
                 yield from _send_calls(ready, sender, attempts, isolate, whole_batch,
                                        stop_on_outage, retry_delay)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gatehouse.config import (ATTENDANCE_EVENT_TYPE, COHORT_PREFIX, MIN_GAP_SECONDS,
                               SITE_OFFSET_SECONDS, WINDOW_SECONDS)
 from gatehouse.functions.codes import normalise_code
-from gatehouse.functions.times import local_date, logtime_text, parse_instant, wall_seconds, window_floor
+from gatehouse.functions.times import instant, local_date, logtime_text, wall_seconds, window_floor
 from gatehouse.operators.dedup import dedup_swipes, flag_kept, first_per_second, min_gap_keep
 from gatehouse.operators.ingest import valid_swipes, with_validation
 from gatehouse.operators.lookups import active_doors, attach_door, attach_person
@@ -173,9 +173,9 @@ def range_records(valid: DataFrame, persons: DataFrame, doors: DataFrame,
                   gap: int = MIN_GAP_SECONDS, order: str = "desc") -> DataFrame:
     """Records of ``[start, end)`` deduplicated as one scope (the whole range)."""
     if start is not None:
-        valid = valid.where(F.col("event_ts") >= parse_instant(F.lit(start)))
+        valid = valid.where(F.col("event_ts") >= instant(start))
     if end is not None:
-        valid = valid.where(F.col("event_ts") < parse_instant(F.lit(end)))
+        valid = valid.where(F.col("event_ts") < instant(end))
     cands = attendance_candidates(valid, persons, doors)
     kept = dedup_swipes(_dedup_input(cands, []), [], gap, order, split_pieces=True)
     return finalise(kept).select("eventId", *RECORD_FIELDS)
@@ -188,7 +188,7 @@ def backfill_merge(spark: SparkSession, tables: Tables, cutoff: str, out: str) -
     recomputed, from all swipes, and their partitions replaced; other windows
     keep their stored rows.
     """
-    cut = parse_instant(F.lit(cutoff))
+    cut = instant(cutoff)
     raw = tables.swipes
     stored = attendance_records(valid_swipes(raw.where(F.col("receivedAt") <= cut)),
                                 tables.persons, tables.doors)

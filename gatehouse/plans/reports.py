@@ -73,7 +73,7 @@ def unresolved_persons(valid: DataFrame, persons: DataFrame, doors: DataFrame,
 
 
 def _squash(c):
-    return F.regexp_replace(F.trim(c), r"\s+", " ")
+    return F.trim(F.regexp_replace(c, r"\s+", " "))
 
 
 def door_catalogue_reconcile(doors: DataFrame, catalogue: DataFrame) -> DataFrame:

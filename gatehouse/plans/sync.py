@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatehouse.config import RETRY_LIMIT, WINDOW_SECONDS
-from gatehouse.functions.times import add_seconds, iso_text, parse_instant, window_floor
+from gatehouse.functions.times import add_seconds, instant, iso_text, parse_instant, window_floor
 from gatehouse.operators.delivery import (RECORD_FIELDS, FaultPlanSink, Sender, deliver, fault_context,
                                           write_ledger)
 from gatehouse.operators.paging import batch_of_page, numbered_events, page_batches, page_survivors
@@ -90,23 +90,23 @@ def resume_points(states: DataFrame, doors: DataFrame) -> DataFrame:
     """Per usable document: its window, pending batch and the page fresh sending starts after.
 
     Fresh sending starts after the pending batch's last page (or the saved page
-    when there is no pending batch); a document whose identity no longer
-    matches resumes from page 0.
+    when there is no pending batch). The pages of a document whose identity no
+    longer matches were numbered over other doors, so it resumes from page 0.
     """
     s = state_table(states)
     ident = state_identity_check(states, doors)
     return (s.join(ident, "file_name")
             .withColumn("window_start", window_floor(parse_instant(F.col("start"))))
-            .withColumn("after_page", F.greatest("resume_page",
-                                                 F.coalesce(F.array_max("pending_pages"), F.lit(0)))))
+            .withColumn("after_page", F.when(F.col("matches"), F.greatest(
+                "resume_page", F.coalesce(F.array_max("pending_pages"), F.lit(0)))).otherwise(F.lit(0))))
 
 
 def pending_calls(points: DataFrame) -> DataFrame:
     recs = pending_records(points.select("file_name", "start", "end", "page", "pending_pages", "records",
                                          F.col("file_name").isNotNull().alias("has_query")))
     return (recs.join(points.select("file_name", "window_start"), "file_name")
-            .select(F.col("start").alias("group_id"),
-                    F.concat_ws("#", "start", F.lit("pending")).alias("call_id"),
+            .select(F.coalesce("start", "file_name").alias("group_id"),
+                    F.concat_ws("#", "start", "file_name", F.lit("pending")).alias("call_id"),
                     F.lit(0).alias("batch_no"), "position", *RECORD_FIELDS, "start", "end",
                     "window_start", F.lit(None).cast("int").alias("page_no"),
                     F.lit(None).cast("string").alias("eventId"), F.lit("pending").alias("phase")))
@@ -117,13 +117,15 @@ def pending_first(valid: DataFrame, persons: DataFrame, doors: DataFrame, states
     """Pending batch first (verbatim, in order), then the window's later pages.
 
     Pending records skip dedup and the code rewrite: they were final when
-    saved. ``only`` restricts to these documents (``file_name``).
+    saved. Every document's pending batch is sent, also when a window has
+    several; its fresh pages follow the furthest one that a matching document
+    reached. ``only`` restricts to these documents (``file_name``).
     """
     points = resume_points(states, doors)
     if only is not None:
         points = points.join(only.select("file_name"), "file_name", "left_semi")
-    points = points.dropDuplicates(["window_start"])
-    resume = points.select("window_start", "after_page")
+    resume = (points.where(F.col("window_start").isNotNull())
+              .groupBy("window_start").agg(F.max("after_page").alias("after_page")))
     return pending_calls(points).unionByName(fresh_calls(valid, persons, doors, resume))
 
 
@@ -154,7 +156,7 @@ def tick(spark: SparkSession, tables: Tables, valid: DataFrame, now: str, out: s
     ``out`` is kept across ticks: its ledger accumulates every tick's outcomes.
     Returns report rows ``(kind, window, value)``.
     """
-    now_ts = parse_instant(F.lit(now))
+    now_ts = instant(now)
     closed = add_seconds(window_floor(now_ts), -WINDOW_SECONDS)
     window_valid = valid.where(window_floor(F.col("event_ts")) == closed)
     ledger = _finish(spark, fresh_calls(window_valid, tables.persons, tables.doors),

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gatehouse.functions.jsontext import holds_object
+
 RECORD = T.StructType([T.StructField(n, T.StringType()) for n in
                        ("employee_no", "logtime", "indicator", "location", "remarks")])
 
@@ -39,18 +41,12 @@ SCAN_COLUMNS = ["file_name", "start", "end", "doors", "event_type", "page", "pen
                 "pending_records"]
 
 
-def _is_object(text: Column) -> Column:
-    """Text is a complete JSON object (nothing but white space after it)."""
-    return F.json_object_keys(text).isNotNull() & F.rtrim(text).endswith("}")
-
-
 def classified(states: DataFrame) -> DataFrame:
     """All state rows with the parsed document ``doc`` and ``reason`` (null when usable)."""
     content = F.col("content")
-    query_is_object = F.json_object_keys(F.get_json_object(content, "$.query")).isNotNull()
     reason = (F.when(~F.col("file_name").endswith(".json"), F.lit("not_json_name"))
-              .when(~F.coalesce(_is_object(content), F.lit(False)), F.lit("corrupt"))
-              .when(~F.coalesce(query_is_object, F.lit(False)), F.lit("no_query")))
+              .when(~holds_object(content), F.lit("corrupt"))
+              .when(~holds_object(content, "query"), F.lit("no_query")))
     return states.withColumn("reason", reason).withColumn("doc", F.from_json(content, STATE))
 
 

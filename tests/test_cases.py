@@ -36,22 +36,22 @@ def _rows(spark, items):
               "indicator string, location string, remarks string")
 
 
+def _passes(order, *swipes, kept):
+    """A case from swipes 'employee HH:MM:SS', numbered from 1, and the numbers of those that stay."""
+    return order, [(str(i), s[:-9], s[-8:], "IN") for i, s in enumerate(swipes, 1)], {str(k) for k in kept}
+
+
 CASES = [
-    ("asc", [("1", "A", "08:00:00", "IN"), ("2", "A", "08:00:00", "IN")], {"1"}),
-    ("asc", [("1", "A", "08:00:00", "IN"), ("2", "A", "08:04:59", "IN")], {"1"}),
-    ("asc", [("1", "A", "08:00:00", "IN"), ("2", "A", "08:05:00", "IN")], {"1", "2"}),
-    ("asc", [("1", "A", "08:00:00", "IN"), ("2", "A", "08:06:00", "IN")], {"1", "2"}),
-    ("asc", [("1", "A", "08:00:00", "IN"), ("2", "A", "08:03:00", "IN"), ("3", "A", "08:07:00", "IN")],
-     {"1", "3"}),
-    ("asc", [("1", "A", "08:00:00", "IN"), ("2", "B", "08:00:00", "IN")], {"1", "2"}),
-    ("asc", [("1", "A", "08:00:00", "IN"), ("2", "B", "08:00:00", "IN"), ("3", "A", "08:02:00", "IN"),
-             ("4", "B", "08:06:00", "IN")], {"1", "2", "4"}),
-    ("asc", [("1", "", "08:00:00", "IN"), ("2", "", "08:00:00", "OUT")], {"1"}),
-    ("asc", [("1", "", "08:00:00", "IN"), ("2", "", "08:01:00", "IN")], {"1", "2"}),
-    ("desc", [("1", "A", "08:07:00", "IN"), ("2", "A", "08:03:00", "IN"), ("3", "A", "08:01:00", "IN")],
-     {"1", "3"}),
-    ("asc", [("1", "A", "08:00:00", "IN"), ("2", "A", "08:01:00", "OUT")], {"1"}),
-    ("desc", [("1", "A", "08:00:00", "IN"), ("2", "A", "08:04:00", "IN")], {"2"}),
+    # A chain of short steps: each is measured from the last one that stayed.
+    _passes("asc", "K7 13:31:10", "K7 13:34:10", "K7 13:37:10", "K7 13:40:10", "K7 13:43:10", kept=[1, 3, 5]),
+    _passes("desc", "K7 13:31:10", "K7 13:34:10", "K7 13:37:10", "K7 13:40:10", kept=[4, 2]),
+    # Exactly at the gap, one second inside it, and both directions disagreeing.
+    _passes("asc", "M2 21:02:03", "M2 21:07:03", "M2 21:12:02", kept=[1, 2]),
+    _passes("desc", "M2 21:02:03", "M2 21:07:03", "M2 21:12:02", kept=[3, 1]),
+    # Interleaved employees do not shield each other.
+    _passes("asc", "R 17:00:01", "S 17:01:01", "R 17:02:01", "S 17:06:00", "R 17:05:01", "S 17:06:01", kept=[1, 2, 5, 6]),
+    # Unknown people: one a second, however many doors.
+    _passes("desc", " 09:15:20", " 09:15:20", " 09:15:21", " 09:15:20", kept=[1, 3]),
 ]
 
 
