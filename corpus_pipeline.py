@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm.bpe import decoded, encoded
+from gatehouse.llm.bpe import verified
 from gatehouse.llm.exact import without_exact_copies
 from gatehouse.llm.mixing import training_order
 from gatehouse.llm.simhash import without_near_copies
@@ -46,9 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    rows = decoded(encoded(docs, vocabulary), vocabulary)
-    return rows.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
-                       (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
+    return verified(docs.select("doc_id", "lang", "source", "text"), vocabulary).select(
+        "doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "exact")
 
 
 STAGES: list[tuple[str, Stage]] = [

@@ -19,7 +19,7 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 #: The word pattern of byte-level BPE vocabularies.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+", regex.V1)
@@ -215,6 +215,28 @@ def shipped(spark: SparkSession, path: str) -> Broadcast[str]:
         return spark.sparkContext.broadcast(file.read())
 
 
+def verified(docs: DataFrame, path: str, into: str = "token_ids", exact: str = "exact") -> DataFrame:
+    """``docs`` with the token ids of ``text`` in ``into``, and in ``exact`` whether they decode to it again.
+
+    Encodes and decodes in one pass, so only one Python worker for each core holds the vocabulary.
+    """
+    content = shipped(docs.sparkSession, path)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = vocabulary(content.value)
+        for batch in small(batches):
+            texts = [(t.as_py() or b"").decode("utf-8", "replace") for t in batch.column("text_")]
+            ids = [coder.encode(t) for t in texts]
+            same = pa.array([coder.decode(i) == t for i, t in zip(ids, texts, strict=True)], pa.bool_())
+            for part in with_column(batch, "text_", into, pa.array(ids, pa.list_(pa.int32()))):
+                yield pa.record_batch([*part.columns, same], [*part.schema.names, exact])
+
+    rest = docs.drop(into, exact)
+    rows = docs.select(*[F.col(f"`{c}`") for c in rest.columns], F.col("text").cast("binary").alias("text_"))
+    return rows.mapInArrow(run, StructType([*rest.schema.fields, StructField(into, ArrayType(IntegerType())),
+                                            StructField(exact, BooleanType())]))
+
+
 def encoded(docs: DataFrame, path: str, text: str = "text", into: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of the column ``text`` in a new array column ``into``.
 
