@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.config import ATTENDANCE_EVENT_TYPE, RETRY_LIMIT
+from gatehouse.functions.times import add_seconds, iso_text, window_floor
 from gatehouse.operators import ingest
 from gatehouse.operators.lookups import attach_door, attach_person, at_active_doors, door_chunks, \
     person_dimension as person_dim
@@ -113,12 +114,7 @@ def attendance_backfill_merge(spark: SparkSession, folder: str, cutoff: str | No
     """
     t = Tables(spark, folder)
     if cutoff is None:
-        latest = t.swipes.agg(F.max("receivedAt")).first()[0]
-        cutoff = (latest.replace(microsecond=0) - __import__("datetime").timedelta(days=7)).isoformat()
-        if latest.tzinfo is None:
-            cutoff = cutoff + "+00:00" if spark.conf.get("spark.sql.session.timeZone") == "UTC" \
-                else spark.sql(f"select date_format(to_utc_timestamp(timestamp'{cutoff}', "
-                               f"current_timezone()), \"yyyy-MM-dd'T'HH:mm:ss\")").first()[0] + "Z"
+        cutoff = t.swipes.agg(iso_text(add_seconds(F.max("receivedAt"), -7 * 86400))).first()[0]
     return att.backfill_merge(spark, t, cutoff, run_folder(spark, "attendance_backfill_merge"))
 
 
@@ -443,13 +439,16 @@ def undelivered_events(spark: SparkSession, folder: str) -> DataFrame:
     return sync.undelivered(_valid(t), t.doors, t.window_states)
 
 
-def scheduled_window_sync(spark: SparkSession, folder: str, now: str | None = None) -> DataFrame:
-    """One tick; without ``now``, the tick right after the latest window of the data."""
+def scheduled_window_sync(spark: SparkSession, folder: str, now: str | None = None,
+                          out: str | None = None) -> DataFrame:
+    """One tick; without ``now``, the tick right after the latest window of the data.
+
+    ``out`` is the folder with the ledger of all ticks; without it the tick starts a new one.
+    """
     t = Tables(spark, folder)
     valid = _valid(t)
     if now is None:
-        from gatehouse.functions.times import add_seconds, iso_text, window_floor
         now = valid.agg(iso_text(add_seconds(window_floor(F.max("event_ts")), 1800))).first()[0]
-    return sync.tick(spark, t, valid, now, run_folder(spark, "scheduled_window_sync"))
+    return sync.tick(spark, t, valid, now, out or run_folder(spark, "scheduled_window_sync"))
 
 

@@ -60,8 +60,9 @@ def numbered_events(valid: DataFrame, doors: DataFrame, event_type: int = ATTEND
         (F.col("_row_off") + F.col("_pos")).cast("int").alias("seq"))
 
 
+# Windows go through pandas as epoch microseconds, which no session time zone shifts.
 BATCH_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_us", T.LongType()),
     T.StructField("batch_no", T.IntegerType()),
     T.StructField("pages", T.ArrayType(T.IntegerType())),
     T.StructField("records", T.IntegerType()),
@@ -100,14 +101,14 @@ def page_batches(page_survivors: DataFrame, batch_size: int = BATCH_SIZE) -> Dat
     def pack(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("page_no")
         out = pack_pages(pdf.page_no.tolist(), pdf.survivors.tolist(), batch_size)
-        ws = pdf.window_start.iloc[0]
-        return pd.DataFrame({"window_start": [ws] * len(out),
+        return pd.DataFrame({"window_us": [pdf.window_us.iloc[0]] * len(out),
                              "batch_no": list(range(1, len(out) + 1)),
                              "pages": [b[0] for b in out],
                              "records": [b[1] for b in out]})
 
-    return (page_survivors.select("window_start", "page_no", "survivors")
-            .groupBy("window_start").applyInPandas(pack, BATCH_SCHEMA))
+    return (page_survivors.select(F.unix_micros("window_start").alias("window_us"), "page_no", "survivors")
+            .groupBy("window_us").applyInPandas(pack, BATCH_SCHEMA)
+            .select(F.timestamp_micros("window_us").alias("window_start"), "batch_no", "pages", "records"))
 
 
 def page_survivors(numbered: DataFrame, kept: DataFrame) -> DataFrame:

@@ -33,8 +33,13 @@ def attendance_candidates(valid: DataFrame, persons: DataFrame, doors: DataFrame
     """
     ev = valid.where(F.col("eventType") == event_type)
     ev = attach_door(ev, active_doors(doors), how="inner")
-    ev = attach_person(ev, persons)
+    return as_records(attach_person(ev, persons))
+
+
+def as_records(ev: DataFrame, *extra: str) -> DataFrame:
+    """Swipes with their door and person as records, keeping the columns ``extra``."""
     return ev.select(
+        *extra,
         window_floor(F.col("event_ts")).alias("window_start"),
         "eventId",
         F.col("personCode").alias("employee_no"),

@@ -19,7 +19,7 @@ from gatehouse.operators.delivery import (RECORD_FIELDS, FaultPlanSink, Sender,
                                           write_ledger)
 from gatehouse.operators.paging import batch_of_page, numbered_events, page_batches, page_survivors
 from gatehouse.plans.attendance import attendance_candidates, finalise, kept_records
-from gatehouse.plans.retry import queue, rerun_outcomes, retry_round
+from gatehouse.plans.retry import queue, retry_round
 from gatehouse.plans.state import state_identity_check
 from gatehouse.sources.state import pending_records, state_table
 from gatehouse.sources.tables import Tables
@@ -58,15 +58,22 @@ def fresh_calls(valid: DataFrame, persons: DataFrame, doors: DataFrame,
 
 def _finish(spark: SparkSession, calls: DataFrame, sink_faults: DataFrame, out: str,
             sender: Sender | None) -> DataFrame:
+    """Send ``calls``, add the outcomes to the ledger below ``out`` and return this run's part of it.
+
+    The calls are written once and read back, so that sending and the ledger share one
+    computation of them and a lost executor does not number or pack the records anew.
+    """
+    run = uuid.uuid4().hex
     calls = fault_context(calls, "start", sink_faults)
-    outcomes = deliver(calls, sender or FaultPlanSink())
-    write_ledger(outcomes, calls, f"{out}/ledger", uuid.uuid4().hex)
-    ledger = spark.read.parquet(f"{out}/ledger")
+    calls.write.parquet(f"{out}/calls/{run}")
+    calls = spark.read.schema(calls.schema).parquet(f"{out}/calls/{run}")
+    write_ledger(deliver(calls, sender or FaultPlanSink()), calls, f"{out}/ledger", run)
+    ledger = spark.read.parquet(f"{out}/ledger").where(F.col("run_id") == run)
     (ledger.where(F.col("status") == "rejected")
      .select(F.concat_ws(" → ", "start", "end").alias("window"),
              F.struct(*RECORD_FIELDS).alias("record"))
      .write.mode("append").json(f"{out}/dead_letters"))
-    window_status(ledger).write.mode("overwrite").parquet(f"{out}/window_status")
+    window_status(ledger).withColumn("run_id", F.lit(run)).write.mode("append").parquet(f"{out}/window_status")
     return ledger
 
 
@@ -150,28 +157,37 @@ def tick(spark: SparkSession, tables: Tables, valid: DataFrame, now: str, out: s
          limit: int = RETRY_LIMIT, sender: Sender | None = None) -> DataFrame:
     """One scheduler tick at ``now``.
 
-    Syncs the last closed window, runs one retry round over the queue (writing
-    back what stays queued, and queueing the window if it failed), and, when
-    the tick is at local midnight, reports the closing day's records sent.
-    ``out`` is kept across ticks: its ledger accumulates every tick's outcomes.
+    Sends the last closed window and every queued window, settles the queue by
+    what the sink accepted (writing back what stays queued, and queueing the
+    closed window if it failed), and, when the tick is at local midnight,
+    reports how many records of the closing day were sent. Give the same
+    ``out`` to every tick: the day's total is taken from the ledger there.
     Returns report rows ``(kind, window, value)``.
     """
     now_ts = instant(now)
     closed = add_seconds(window_floor(now_ts), -WINDOW_SECONDS)
-    window_valid = valid.where(window_floor(F.col("event_ts")) == closed)
-    ledger = _finish(spark, fresh_calls(window_valid, tables.persons, tables.doors),
-                     tables.sink_faults, out, sender)
     closed_start = iso_text(closed)
-    status = window_status(ledger.where(F.col("start") == closed_start))
     q = queue(tables.failed_windows)
-    rounds = retry_round(q, rerun_outcomes(q, tables.sink_faults), limit)
+    due = (q.select(window_floor(parse_instant(F.col("start"))).alias("window_start"))
+           .unionByName(spark.range(1).select(closed.alias("window_start"))).distinct())
+    window_valid = (valid.withColumn("window_start", window_floor(F.col("event_ts")))
+                    .join(due, "window_start", "left_semi").drop("window_start"))
+    sent_now = window_status(_finish(spark, fresh_calls(window_valid, tables.persons, tables.doors),
+                                     tables.sink_faults, out, sender))
+    status = sent_now.where(F.col("group_id") == closed_start)
+    failed = (sent_now.where(F.col("outcome") == "outage")
+              .select(F.col("group_id").alias("_window"), F.lit(False).alias("_ok")))
+    # A window with nothing to send has no status and counts as recovered.
+    reruns = (q.join(failed, iso_text(window_floor(parse_instant(F.col("start")))) == F.col("_window"), "left")
+              .select("start", "end", F.coalesce("_ok", F.lit(True)).alias("ok")))
+    rounds = retry_round(q, reruns, limit)
     failed_now = (status.where(F.col("outcome") == "outage")
                   .select(F.col("group_id").alias("start"))
                   .withColumn("end", iso_text(add_seconds(closed, WINDOW_SECONDS)))
-                  .withColumn("attempts", F.lit(0)))
+                  .withColumn("attempts", F.lit(0))
+                  .join(q, ["start", "end"], "left_anti"))
     still = rounds.where(F.col("status") == "queued").select("start", "end", "attempts")
-    still.unionByName(failed_now.join(still, ["start", "end"], "left_anti")) \
-        .write.mode("overwrite").parquet(f"{out}/failed_windows")
+    still.unionByName(failed_now).write.mode("overwrite").parquet(f"{out}/failed_windows")
     report = status.select(F.lit("window").alias("kind"), F.col("group_id").alias("window"),
                            F.col("sent").cast("long").alias("value"))
     retried = rounds.groupBy("status").agg(F.count("*").alias("value")).select(
@@ -179,8 +195,10 @@ def tick(spark: SparkSession, tables: Tables, valid: DataFrame, now: str, out: s
         "value")
     midnight = (F.unix_micros(window_floor(now_ts)) + F.lit(8 * 3600 * 1_000_000)) % 86_400_000_000 == 0
     day_text = F.substring(closed_start, 1, 10)
-    day = (ledger.where((F.col("status") == "sent") & (F.substring("start", 1, 10) == day_text))
-           .agg(F.count("*").alias("value"))
+    # A window sent again repeats the records that got through before.
+    day = (spark.read.parquet(f"{out}/ledger")
+           .where((F.col("status") == "sent") & (F.substring("start", 1, 10) == day_text))
+           .agg(F.count_distinct("eventId").alias("value"))
            .where(midnight)
            .select(F.lit("day_total").alias("kind"), day_text.alias("window"), "value"))
     return report.unionByName(retried).unionByName(day)

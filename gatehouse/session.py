@@ -2,8 +2,8 @@
 
 Jobs that write (ledgers, landed tables, exports, streaming checkpoints) put
 their output under the folder the cluster names in ``spark.checkpoint.dir``.
-Only when that setting is absent, as in a local test session, is a fresh
-folder created and set.
+Where that setting is absent, a local session gets a fresh folder; on a cluster
+the job stops, since every executor would write to its own disk.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ def build_session(master: str | None = None, app_name: str = "gatehouse",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.speculation", "false"))
     if master:
         builder = builder.master(master)
@@ -33,12 +35,14 @@ def build_session(master: str | None = None, app_name: str = "gatehouse",
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; sets a fresh local one only when unset."""
+    """The shared checkpoint folder; a local session without one gets a fresh folder."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="gatehouse-shared-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
