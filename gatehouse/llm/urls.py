@@ -59,7 +59,7 @@ def log_ratios(counts: DataFrame) -> DataFrame:
     (``bad``) URLs. A context's own frequencies are mixed with the estimate of the
     context one character shorter, which weighs ``PRIOR`` occurrences, down to a
     uniform guess over 256 characters. The counts are tables joined by gram, so the
-    models can grow with the URLs.
+    models can grow with the URLs; they are never broadcast, which would build them on the driver.
     """
     tables = [counts]
     for _ in range(ORDER):
@@ -68,11 +68,11 @@ def log_ratios(counts: DataFrame) -> DataFrame:
     for table in reversed(tables):
         context = F.expr("left(gram, char_length(gram) - 1)").alias("context")
         totals = table.groupBy(context).agg(F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
-        rows = table.select("*", context).join(totals, "context")
+        rows = table.select("*", context).join(totals.hint("merge"), "context")
         if shorter is None:
             rows = rows.withColumns({"p": F.lit(1 / 256), "q": F.lit(1 / 256)})
         else:
-            rows = rows.withColumn("tail", F.expr("substring(gram, 2)")).join(shorter.withColumnRenamed("gram", "tail"), "tail")
+            rows = rows.withColumn("tail", F.expr("substring(gram, 2)")).join(shorter.withColumnRenamed("gram", "tail").hint("merge"), "tail")
         shorter = rows.select("gram", ((F.col("good") + PRIOR * F.col("p")) / (F.col("all_good") + PRIOR)).alias("p"),
                               ((F.col("bad") + PRIOR * F.col("q")) / (F.col("all_bad") + PRIOR)).alias("q"))
     return shorter.select("gram", (F.log("p") - F.log("q")).alias("ratio"))
@@ -109,7 +109,7 @@ def judged(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) ->
     label = {k: F.coalesce(F.col("verdict") == v, F.lit(False)) for k, v in (("good", "allow"), ("bad", "block"))}
     rows = grams(distinct.select("url", *(v.cast("int").alias(k) for k, v in label.items()), held.alias("held")))
     counts = stored(rows.groupBy("gram").agg(*(F.sum(F.when(~F.col("held"), F.col(k)).otherwise(0)).alias(k) for k in label)), "url-grams")
-    scores = stored(rows.join(log_ratios(counts), "gram").groupBy("url")
+    scores = stored(rows.join(log_ratios(counts).hint("merge"), "gram").groupBy("url")
                     .agg(F.avg("ratio").alias("score"), *(F.first(k).alias(k) for k in label), F.first("held").alias("held")), "url-scores")
     seen = counts.agg(F.sum("good"), F.sum("bad")).first()
     least = limit(scores.where("held and good + bad > 0")) if seen[0] and seen[1] else float("-inf")
