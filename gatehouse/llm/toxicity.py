@@ -89,6 +89,11 @@ class Classifier:
         return float(1 / (1 + np.exp(-np.clip(logit, -50, 50))))
 
 
+def mean_square(rows: np.ndarray) -> float:
+    """Mean squared length of the rows, without a second matrix of their squares."""
+    return float(np.einsum("ij,ij->i", rows, rows).mean())
+
+
 def fit(rows: np.ndarray, labels: np.ndarray, changes: np.ndarray, fairness: float = FAIRNESS,
         decay: float = 1e-4, steps: int = 800) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic regression, by accelerated gradient descent.
@@ -97,9 +102,8 @@ def fit(rows: np.ndarray, labels: np.ndarray, changes: np.ndarray, fairness: flo
     the terms are swapped. The squared change of the logit is penalised, so the weights
     cannot tell one group from another.
     """
-    size = np.float32((rows ** 2).sum(axis=1).mean() / 4 + fairness * (changes ** 2).sum(axis=1).mean() if len(changes)
-                      else (rows ** 2).sum(axis=1).mean() / 4)
-    rate = np.float32(1 / max(float(size), 0.25))
+    size = mean_square(rows) / 4 + (fairness * mean_square(changes) if len(changes) else 0.0)
+    rate = np.float32(1 / max(size, 0.25))
     weights = np.zeros(rows.shape[1], np.float32)
     ahead, bias, bias_ahead = weights.copy(), 0.0, 0.0
     for step in range(steps):
@@ -166,21 +170,28 @@ def trained(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, most_featu
             yield pd.DataFrame(out, columns=["toxic", "at", "is", "at_swapped", "is_swapped"])
 
     table = texts.mapInPandas(sparse, "toxic int, at array<int>, is array<float>, at_swapped array<int>, is_swapped array<float>").toArrow()
-    rows = dense(table, "at", "is", len(place))
+    row, _, values = filled(table, "at", "is")
+    total = np.bincount(row, values, table.num_rows)
+    table = table.take(pa.array(np.lexsort((total, table.column("toxic").to_numpy()))))
     swapped = table.filter(table.column("at_swapped").is_valid())
-    changes = dense(swapped, "at_swapped", "is_swapped", len(place)) - dense(swapped, "at", "is", len(place))
-    order = np.lexsort((rows.sum(axis=1), table.column("toxic").to_numpy()))
-    weights, bias = fit(rows[order], table.column("toxic").to_numpy()[order], changes, fairness)
+    rows = np.zeros((table.num_rows, len(place)), np.float32)
+    changes = np.zeros((swapped.num_rows, len(place)), np.float32)
+    # Both are filled in place: a matrix can hold sample x most_features numbers, and the driver has room for few of them.
+    for matrix, source, at, values, sign in ((rows, table, "at", "is", 1), (changes, swapped, "at_swapped", "is_swapped", 1),
+                                             (changes, swapped, "at", "is", -1)):
+        row, column, strengths = filled(source, at, values)
+        matrix[row, column] += sign * strengths
+    weights, bias = fit(rows, table.column("toxic").to_numpy(), changes, fairness)
     return Classifier({name: float(weights[i]) for name, i in place.items() if weights[i]}, bias)
 
 
-def dense(table: pa.Table, at: str, values: str, width: int) -> np.ndarray:
-    out = np.zeros((table.num_rows, width), np.float32)
-    if table.num_rows:
-        column = table.column(at).combine_chunks()
-        row = np.repeat(np.arange(table.num_rows), np.diff(column.offsets.to_numpy()))
-        out[row, column.flatten().to_numpy()] = table.column(values).combine_chunks().flatten().to_numpy()
-    return out
+def filled(table: pa.Table, at: str, values: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and value of every matrix cell that the list columns ``at`` and ``values`` fill."""
+    if not table.num_rows:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32)
+    columns = table.column(at).combine_chunks()
+    row = np.repeat(np.arange(table.num_rows), np.diff(columns.offsets.to_numpy()))
+    return row, columns.flatten().to_numpy(), table.column(values).combine_chunks().flatten().to_numpy()
 
 
 def scored(docs: DataFrame, classifier: Classifier) -> DataFrame:
