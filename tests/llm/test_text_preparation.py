@@ -173,6 +173,21 @@ def test_toxicity(spark):
     assert scored(docs, trained(docs, labels.limit(0))).first().toxicity < 0.5
 
 
+def test_training_on_swapped_identity_terms(spark):
+    # Made-up sentences in which the label goes with the group named three times out of four.
+    table = [(i, f"{'women' if (i % 2 == 0) != (i % 8 < 2) else 'men'} wrote {'awful' if i % 2 == 0 else 'plain'} word {i % 7}", int(i % 2 == 0))
+             for i in range(400)]
+    docs = spark.createDataFrame(table, "doc_id long, text string, toxic int")
+    pair = spark.createDataFrame([(0, "women wrote a word"), (1, "men wrote a word")], "doc_id long, text string")
+
+    def gap(fairness: float) -> float:
+        model = trained(docs, docs.select("doc_id", "toxic"), fairness=fairness)
+        score = {r.doc_id: r.toxicity for r in scored(pair, model).collect()}
+        return abs(score[0] - score[1])
+
+    assert gap(20.0) < 0.2 * gap(0.0)
+
+
 def test_url_rules_and_models(spark):
     urls = ["https://WWW.x.example.com/en/1", "http://a.example.com/en/?q", "http://a.com/x#y", "http://b.net/fr/1", "http://b.net", None, "b.com/", "a://notcom/"]
     found = {r.page_id: r for r in judged(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()}
