@@ -105,7 +105,7 @@ def repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFr
     """
     lowest = F.lit(-2 ** 63)
     text = F.coalesce("text", F.lit("")).cast("binary")
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), lowest).alias("id"), text.alias("text")).withColumn("tie", F.hash("text"))
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), lowest).alias("id"), text.alias("text")).withColumn("tie", F.xxhash64("text"))
     sizes = stored(rows.select("id", "tie", F.unhex(F.md5("text")).alias("digest"), F.octet_length("text").alias("size")), "passage-texts")
     shards = max(1, ceil((sizes.agg(F.sum("size")).first()[0] or 0) / shard_bytes))
     rows = rows.withColumn("shard", shard(shards))
@@ -127,22 +127,24 @@ def repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFr
 
     leads = rows.select("shard", "text").mapInArrow(lead, "value long, shard int, n int")
     recurring = (leads.withColumn("all", F.sum("n").over(Window.partitionBy("value"))).where(F.col("all") > 1)
-                 .select("shard", F.lit(PHRASE_MARK).alias("kind"), "value", F.lit(0).cast("long").alias("id"), F.lit(0).alias("tie")))
+                 .select("shard", F.lit(PHRASE_MARK).alias("kind"), "value", F.lit(0).cast("long").alias("id"), F.lit(0).cast("long").alias("tie")))
     marks = stored(recurring.unionByName(copies), "passage-marks")
 
     def candidates(own: pa.Table, marks: pa.Table) -> pa.Table:
         phrases, copied, _ = by_kind(marks)
         ids, ties = own.column("id").to_pylist(), own.column("tie").to_pylist()
-        chosen = sorted((i for i, key in enumerate(zip(ids, ties, strict=True)) if key not in copied), key=lambda i: (ids[i], ties[i]))
+        # Rows that repeat id and text are compared as one, or the second would lose its text to the first.
+        one = {key: i for i, key in enumerate(zip(ids, ties, strict=True)) if key not in copied}
+        chosen = [one[key] for key in sorted(one)]
         texts = [own.column("text")[i].as_py().split() for i in chosen]
-        columns: list[list[np.ndarray]] = [[np.empty(0, t)] for t in (np.int64, np.int64, np.int32, np.int32)]
+        columns: list[list[np.ndarray]] = [[np.empty(0, t)] for t in (np.int64, np.int64, np.int64, np.int32)]
         for i, words, places in zip(chosen, texts, occurrences(texts, phrases), strict=True):
             if len(places):
                 windows = run_hashes(word_hashes(words), WINDOW)
                 before = WINDOW - PHRASE
                 starts = np.flatnonzero(covered(places, before + 1, len(windows) + before)[before:])
                 for column, value in zip(columns, (windows[starts].view(np.int64), np.full(len(starts), ids[i]),
-                                                   np.full(len(starts), ties[i], np.int32), starts.astype(np.int32)), strict=True):
+                                                   np.full(len(starts), ties[i]), starts.astype(np.int32)), strict=True):
                     column.append(value)
         runs, *rest = (np.concatenate(c) for c in columns)
         earliest = np.zeros(len(runs), bool)
@@ -150,7 +152,7 @@ def repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFr
         return pa.table([pa.array(c) for c in (runs, *rest, earliest)], ["run", "id", "tie", "start", "earliest"])
 
     runs = stored(rows.groupBy("shard").cogroup(marks.groupBy("shard"))
-                  .applyInArrow(candidates, "run long, id long, tie int, start int, earliest boolean"), "passage-runs")
+                  .applyInArrow(candidates, "run long, id long, tie long, start int, earliest boolean"), "passage-runs")
     # Of each run, every shard has named its earliest place; only these are compared.
     place = F.row_number().over(Window.partitionBy("run").orderBy("id", "tie", "start"))
     later = (runs.where("earliest").withColumn("place", place).where("place > 1").drop("place").unionByName(runs.where("not earliest"))

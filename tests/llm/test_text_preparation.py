@@ -84,6 +84,13 @@ def test_repeated_passages(docs, rows):
     assert {r.doc_id: (r.n_words, r.n_removed, bytes(r.kept).decode()) for r in found} == expected
 
 
+def test_repeated_rows_keep_their_passages(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    table = [(1, text), (1, text), (None, text[::-1]), (None, text[::-1]), (2, "x " + text)]
+    found = repeated_passages(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in found) == [(0, 60, 0), (0, 60, 0), (1, 60, 0), (1, 60, 0), (2, 61, 60)]
+
+
 def test_mix_reaches_targets_and_keeps_columns(docs, rows):
     found = mixed_documents(docs).toPandas()
     assert len(found) == len(rows) and (found.taken <= 2 * found["size"]).all()
