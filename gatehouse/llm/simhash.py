@@ -49,14 +49,16 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fp`` (64 bits as a long) of every document; a null text counts as empty."""
+    """``doc_id``, ``key`` if there is one, and ``fp`` (64 bits as a long) of every document; a null text counts as empty."""
+    kept = {"doc_id": "long"} | ({"key": "string"} if "key" in docs.columns else {})
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fps = [fingerprint(t.as_py() or b"", shingle_words) for t in batch.column("text")]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(fps, pa.int64())], ["doc_id", "fp"])
+            yield pa.record_batch([*map(batch.column, kept), pa.array(fps, pa.int64())], [*kept, "fp"])
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-            .mapInArrow(run, "doc_id long, fp long"))
+    return (docs.select(*(F.col(c).cast(t) for c, t in kept.items()), F.col("text").cast("binary"))
+            .mapInArrow(run, ", ".join(f"{c} {t}" for c, t in [*kept.items(), ("fp", "long")])))
 
 
 def popcount(values: np.ndarray) -> np.ndarray:
@@ -212,6 +214,13 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS, sample_rows: int =
     return sorted_blocks(cut, "key", "low", "high").mapInArrow(compare, "a long, b long")
 
 
+def with_components(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``distinct``, one row for each fingerprint in ``fp``, with the ``component`` that links connect it to."""
+    labels = connected_components(near_links(distinct, max_bits))
+    return (distinct.join(labels.withColumnRenamed("node", "fp"), "fp", "left")
+            .withColumn("component", F.coalesce("component", "fp")))
+
+
 def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fp`` and ``component_id`` of every document.
 
@@ -224,18 +233,21 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
     """
     rows = stored(fingerprints(docs, shingle_words), "simhash-fingerprints")
     distinct = stored(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
-    labels = connected_components(near_links(distinct, max_bits))
-    named = (distinct.join(labels.withColumnRenamed("node", "fp"), "fp", "left")
-             .withColumn("component", F.coalesce("component", "fp")))
+    named = with_components(distinct, max_bits)
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return rows.join(named.join(lowest, "component").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
 
 
 def without_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs``, all columns, with one document of each near-duplicate group: the smallest doc_id.
+    """The rows of ``docs``, all columns, with one row of each near-duplicate group: the one with the smallest doc_id.
 
-    Rows that repeat a doc_id share its fate. A group whose ids are all null keeps its rows.
+    Rows are told apart by doc_id and text together, so a null or repeated doc_id takes
+    no other text with it. A null doc_id is larger than all others here; of rows that
+    share the smallest doc_id, the digest of id and text decides.
     """
-    dropped = (near_copies(docs, shingle_words, max_bits).where("doc_id is null and component_id is not null or doc_id <> component_id")
-               .select(F.col("doc_id").alias("gone")).distinct())
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
+    key = F.sha2(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.coalesce("text", F.lit(""))), 256)
+    rows = stored(fingerprints(docs.select("doc_id", "text", key.alias("key")), shingle_words), "simhash-rows")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first")
+    distinct = stored(rows.groupBy("fp").agg(first), "simhash-distinct")
+    kept = with_components(distinct, max_bits).groupBy("component").agg(F.min("first").alias("first")).select(F.col("first.key").alias("key_"))
+    return docs.withColumn("key_", key).join(kept, "key_", "left_semi").dropDuplicates(["key_"]).select(*docs.columns)

@@ -16,7 +16,7 @@ from gatehouse.llm.exact import exact_copies, without_exact_copies
 from gatehouse.llm.extraction import main_text
 from gatehouse.llm.mixing import mixed_documents, training_order
 from gatehouse.llm.passages import repeated_passages
-from gatehouse.llm.simhash import fingerprint, near_copies
+from gatehouse.llm.simhash import fingerprint, near_copies, without_near_copies
 from gatehouse.llm.toxicity import fit, scored, trained
 from gatehouse.llm.urls import judged
 
@@ -68,6 +68,17 @@ def test_near_copies_link_all_close_fingerprints(docs, rows):
     assert found == dict(zip(ids, low, strict=True))
 
 
+def test_near_copies_leave_by_row(spark):
+    draw = random.Random(5)
+    a, b, c, d = (" ".join(f"word{draw.randrange(999)}" for _ in range(300)) for _ in range(4))
+    near = {t: next(x for n in range(999) if 0 < (int(fingerprint(t.encode())) ^ int(fingerprint((x := f"{t} {n}").encode()))).bit_count() <= 3)
+            for t in (a, d)}
+    table = [(1, a), (None, near[a]), (None, b), (2, c), (2, near[a]), (None, d), (None, near[d]), (3, b[::-1]), (3, b[::-1])]
+    left = without_near_copies(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    assert len(left) == 5 and {(1, a), (None, b), (2, c), (3, b[::-1])} < set(map(tuple, left))
+    assert {r.text for r in left} & {d, near[d]}
+
+
 def test_repeated_passages(docs, rows):
     seen, expected = set(), {}
     for doc_id, text, *_ in sorted({r[:2] for r in rows}, key=lambda r: -1 if r[0] is None else r[0]):
