@@ -12,7 +12,7 @@ from gatehouse.llm.bpe import verified
 from gatehouse.llm.exact import without_exact_copies
 from gatehouse.llm.mixing import training_order
 from gatehouse.llm.simhash import without_near_copies
-from gatehouse.llm.store import stored
+from gatehouse.llm.store import in_stored_order, stored
 from gatehouse.llm.toxicity import scored, trained
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -44,10 +44,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to its text again."""
+    """Token ids of every document, whether they decode to its text again, and its ``position`` in the order of training."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return verified(docs.select("doc_id", "lang", "source", "text"), vocabulary).select(
-        "doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "exact")
+    return verified(in_stored_order(docs).select("position", "doc_id", "lang", "source", "text"), vocabulary).select(
+        "position", "doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "exact")
 
 
 STAGES: list[tuple[str, Stage]] = [

@@ -7,7 +7,8 @@ compute it twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from gatehouse.session import run_folder
 
@@ -29,3 +30,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def in_stored_order(rows: DataFrame, into: str = "position") -> DataFrame:
+    """``rows``, read from a table that Spark wrote, with each row's place in it, from 0, in a new column ``into``.
+
+    Spark reads large files first, so the order of a sorted table is only in the
+    numbers of its files and in the place of each row in its file. The window runs
+    over one row for each file.
+    """
+    name = F.col("_metadata.file_name")
+    number = [F.regexp_extract("file_", pattern, 1).cast("long") for pattern in (r"^part-(\d+)", r"-c(\d+)\.")]
+    before = Window.orderBy(*number).rowsBetween(Window.unboundedPreceding, -1)
+    files = (rows.select(name.alias("file_")).groupBy("file_").count()
+             .select("file_", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before_")))
+    return (rows.select("*", name.alias("name_"), F.col("_metadata.row_index").alias("row_"))
+            .join(F.broadcast(files), F.col("name_") == F.col("file_"))
+            .withColumn(into, F.col("before_") + F.col("row_")).drop("file_", "before_", "name_", "row_"))

@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 
+from corpus_pipeline import encode
 from gatehouse.llm.bpe import TokenAutomaton, decoded, encoded
 from gatehouse.llm.credentials import Automaton, known_spans, secrets
 from gatehouse.llm.embeddings import near_vectors
@@ -17,6 +18,7 @@ from gatehouse.llm.extraction import main_text
 from gatehouse.llm.mixing import mixed_documents, training_order
 from gatehouse.llm.passages import repeated_passages
 from gatehouse.llm.simhash import fingerprint, near_copies, without_near_copies
+from gatehouse.llm.store import stored
 from gatehouse.llm.toxicity import fit, scored, trained
 from gatehouse.llm.urls import judged
 
@@ -112,6 +114,22 @@ def test_mix_reaches_targets_and_keeps_columns(docs, rows):
     assert order.columns == docs.columns and order.count() == found.positions.map(len).sum()
 
 
+def test_encoded_mix_keeps_the_training_order(spark):
+    table = [(i, f"text {i} " + "word " * (i * 37 % 50), "abc"[i % 3], "en") for i in range(300)]
+    docs = spark.createDataFrame(table, "doc_id long, text string, source string, lang string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mix = stored(training_order(docs), "test-mix")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(mix.inputFiles()) > 1
+    found = sorted((r.position, r.doc_id) for r in encode(spark, mix, "").collect())
+    assert [p for p, _ in found] == list(range(len(found)))
+    due = {r.doc_id: iter(r.positions) for r in mixed_documents(docs).collect()}
+    times = [next(due[doc_id]) for _, doc_id in found]
+    assert times == sorted(times) and times[0] < 0.1 and times[-1] > 0.9
+
+
 def test_automaton_equals_applying_merges_in_order():
     draw = random.Random(1)
     for _ in range(40):
