@@ -29,6 +29,8 @@ ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs co
 masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar signup social
 sponsor sponsored subscribe toolbar widget
 """.split())
+#: Such names on an article itself say that it is a comment or a teaser beside the page's own article.
+LESSER_NAMES = frozenset("ad comment promo related reply sponsored".split())
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset("""
 address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2
@@ -42,7 +44,7 @@ SHORT = 70
 LEAST_STOP_WORDS, MOST_LINKED = 0.1, 0.4
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']++|"[^"]*+"|'[^']*+'|["'<])*+)>""", re.DOTALL)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -56,9 +58,13 @@ class Block:
 
 
 def blocks(html: str) -> list[Block]:
-    """The non-empty blocks of a page, in order, with the share of linked characters and where they stand."""
+    """The non-empty blocks of a page, in order, with the share of linked characters and where they stand.
+
+    A class or id can name what a wrapper has beside its article, as in "has-sidebar". So
+    <main> and the outermost <article> end a mark that only such names gave.
+    """
     found: list[Block] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # name, inside an article, around it
+    open_tags: list[tuple[str, bool, bool, bool]] = []  # name, inside an article, around it by element or role, by class or id
     parts: list[str] = []
     linked = 0
     in_link = heading = False
@@ -67,8 +73,8 @@ def blocks(html: str) -> list[Block]:
         nonlocal linked, in_link
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            _, inside, around = open_tags[-1] if open_tags else ("", False, False)
-            found.append(Block(text, linked / max(1, sum(map(len, parts))), inside, around, heading))
+            _, inside, around, named = open_tags[-1] if open_tags else ("", False, False, False)
+            found.append(Block(text, linked / max(1, sum(map(len, parts))), inside, around or named, heading))
         parts.clear()
         linked, in_link = 0, False
 
@@ -99,14 +105,20 @@ def blocks(html: str) -> list[Block]:
         if name in VOID or name == "p" or name in ("html", "body"):
             continue
         if ends:
-            places = [i for i, (n, _, _) in enumerate(open_tags) if n == name]
+            places = [i for i, (n, *_) in enumerate(open_tags) if n == name]
             if places:
                 del open_tags[places[-1]:]
         else:
-            _, inside, around = open_tags[-1] if open_tags else ("", False, False)
-            named = {w for m in NAMES.finditer(tag[3]) for w in re.split(r"[^a-z]+", m[1].lower())} if "=" in tag[3] else set()
-            open_tags.append((name, inside or name in ARTICLE, around or name in AROUND or name == "head"
-                              or name == "header" and not inside or bool(named & AROUND_NAMES) and name not in ARTICLE))
+            _, inside, around, named = open_tags[-1] if open_tags else ("", False, False, False)
+            roles, names = set(), set()
+            for m in NAMES.finditer(tag[3]) if "=" in tag[3] else ():
+                (roles if m[1].lower() == "role" else names).update(re.split(r"[^a-z]+", m[2].lower()))
+            if name in ARTICLE:
+                named = named and (bool(names & LESSER_NAMES) or any(n == "article" for n, *_ in open_tags))
+            else:
+                around = around or name in AROUND or name == "head" or name == "header" and not inside or bool(roles & AROUND_NAMES)
+                named = named or bool(names & AROUND_NAMES)
+            open_tags.append((name, inside or name in ARTICLE, around, named))
     say(html[at:])
     close()
     return found

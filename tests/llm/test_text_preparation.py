@@ -178,6 +178,15 @@ def test_main_text():
     assert main_text("") == ""
 
 
+def test_main_text_in_a_wrapper_named_after_its_sidebar():
+    text, other = (f"It was the {w} of the times and it was the worst of them all, as they say in the book." for w in ("best", "last"))
+    for page in (f"<article><p>{text}</article>", f"<main><div class=has-sidebar><article><p>{text}</article></div></main>",
+                 f"<article><p>{text}<div class=related><article><p>{other}</article></div></article>",
+                 f"<main><p>{text}</main><div id=comments><article class=comment-body><p>{other}</article></div>",
+                 f"<main><p>{text}<div class=sidebar><p>{other}</div></main><aside><article><p>{other}</article></aside>"):
+        assert main_text(f'<div class="layout has-sidebar">{page}</div>') == text
+
+
 def test_credentials(spark):
     """The credentials are made up for the test."""
     draw = random.Random(4)
