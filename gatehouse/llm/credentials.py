@@ -21,8 +21,13 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 LEAST_CANDIDATE = 20
 RUN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{%d,}" % LEAST_CANDIDATE)
 
-#: Distinct credentials from which the formats are inferred, and characters used of each.
+#: Distinct credentials, about, from which each format is inferred, and characters used of each.
 SAMPLE, LEARNED_CHARS = 2_000, 128
+#: Characters that tell formats apart, and the fewest credentials of a format that is inferred by itself.
+MARKS = tuple(map(re.compile, ("[a-z]", "[A-Z]", "[g-zG-Z]", "[+/_.=-]")))
+LEAST_KNOWN = 5
+#: With fewer credentials than this, all of them are held out in turn instead of every fifth.
+FEW = 500
 #: Confidence with which two states must differ to be kept apart.
 ALPHA = 0.05
 #: Share of known credentials that the calibrated limit may miss.
@@ -114,6 +119,9 @@ class Automaton:
                 self.next[parent][s] = match
                 self._fold(match, child)
         self.size = len(kept)
+        number = {state: i for i, state in enumerate(kept)}
+        self.next = [{s: number[child] for s, child in self.next[state].items()} for state in kept]
+        self.count = [self.count[state] for state in kept]
 
     def likelihood(self, word: str) -> float:
         """Mean log-probability of the symbols of ``word`` and its end; unseen ones count as half an occurrence."""
@@ -126,13 +134,61 @@ class Automaton:
         return total / (length - 1)
 
 
+def calibrated(words: list[str]) -> tuple[Automaton, float]:
+    """The automaton of ``words`` and the least likelihood of a credential, found on words held out."""
+    if len(words) < 5:
+        automaton = Automaton(words)
+        return automaton, min(map(automaton.likelihood, words))
+    tried: list[float] = []
+    for fold in reversed(range(5 if len(words) < FEW else 1)):
+        automaton = Automaton([w for i, w in enumerate(words) if i % 5 != fold])
+        tried += map(automaton.likelihood, words[fold::5])
+    return automaton, sorted(tried)[int(MISSED * len(tried))]
+
+
+def format_of(value: str) -> str:
+    """Which of ``MARKS`` a value has; empty without digits, as it can then be a plain word."""
+    return "".join("01"[m.search(value) is not None] for m in MARKS) if re.search("[0-9]", value) else ""
+
+
+def accepted(value: str, formats: dict[str, tuple[Automaton, float]]) -> bool:
+    """Whether ``value`` is as likely as a credential of its own format, or among all credentials."""
+    return any(automaton.likelihood(value) >= limit for name, (automaton, limit) in formats.items() if name in ("", format_of(value)))
+
+
+def inferred_formats(values: DataFrame, sample: int = SAMPLE) -> dict[str, tuple[Automaton, float]]:
+    """An automaton and its limit for each format among the distinct ``values``, and under "" for all together.
+
+    There are at most 16 formats, and a frequent one takes no place from a rare one.
+    Values without digits, and formats with too few values, count only among all
+    together. A format judges only values of its own kind: to one of many letters and
+    digits, a plain word is as likely as a credential.
+    """
+    mark = F.concat(*(F.col("value").rlike(m.pattern).cast("int").cast("string") for m in MARKS))
+    values = stored(values.select("value", F.when(F.col("value").rlike("[0-9]"), mark).otherwise("").alias("format"),
+                                  F.xxhash64("value").alias("draw")), "secret-values")
+    sizes = {r["format"]: r["count"] for r in values.groupBy("format").count().collect()}
+    if not sizes:
+        return {}
+    steps = 1 << 30
+    ends = {f: steps * sample // n for f, n in sizes.items() if f and n >= LEAST_KNOWN}
+    end = steps * sample // sum(sizes.values())
+    place = F.pmod("draw", F.lit(steps))
+    wanted = place < end
+    for name, own in ends.items():
+        wanted |= (F.col("format") == name) & (place < own)
+    drawn = sorted((r["draw"], r["value"], r["format"]) for r in values.where(wanted).collect())
+    groups = {"": [v for d, v, _ in drawn if d % steps < end]} | {name: [v for d, v, f in drawn if f == name and d % steps < ends[name]] for name in ends}
+    return {name: calibrated(words) for name, words in groups.items() if words}
+
+
 def secrets(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end; code points, end exclusive) of the credentials in every document.
 
     The texts are read once: pattern matches and candidate runs are stored, the formats
-    are inferred from up to ``sample`` distinct matches, and every run outside the
-    matches whose likelihood reaches that of known credentials becomes a span of kind
-    ``format``. A null text counts as empty and has no spans. Without any match there is
+    are inferred from about ``sample`` distinct matches each, and every run outside the
+    matches whose likelihood reaches that of known credentials, of its format or of all, becomes a
+    span of kind ``format``. A null text counts as empty and has no spans. Without any match there is
     no format to learn, so only the (empty) pattern results remain.
     """
     def scan(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -148,14 +204,9 @@ def secrets(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     span = "array<struct<kind string, start int, end int, value string>>"
     found = stored(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
                    .mapInPandas(scan, f"doc_id long, known {span}, free {span}"), "secret-spans")
-    values = (found.select(F.explode("known.value").alias("value")).where(F.length("value") >= LEAST_CANDIDATE).distinct()
-              .orderBy(F.xxhash64("value"), "value").limit(sample))
-    words = [r["value"] for r in values.collect()]
-    if words:
-        automaton = Automaton([w for i, w in enumerate(words) if i % 5 or len(words) < 5])
-        tried = sorted(automaton.likelihood(w) for i, w in enumerate(words) if not i % 5 or len(words) < 5)
-        limit = tried[int(MISSED * len(tried))]
-    likely = F.udf(lambda w: bool(words) and automaton.likelihood(w) >= limit, "boolean")
+    values = found.select(F.explode("known.value").alias("value")).where(F.length("value") >= LEAST_CANDIDATE).distinct()
+    formats = inferred_formats(values, sample)
+    likely = F.udf(lambda w: accepted(w, formats), "boolean")
     extra = (found.where(F.size("free") > 0).select("doc_id", F.explode("free").alias("span"))
              .where(likely("span.value")).groupBy("doc_id").agg(F.collect_set("span").alias("extra")))
     rows = found.join(extra.withColumnRenamed("doc_id", "id"), F.col("doc_id") == F.col("id"), "left")

@@ -202,6 +202,20 @@ def test_credentials(spark):
     assert Automaton(["ab12"] * 30).likelihood("ab12") > Automaton(["ab12"] * 30).likelihood("zzzz")
 
 
+def test_rare_credential_formats_are_learned_beside_frequent_ones(spark):
+    """The credentials are made up for the test."""
+    draw = random.Random(6)
+
+    def key(alphabet: str) -> str:
+        return "".join(draw.choices(alphabet, k=40))
+
+    rich = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    table = [(i, "see " + key(rich[:16])) for i in range(3000)] + [(5000 + i, "token: " + key(rich)) for i in range(20)]
+    table += [(9000 + i, "see " + key(rich)) for i in range(20)] + [(9900, "a " + "losasmente" * 3)]
+    found = {r.doc_id: [s.kind for s in r.spans] for r in secrets(spark.createDataFrame(table, "doc_id long, text string"), sample=500).collect()}
+    assert sum(found[9000 + i] == ["format"] for i in range(20)) >= 15 and found[9900] == []
+
+
 def test_identity_terms_are_treated_alike():
     x = np.array([[1, 1, 0], [1, 1, 0], [0, 1, 0], [0, 0, 1], [0, 0, 1], [0, 0, 0]], np.float32)
     y, swap = np.array([1, 1, 1, 0, 0, 0]), np.array([[0, -1, 1]] * 3 + [[0, 1, -1]] * 2, np.float32)
