@@ -21,7 +21,7 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 LEAST_CANDIDATE = 20
 RUN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{%d,}" % LEAST_CANDIDATE)
 
-#: Distinct credentials, about, from which each format is inferred, and characters used of each.
+#: Distinct credentials, about, from which each format is inferred, and characters of each that shape its states.
 SAMPLE, LEARNED_CHARS = 2_000, 128
 #: Characters that tell formats apart, and the fewest credentials of a format that is inferred by itself.
 MARKS = tuple(map(re.compile, ("[a-z]", "[A-Z]", "[g-zG-Z]", "[+/_.=-]")))
@@ -57,7 +57,9 @@ class Automaton:
 
     The credentials first form a prefix tree with counts. Going outwards from the root,
     a state is merged into an earlier one if the next symbols, and all that follows
-    them, are equally frequent within Hoeffding's bound; otherwise it stays.
+    them, are equally frequent within Hoeffding's bound; otherwise it stays. The tree
+    holds the first ``LEARNED_CHARS`` characters; the frequencies are then counted anew
+    on whole credentials.
     """
 
     def __init__(self, words: list[str]) -> None:
@@ -72,8 +74,15 @@ class Automaton:
                     self.next.append({})
                     self.count.append({})
                 state = self.next[state][s]
-            self.count[state][""] = self.count[state].get("", 0) + 1
+            if len(word) <= LEARNED_CHARS:
+                self.count[state][""] = self.count[state].get("", 0) + 1
         self._merge()
+        self.count = [{} for _ in self.next]
+        for word in words:
+            state = 0
+            for s in [*map(symbol, word), ""]:
+                self.count[state][s] = self.count[state].get(s, 0) + 1
+                state = self.next[state].get(s, state)
 
     def _alike(self, a: int, b: int) -> bool:
         waiting, seen = [(a, b)], set()
@@ -186,8 +195,8 @@ def secrets(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end; code points, end exclusive) of the credentials in every document.
 
     The texts are read once: pattern matches and candidate runs are stored, the formats
-    are inferred from about ``sample`` distinct matches each, and every run outside the
-    matches whose likelihood reaches that of known credentials, of its format or of all, becomes a
+    are inferred from about ``sample`` distinct matches each, and every run not wholly
+    inside a match whose likelihood reaches that of known credentials, of its format or of all, becomes a
     span of kind ``format``. A null text counts as empty and has no spans. Without any match there is
     no format to learn, so only the (empty) pattern results remain.
     """
@@ -196,7 +205,7 @@ def secrets(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 known = known_spans(text)
-                free = [m for m in RUN.finditer(text) if all(m.end() <= a or b <= m.start() for _, a, b, _ in known)]
+                free = [m for m in RUN.finditer(text) if not any(a <= m.start() and m.end() <= b for _, a, b, _ in known)]
                 rows.append((doc_id, [dict(zip(("kind", "start", "end", "value"), k, strict=True)) for k in known],
                              [{"kind": "format", "start": m.start(), "end": m.end(), "value": m[0]} for m in free]))
             yield pd.DataFrame({"doc_id": pd.array([r[0] for r in rows], "Int64"), "known": [r[1] for r in rows], "free": [r[2] for r in rows]})
@@ -206,11 +215,9 @@ def secrets(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
                    .mapInPandas(scan, f"doc_id long, known {span}, free {span}"), "secret-spans")
     values = found.select(F.explode("known.value").alias("value")).where(F.length("value") >= LEAST_CANDIDATE).distinct()
     formats = inferred_formats(values, sample)
-    likely = F.udf(lambda w: accepted(w, formats), "boolean")
-    extra = (found.where(F.size("free") > 0).select("doc_id", F.explode("free").alias("span"))
-             .where(likely("span.value")).groupBy("doc_id").agg(F.collect_set("span").alias("extra")))
-    rows = found.join(extra.withColumnRenamed("doc_id", "id"), F.col("doc_id") == F.col("id"), "left")
+    likely = F.udf(lambda words: [accepted(w, formats) for w in words], "array<boolean>")
+    rows = found.withColumn("likely", likely("free.value")).withColumn("extra", F.filter("free", lambda _, i: F.get("likely", i)))
     kind = F.create_map(*(F.lit(x) for i, k in enumerate(KINDS) for x in (k, i)))
-    ordered = F.array_sort(F.transform(F.concat("known", F.coalesce("extra", F.array().cast(span))),
+    ordered = F.array_sort(F.transform(F.concat("known", "extra"),
                                        lambda s: F.struct(s["start"].alias("start"), kind[s["kind"]].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))))
     return rows.select("doc_id", F.transform(ordered, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"))

@@ -216,6 +216,22 @@ def test_rare_credential_formats_are_learned_beside_frequent_ones(spark):
     assert sum(found[9000 + i] == ["format"] for i in range(20)) >= 15 and found[9900] == []
 
 
+def test_every_long_run_is_judged_and_stays_with_its_row(spark):
+    """The credentials are made up for the test."""
+    draw = random.Random(7)
+
+    def key(n: int = 40) -> str:
+        return "".join(draw.choices("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", k=n))
+
+    part = "XqZ" + "0123456789ab" * 2 + "Zk9RtY3mWp8LsQ2v"
+    table = [(i, f"token: {key()}") for i in range(200)] + [(None, "see " + key()), (None, "none"), (900, key()), (900, "none"), (901, part)]
+    found = [(r.doc_id, [(s.kind, s.start, s.end) for s in r.spans]) for r in secrets(spark.createDataFrame(table, "doc_id long, text string")).collect()]
+    assert sorted(s for i, s in found if i is None) == [[], [("format", 4, 44)]] and sorted(s for i, s in found if i == 900) == [[], [("format", 0, 40)]]
+    assert dict(found)[901] == [("format", 0, len(part)), ("hex", 3, 27)]
+    long = Automaton(["0" * 1000] * 20)
+    assert long.likelihood("0" * 1000) > long.likelihood("0" * 128)
+
+
 def test_identity_terms_are_treated_alike():
     x = np.array([[1, 1, 0], [1, 1, 0], [0, 1, 0], [0, 0, 1], [0, 0, 1], [0, 0, 0]], np.float32)
     y, swap = np.array([1, 1, 1, 0, 0, 0]), np.array([[0, -1, 1]] * 3 + [[0, 1, -1]] * 2, np.float32)
