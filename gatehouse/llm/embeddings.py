@@ -17,10 +17,6 @@ from gatehouse.llm.store import stored
 MIN_COSINE = 0.9
 #: Vectors on which the cell centres are fitted, and the most centres there can be.
 SAMPLE, MOST_CELLS = 16_384, 2_048
-#: A vector is also compared in every cell whose border is at most this near. At a
-#: cosine of 0.9 a partner lies 0.44 away, but only sqrt(1 / dimensions) of that, on
-#: average, in the direction of one border.
-BORDER = 0.2
 #: Vectors of one side of a block.
 BLOCK_ROWS = 1_024
 
@@ -62,20 +58,24 @@ def cleaned(vectors: DataFrame) -> DataFrame:
     return rows.withColumn("embedding", F.when(usual, F.col("embedding")))
 
 
-def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, border: float = BORDER,
+def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, border: float | None = None,
                  sample_rows: int = SAMPLE, most_cells: int = MOST_CELLS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id and kept.
 
     ``vectors`` needs vec_id and embedding. Two vectors are linked if their cosine, in
     double precision, is at least ``min_cosine``; kept marks the smallest vec_id of those
     that links connect. Equal vectors are compared as one. The centres are fitted on a
-    bounded sample, every vector is indexed; a pair is missed only if it straddles a
-    cell border that one of them is further than ``border`` away from.
+    bounded sample, every vector is indexed. A vector is also compared in every cell
+    whose border is at most ``border`` away. The default is half the largest distance of
+    linked vectors: of two on either side of a border, one is at least that near to it,
+    so no link is missed. A link that only one of them can find counts for both.
 
     Null, zero and non-finite vectors, vectors of an unusual length and rows without an
     id link with nothing. Rows that repeat an id and a vector count as links of each other;
     different vectors of one id are one node, not linked to itself.
     """
+    if border is None:
+        border = sqrt(2 - 2 * min_cosine) / 2 + 1e-6
     rows = stored(cleaned(vectors), "vector-rows")
     distinct = stored(rows.where("embedding is not null").groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vector-distinct")
     total = distinct.count()
@@ -96,9 +96,13 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, border: flo
                 margin = (likeness.max(axis=1)[:, None] - likeness) / apart[home]
                 row, cell = np.nonzero((margin <= border) | (np.arange(len(centres)) == home[:, None]))
                 taken = part.take(pa.array(row))
-                yield pa.record_batch([pa.array(cell.astype(np.int32)), pa.array(cell == home[row]), taken.column("id"),
+                cell = cell.astype(np.int32)
+                # Each vector lists all its cells once, in the row of its own cell.
+                listed = np.where(cell == home[row], np.bincount(row, minlength=part.num_rows)[row], 0)
+                cells = pa.ListArray.from_arrays(pa.array(np.append(0, listed.cumsum()).astype(np.int32)), pa.array(cell))
+                yield pa.record_batch([pa.array(cell), pa.array(home[row].astype(np.int32)), cells, taken.column("id"),
                                        taken.column("copies"), taken.column("embedding")],
-                                      ["cell", "home", "id", "copies", "embedding"])
+                                      ["cell", "home", "cells", "id", "copies", "embedding"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_blocks(batches, "cell", "low", "high"):
@@ -115,26 +119,32 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, border: flo
         near &= a[:, None] != b
         links = near @ other.column("copies").to_numpy().astype(np.float64)
         i, j = np.nonzero(near)
+        cells = own.column("cells").combine_chunks()
+        found_in = np.zeros((len(a), len(centres)), bool)
+        found_in[np.repeat(np.arange(len(a)), cells.value_lengths().to_numpy()), cells.flatten().to_numpy()] = True
+        one_sided = ~found_in[i, other.column("home").to_numpy()[j]]
+        back = np.bincount(j[one_sided], own.column("copies").to_numpy()[i[one_sided]], len(b))
+        answered = np.flatnonzero(back)
         nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
         label = local_labels(place[i], place[len(a) + j], len(nodes))
         moved = np.flatnonzero(label != np.arange(len(nodes)))
         count = np.flatnonzero(links)
         none = np.zeros(len(moved), np.int64)
-        return pa.record_batch([pa.array(np.concatenate([a[count], nodes[moved]])),
-                                pa.array(np.concatenate([links[count].astype(np.int64), none])),
-                                pa.array(np.concatenate([a[count], nodes[label[moved]]]))], ["id", "links", "joined"])
+        return pa.record_batch([pa.array(np.concatenate([a[count], b[answered], nodes[moved]])),
+                                pa.array(np.concatenate([links[count].astype(np.int64), back[answered].astype(np.int64), none])),
+                                pa.array(np.concatenate([a[count], b[answered], nodes[label[moved]]]))], ["id", "links", "joined"])
 
-    cells = stored(distinct.mapInArrow(assign, "cell int, home boolean, id long, copies long, embedding array<double>"), "vector-cells")
+    cells = stored(distinct.mapInArrow(assign, "cell int, home int, cells array<int>, id long, copies long, embedding array<double>"), "vector-cells")
     # One row for each cell, and there are most_cells of them.
     sizes = cells.groupBy("cell").agg(
-        F.greatest(F.ceil(F.count_if("home") / block_rows), F.lit(1)).cast("int").alias("rows"),
+        F.greatest(F.ceil(F.count_if(F.col("home") == F.col("cell")) / block_rows), F.lit(1)).cast("int").alias("rows"),
         F.ceil(F.count("*") / block_rows).cast("int").alias("columns"))
     cells = cells.join(F.broadcast(sizes), "cell")
     row, column = chunk_of(F.col("id"), F.col("rows")), chunk_of(F.col("id"), F.col("columns"))
-    kept = ["cell", "id", "copies", "embedding"]
-    asking = cells.where("home").select(*kept, F.lit(True).alias("asks"), row.alias("low"),
+    kept = ["cell", "home", "id", "copies", "embedding"]
+    asking = cells.where("home = cell").select(*kept, "cells", F.lit(True).alias("asks"), row.alias("low"),
                                         F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("high"))
-    asked = cells.select(*kept, F.lit(False).alias("asks"), F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("low"),
+    asked = cells.select(*kept, F.lit(None).cast("array<int>").alias("cells"), F.lit(False).alias("asks"), F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("low"),
                          column.alias("high"))
     found = stored(sorted_blocks(asking.unionByName(asked), "cell", "low", "high")
                    .mapInArrow(compare, "id long, links long, joined long"), "vector-links")

@@ -170,6 +170,20 @@ def test_near_vectors(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in (900, 901, 902, 903)) and not found[80].kept
 
 
+def test_near_vectors_that_differ_along_few_directions(spark):
+    draw = np.random.default_rng(8)
+    base = draw.normal(size=(700, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    near = base.copy()
+    for row, (i, j) in zip(near, draw.integers(0, 700, (700, 2)), strict=True):
+        row += 0.45 * (base[i] - base[j]) / max(1e-9, np.linalg.norm(base[i] - base[j]))  # towards one other vector, away from another
+    table = np.concatenate([base, near])
+    unit = table / np.linalg.norm(table, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    found = {r.vec_id: r.n_links for r in near_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<double>")).collect()}
+    assert links.sum() > 700 and [found[i] for i in range(len(table))] == links.tolist()
+
+
 def test_main_text():
     page = """<html><head><title>T</title><script>"</p>"</script></head><nav><a href=x>Home</a></nav><div class="ad">Buy this now</div>
     <article><h1>A&amp;B</h1><p>It was the best of the times and it was the worst of them all, as they say in the book.<p>Short.</article>
