@@ -149,6 +149,8 @@ def trained(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, most_featu
                 for toxic, text in zip(batch["toxic"][start:start + 256], batch["text"][start:start + 256], strict=True):
                     found[toxic > 0].update(features(text)[0].keys())
                 for toxic, names in found.items():
+                    if not names:  # pandas has no text type for an empty column
+                        continue
                     yield pd.DataFrame({"name": list(names), "bad": [n * toxic for n in names.values()], "n": list(names.values())})
 
     uneven = F.pow(F.col("b") * good - (F.col("n") - F.col("b")) * bad, F.lit(2.0)) / (F.col("n") * (bad + good - F.col("n") + 1))

@@ -253,6 +253,14 @@ def test_identity_terms_are_treated_alike():
     assert abs(fair[1] - fair[2]) < 0.2 * abs(plain[1] - plain[2]) and fair[0] > 0
 
 
+def test_toxicity_learns_from_slices_with_one_label(spark):
+    """Made-up texts, the toxic ones first, so that whole slices hold one label only."""
+    table = [(i, "vile words" if i < 400 else "kind words", int(i < 400)) for i in range(1000)]
+    docs = spark.createDataFrame(table, "doc_id long, text string, toxic int").coalesce(1)
+    found = {r.text: r.toxicity for r in scored(docs, trained(docs, docs.select("doc_id", "toxic"))).collect()}
+    assert found["vile words"] > 0.5 > found["kind words"]
+
+
 def test_toxicity(spark):
     table = [(i, f"the {'awful' if i % 4 == 0 else 'plain'} word {i % 7}") for i in range(200)] + [(900, None)]
     docs = spark.createDataFrame(table, "doc_id long, text string")
