@@ -14,6 +14,8 @@ from gatehouse.llm.extraction import with_main_text
 from gatehouse.llm.mixing import mixed_documents
 from gatehouse.llm.credentials import secrets
 from gatehouse.llm.passages import repeated_passages
+from gatehouse.llm.ranking import ranked
+from gatehouse.llm.repeats import without_repeated_bytes
 from gatehouse.llm.simhash import near_copies
 from gatehouse.llm.toxicity import held_out, scored, trained
 from gatehouse.llm.urls import judged
@@ -92,3 +94,31 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document belong to passages that stand earlier, and a digest of the others."""
     found = repeated_passages(spark.read.parquet(f"{folder}/documents.parquet"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands elsewhere too, in strings of 200 bytes, and a digest of the rest."""
+    found = without_repeated_bytes(spark.read.parquet(f"{folder}/documents.parquet"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for every benchmark item."""
+    return ranked(*(spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark")))
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """The number of runs of every document, the most repetitive one, and digests of all runs and of the kept words.
+
+    ``found`` comes from ``periodic_runs``. A run is more repetitive if it has more periods,
+    compared exactly; of equal ones the first counts, then the one with the smaller period.
+    """
+    def better(a: Column, b: Column) -> Column:
+        return F.when(a.isNull() | (b["length"] * a["period"] > a["length"] * b["period"]), b).otherwise(a)
+
+    none = F.lit(None).cast("struct<start: long, length: long, period: long>")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))), F.lit("\n")))
+    return found.withColumn("best", F.aggregate("runs", none, better)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"), F.sha2("kept", 256).alias("collapsed_sha256"))
