@@ -15,7 +15,7 @@ from gatehouse.llm.rolling import Rolling
 from gatehouse.llm.store import stored
 
 #: Bytes of a string that must repeat, and bytes that the rolling hash of a trigger covers.
-WINDOW, TRIGGER = 200, 32
+WINDOW, TRIGGER = 200, 128
 #: Bytes of text in one shard, and bytes that are parsed at once.
 SHARD_BYTES, PIECE = 8 << 20, 1 << 19
 #: Kinds of marks that go to a shard beside its texts.
@@ -186,17 +186,18 @@ def without_repeated_bytes(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> D
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, ceil(size / shard_bytes)))).cast("int")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).withColumn("shard", shard)
 
-    phrases = stored(rows.select("shard", "text").mapInArrow(listed, "shard int, trigger long, phrase long")
-                     .groupBy("shard", "trigger", "phrase").agg(F.count("*").alias("n")), "repeats-phrases")
-    # One shard opens the phrase for all: the one whose hash with it is smallest.
+    phrases = stored(rows.select("shard", "text").mapInArrow(listed, "shard int, trigger long, phrase long"), "repeats-phrases")
+    triggers = stored(phrases.groupBy("trigger").count().where("count > 1").select("trigger"), "repeats-triggers")
+    held = stored(phrases.join(triggers, "trigger", "left_semi").groupBy("shard", "trigger", "phrase").agg(F.count("*").alias("n")), "repeats-held")
+    # One shard opens a phrase for all: the one whose hash with it is smallest.
     draw = F.xxhash64("shard", "phrase")
-    dictionary = stored(phrases.groupBy("trigger", "phrase").agg(F.sum("n").alias("n"), F.min(draw).alias("opener")), "repeats-dictionary")
-    triggers = dictionary.groupBy("trigger").agg(F.sum("n").alias("all")).where("all > 1").select("trigger")
-    shared = stored(dictionary.join(triggers, "trigger", "left_semi").select("phrase", F.col("n").alias("total"), "opener"), "repeats-shared")
-    marks = phrases.select("shard", "phrase").join(shared, "phrase").select(
-        "shard", F.col("phrase").alias("value"),
-        F.explode(F.array_compact(F.array(F.when(F.col("total") > 1, F.lit(REPEATED)), F.when(draw == F.col("opener"), F.lit(OPEN))))).alias("kind"))
-    marks = stored(marks, "repeats-marks")
+    dictionary = stored(held.groupBy("trigger", "phrase").agg(F.sum("n").alias("total"), F.min(draw).alias("opener")), "repeats-dictionary")
+    # Equal windows have equal triggers, so only phrases that share one with a single phrase are opened.
+    single = dictionary.groupBy("trigger").agg(F.min("total").alias("least")).where("least = 1").select("trigger", F.lit(True).alias("single"))
+    shared = stored(dictionary.join(single, "trigger", "left").select("phrase", "total", "opener", "single"), "repeats-shared")
+    kinds = F.array(F.when(F.col("total") > 1, F.lit(REPEATED)), F.when(F.col("single") & (draw == F.col("opener")), F.lit(OPEN)))
+    marks = stored(held.select("shard", "phrase").join(shared, "phrase")
+                   .select("shard", F.col("phrase").alias("value"), F.explode(F.array_compact(kinds)).alias("kind")), "repeats-marks")
 
     windows = stored(rows.select("shard", "text").groupBy("shard").cogroup(marks.groupBy("shard"))
                      .applyInArrow(open_windows, "shard int, window long, asked boolean, n byte"), "repeats-windows")
