@@ -16,17 +16,29 @@ from gatehouse.llm.store import stored
 CHUNK_WORDS = 1 << 19
 #: A run has at least this many words, and repeats its period at least so many times.
 LEAST_WORDS, LEAST_PERIODS = 6, 4
-NO_ID = -2 ** 63
+
+
+def prime_factors(n: int) -> list[int]:
+    found, p = [], 2
+    while p * p <= n:
+        if n % p == 0:
+            found.append(p)
+            while n % p == 0:
+                n //= p
+        p += 1
+    return found + [n] * (n > 1)
 
 
 def tile_fragments(codes: np.ndarray, octave: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Period, start and end of periodic stretches with a period from 2**octave up to twice that.
 
-    ``codes`` has one uint64 for each word. It is cut into tiles: one around every multiple of
-    2**octave, reaching 2**octave words back and four times as many ahead, so that neighbours
-    overlap by more than any period of the octave. Each tile is solved on its own, by the longest
-    match between the words at its boundary and those one period later, both ahead and back.
-    A run that is longer than a tile comes out as fragments, each overlapping the next by a period.
+    ``codes`` has one uint64 for each word. It is cut into tiles, one around every multiple of
+    2**octave, reaching 8 times as many words back and 17 times as many ahead. Each tile is
+    solved on its own: for every period, by the longest match between the words at the tile's
+    boundary and those one period later, both ahead and back. A tile sees at least four periods
+    of every run that its boundary is in. It reports a run if it holds the run's first
+    boundary, and every eighth tile reports it in any case. So a run that is longer than a tile
+    comes out as fragments, each overlapping the next by a period or more.
     """
     size = 1 << octave
     hashes = Rolling(codes)
@@ -39,20 +51,27 @@ def tile_fragments(codes: np.ndarray, octave: int) -> tuple[np.ndarray, np.ndarr
     starts = np.repeat(own[:tiles * size:size], size)[:len(ahead)]
     later = np.flatnonzero(ahead == starts) + size
     boundary = (later // size - 1) * size
-    period = later - boundary
     right, left = np.full(len(later), size), np.zeros(len(later), np.int64)
-    step = size // 2
+    step = 8 * size
     while step:
         fits = later + right + step <= len(codes)
         a, b = np.where(fits, boundary + right, 0), np.where(fits, later + right, 0)
-        right += step * (fits & (hashes.at(a, step) == hashes.at(b, step)))
-        fits = boundary - left - step >= 0
-        a, b = np.where(fits, boundary - left - step, 0), np.where(fits, later - left - step, 0)
-        left += step * (fits & (hashes.at(a, step) == hashes.at(b, step)))
+        width = min(step, len(codes))  # a wider step fits nowhere
+        right += step * (fits & (hashes.at(a, width) == hashes.at(b, width)))
         step //= 2
-    # A fragment of a run with four periods matches this far; shorter matches are chance.
-    enough = left + right >= 2 * size - 1
-    return period[enough], (boundary - left)[enough], (later + right)[enough]
+        fits = (boundary - left - step >= 0) & (step > 0)
+        a, b = np.where(fits, boundary - left - step, 0), np.where(fits, later - left - step, 0)
+        width = min(step, len(codes))
+        left += step * (fits & (hashes.at(a, width) == hashes.at(b, width)))
+    period, start, end = later - boundary, boundary - left, later + right
+    run = (end - start >= np.maximum(LEAST_WORDS, LEAST_PERIODS * period)) & ((left < size) | (boundary % (8 * size) == 0))
+    boundary, period, start, end = boundary[run], period[run], start[run], end[run]
+    smallest = np.ones(len(period), bool)
+    for q in np.unique(period).tolist():
+        mine = np.flatnonzero(period == q)
+        for p in prime_factors(q):
+            smallest[mine] &= hashes.at(boundary[mine], q) != hashes.at(boundary[mine] + q // p, q)
+    return period[smallest], start[smallest], end[smallest]
 
 
 def fragments(documents: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -93,18 +112,16 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
 
     Documents are cut into overlapping tiles for each octave of periods, and each tile is solved
     without the others. The fragments are shuffled by document and period, and stitched where
-    they overlap by a period. Words are compared by 64-bit hashes.
+    they overlap by a period. Only documents with runs are shuffled. Words are compared by
+    64-bit hashes.
 
-    A null text has no words. A null doc_id is a value like any other; rows that repeat doc_id
-    and text get equal results. An empty table gives an empty result; other columns are ignored.
+    A null text has no words. Null and repeated doc_ids are values like any other. An empty
+    table gives an empty result; other columns are ignored.
     """
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    rows = (docs.select("doc_id", text.alias("text"))
-            .select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("tie"), "text"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
     def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, ties = batch.column("id").to_numpy(), batch.column("tie").to_numpy()
             held: list[list[bytes]] = []
             begin = count = 0
             for i, body in enumerate(batch.column("text")):
@@ -112,32 +129,31 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
                 count += len(held[-1])
                 if count >= CHUNK_WORDS or i + 1 == batch.num_rows:
                     number, *found = fragments(held)
-                    yield pa.record_batch([pa.array(c) for c in (ids[begin + number], ties[begin + number], *found)],
-                                          ["id", "tie", "period", "start", "end"])
+                    order = np.argsort(number, kind="stable")
+                    offsets = np.searchsorted(number[order], np.arange(len(held) + 1)).astype(np.int32)
+                    values = pa.StructArray.from_arrays([pa.array(c[order]) for c in found], ["period", "start", "end"])
+                    yield pa.record_batch([batch.column("doc_id").slice(begin, len(held)), pa.array([b" ".join(words) for words in held], pa.binary()),
+                                           pa.ListArray.from_arrays(pa.array(offsets), values)], ["doc_id", "words", "found"])
                     held, begin, count = [], i + 1, 0
 
-    pieces = rows.select("id", "tie", "text").mapInArrow(solve, "id long, tie long, period long, start long, end long")
-    order = Window.partitionBy("id", "tie", "period").orderBy("start", "end")
+    solved = rows.mapInArrow(solve, "doc_id long, words binary, found array<struct<period: long, start: long, end: long>>")
+    periodic = stored(solved.where(F.size("found") > 0).withColumn("row", F.monotonically_increasing_id()), "periodic-documents")
+    order = Window.partitionBy("row", "period").orderBy("start", "end")
     reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    apart = F.coalesce(F.col("start") + F.col("period") > reach, F.lit(True))
-    length = F.col("end") - F.col("start")
-    stitched = (pieces.withColumn("apart", apart.cast("int"))
-                .withColumn("run", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-                .groupBy("id", "tie", "period", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-                .where((length >= LEAST_WORDS) & (length >= LEAST_PERIODS * F.col("period"))))
-    # A multiple of a run's period gives the same stretch again.
-    smallest = stitched.groupBy("id", "tie", "start", "end").agg(F.min("period").alias("period"))
-    runs = stored(smallest.groupBy("id", "tie").agg(
-        F.sort_array(F.collect_list(F.struct("start", "period", length.alias("length")))).alias("runs")), "periodic-runs")
+    apart = F.coalesce(F.col("start") + F.col("period") > reach, F.lit(True)).cast("int")
+    runs = (periodic.select("row", F.inline("found")).withColumn("apart", apart)
+            .withColumn("run", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("row", "period", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+            .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "period", "end"))).alias("runs")))
+    listed = F.transform("runs", lambda r: F.struct(r["start"].alias("start"), (r["end"] - r["start"]).alias("length"), r["period"].alias("period")))
 
     def collapse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [without_repeats(body.as_py().split(), found or []) if found else b" ".join(body.as_py().split())
-                    for body, found in zip(batch.column("text"), batch.column("runs").to_pylist(), strict=True)]
+            kept = [without_repeats(body.as_py().split(b" "), found) for body, found in
+                    zip(batch.column("words"), batch.column("runs").to_pylist(), strict=True)]
             yield pa.record_batch([batch.column("doc_id"), batch.column("runs"), pa.array(kept, pa.binary())], ["doc_id", "runs", "kept"])
 
     run = "array<struct<start: long, length: long, period: long>>"
-    found = F.transform("runs", lambda r: F.struct(r["start"].alias("start"), r["length"].alias("length"), r["period"].alias("period")))
-    return (rows.join(runs, ["id", "tie"], "left")
-            .select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(found, F.array().cast(run)).alias("runs"))
-            .mapInArrow(collapse, f"doc_id long, runs {run}, kept binary"))
+    collapsed = (periodic.select("row", "doc_id", "words").join(runs, "row").select("doc_id", "words", listed.alias("runs"))
+                 .mapInArrow(collapse, f"doc_id long, runs {run}, kept binary"))
+    return solved.where(F.size("found") == 0).select("doc_id", F.array().cast(run).alias("runs"), F.col("words").alias("kept")).unionByName(collapsed)
