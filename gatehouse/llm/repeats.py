@@ -85,15 +85,17 @@ def spread(start: np.ndarray, count: np.ndarray) -> np.ndarray:
 
 
 def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Trigger and hash of every phrase of the texts, with their shard."""
+    """Trigger and hash of every phrase of the texts, with their shard, and how often it follows itself."""
     for batch in (b.slice(at, 512) for b in batches for at in range(0, b.num_rows, 512)):
         texts, shards = batch.column("text").to_pylist(), batch.column("shard").to_numpy()
         ends = np.cumsum([len(t) for t in texts])
         for place, data, begins in pieces(texts):
             found, _ = parsed(data, begins)
             own = shards[np.searchsorted(ends, place + found.start, "right")]
-            yield pa.record_batch([pa.array(own), pa.array(found.trigger.view(np.int64)), pa.array(found.phrase.view(np.int64))],
-                                  ["shard", "trigger", "phrase"])
+            # A text that repeats itself gives the same phrase again and again.
+            new = np.flatnonzero(np.append(True, (found.phrase[1:] != found.phrase[:-1]) | (own[1:] != own[:-1])))
+            columns = own[new], found.trigger[new].view(np.int64), found.phrase[new].view(np.int64), np.diff(new, append=len(own)).astype(np.int32)
+            yield pa.record_batch([pa.array(c) for c in columns], ["shard", "trigger", "phrase", "n"])
 
 
 def of_kind(marks: pa.Table, kind: int) -> np.ndarray:
@@ -186,9 +188,9 @@ def without_repeated_bytes(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> D
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, ceil(size / shard_bytes)))).cast("int")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).withColumn("shard", shard)
 
-    phrases = stored(rows.select("shard", "text").mapInArrow(listed, "shard int, trigger long, phrase long"), "repeats-phrases")
-    triggers = stored(phrases.groupBy("trigger").count().where("count > 1").select("trigger"), "repeats-triggers")
-    held = stored(phrases.join(triggers, "trigger", "left_semi").groupBy("shard", "trigger", "phrase").agg(F.count("*").alias("n")), "repeats-held")
+    phrases = stored(rows.select("shard", "text").mapInArrow(listed, "shard int, trigger long, phrase long, n int"), "repeats-phrases")
+    triggers = stored(phrases.groupBy("trigger").agg(F.sum("n").alias("n")).where("n > 1").select("trigger"), "repeats-triggers")
+    held = stored(phrases.join(triggers, "trigger", "left_semi").groupBy("shard", "trigger", "phrase").agg(F.sum("n").alias("n")), "repeats-held")
     # One shard opens a phrase for all: the one whose hash with it is smallest.
     draw = F.xxhash64("shard", "phrase")
     dictionary = stored(held.groupBy("trigger", "phrase").agg(F.sum("n").alias("total"), F.min(draw).alias("opener")), "repeats-dictionary")
