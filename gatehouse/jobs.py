@@ -18,8 +18,8 @@ from gatehouse.operators.lookups import attach_door, attach_person, at_active_do
     person_dimension as person_dim
 from gatehouse.operators.paging import numbered_events, page_batches, page_survivors
 from gatehouse.plans import attendance as att
-from gatehouse.plans import reports, resend, retry, search, state, sync
-from gatehouse.session import run_folder
+from gatehouse.plans import corrections, fate, landed, reports, resend, retry, search, state, sync
+from gatehouse.session import landed_table, run_folder
 from gatehouse.sources import pages as page_src
 from gatehouse.sources import state as state_src
 from gatehouse.sources.tables import Tables
@@ -63,7 +63,7 @@ def attendance_records(spark: SparkSession, folder: str) -> DataFrame:
 def attendance_records_range(spark: SparkSession, folder: str, start: str | None = None,
                              end: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return att.range_records(_valid(t), t.persons, t.doors, start, end)
+    return att.range_records(_valid(t), t.persons, t.doors, start, end, out=run_folder(spark, "attendance_records_range"))
 
 
 def attendance_projection(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,6 +118,21 @@ def attendance_backfill_merge(spark: SparkSession, folder: str, cutoff: str | No
     return att.backfill_merge(spark, t, cutoff, run_folder(spark, "attendance_backfill_merge"))
 
 
+def attendance_corrections(spark: SparkSession, folder: str, grace: int = 0) -> DataFrame:
+    """Records the sink still lacks, and those it was sent that no longer stand, after late swipes."""
+    t = Tables(spark, folder)
+    touched = landed_table(corrections.in_late_windows(_valid(t), grace), run_folder(spark, "attendance_corrections"))
+    return corrections.corrections(touched, t.persons, t.doors)
+
+
+def swipe_fate(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each event has an attendance record at the sink, or has none."""
+    t, out = Tables(spark, folder), run_folder(spark, "swipe_fate")
+    events = landed_table(fate.one_row_per_event(t.swipes), f"{out}/events")
+    ledger = sync.deliver_attendance(spark, t, events.where(F.col("reason").isNull()), f"{out}/delivery")
+    return fate.event_fates(events, ledger, t.persons, t.doors)
+
+
 # --- lookups and filters --------------------------------------------------------
 
 def person_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -408,6 +423,16 @@ def page_gap_check(spark: SparkSession, folder: str) -> DataFrame:
     return page_src.page_gaps(Tables(spark, folder).page_responses)
 
 
+def landed_page_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of landed pages; invalid events and windows that could not be read to their end go to side outputs."""
+    t, out = Tables(spark, folder), run_folder(spark, "landed_page_records")
+    plan = landed_table(landed.reading_plan(t.page_responses), f"{out}/plan")
+    landed.broken_windows(plan).write.parquet(f"{out}/broken_windows")
+    events = landed_table(landed.read_events(plan), f"{out}/events")
+    events.where(F.col("reason").isNotNull()).write.parquet(f"{out}/quarantine")
+    return landed.landed_records(events, t.persons, t.doors)
+
+
 # --- delivery, resume and scheduling -------------------------------------------------
 
 def attendance_delivery(spark: SparkSession, folder: str) -> DataFrame:

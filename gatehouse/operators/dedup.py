@@ -21,6 +21,12 @@ is computed as a fold. Two steps keep every group small:
    no step orders a whole employee's history in one task; each fold then
    covers one piece, at most one entry per second of the range.
 
+A card that is swiped all day for months makes one piece as long as the range.
+Such a piece is cut into days. What a day does to the swipes after it depends
+only on how long they have to wait for the last kept one, so each day is solved
+for every wait at once, the days' results are chained, and then every day is
+marked on its own.
+
 The fold itself runs JVM-side as an ``aggregate`` higher-order function whose
 state is the last kept time and the kept entries.
 """
@@ -29,6 +35,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +44,9 @@ from gatehouse.config import MIN_GAP_SECONDS
 
 ORDERS = ("desc", "asc")
 
+# A piece that lasts longer than this is solved in parts of this length.
+PART_SECONDS = 86_400
+
 
 def first_per_second(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows with the smallest eventId per ``keys`` + ``sec``."""
@@ -61,17 +72,76 @@ def fold_min_gap(entries: Column, gap: int) -> Column:
 
 
 def _pieces(cands: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
-    """Add ``_piece``: runs of seconds whose consecutive gaps are under ``gap``."""
+    """Add ``_piece``, runs of seconds whose consecutive gaps are under ``gap``, and ``_span``, how long it lasts."""
     b = cands.withColumn("_b", F.floor(F.col("sec") / gap))
     buckets = b.groupBy(*keys, "_b").agg(F.min("sec").alias("_lo"), F.max("sec").alias("_hi"))
     w = Window.partitionBy(*keys).orderBy("_b")
     starts = F.lag("_hi").over(w).isNull() | (F.col("_lo") - F.lag("_hi").over(w) >= gap)
+    whole = Window.partitionBy(*keys, "_piece")
     buckets = (buckets.withColumn("_start", F.when(starts, 1).otherwise(0))
                .withColumn("_piece", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-               .select(*keys, "_b", "_piece"))
+               .withColumn("_span", F.max("_hi").over(whole) - F.min("_lo").over(whole))
+               .select(*keys, "_b", "_piece", "_span"))
     return b.join(buckets, [*keys, "_b"]).drop("_b")
 
 
+def waits_after(at: np.ndarray, begin: int, length: int, gap: int) -> np.ndarray:
+    """For each wait at the start of a part, the wait that is left at its end.
+
+    ``at`` holds the part's times in ascending order, all from ``begin`` up to ``length`` later.
+    With a wait of ``w`` seconds, nothing before ``begin + w`` is kept.
+    """
+    free = begin + np.arange(gap)
+    moving = np.arange(gap)
+    while len(moving):
+        next_kept = np.searchsorted(at, free[moving])
+        found = next_kept < len(at)
+        moving = moving[found]
+        free[moving] = at[next_kept[found]] + gap
+    return np.maximum(free - begin - length, 0)
+
+
+def kept_times(at: np.ndarray, free: int, gap: int) -> list[int]:
+    """Places of the kept times in ``at``, ascending, when nothing before ``free`` is kept."""
+    kept = []
+    i = int(np.searchsorted(at, free))
+    while i < len(at):
+        kept.append(i)
+        i = int(np.searchsorted(at, at[i] + gap))
+    return kept
+
+
+def _keep_long(cands: DataFrame, keys: Sequence[str], gap: int, order: str) -> DataFrame:
+    """Kept rows of pieces of any length, in parts of ``PART_SECONDS``; ``cands`` hold one row per second."""
+    length = max(PART_SECONDS, gap)
+    columns = cands.columns
+    at = -F.col("sec") if order == "desc" else F.col("sec")
+    rows = cands.withColumn("_at", at).withColumn("_part", F.floor(F.col("_at") / length))
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        part = int(pdf["_part"].iloc[0])
+        waits = waits_after(np.sort(pdf["_at"].to_numpy()), part * length, length, gap)
+        return pdf[[*keys, "_part"]].head(1).assign(_waits=[waits])
+
+    types = dict(rows.dtypes)
+    named = ", ".join(f"`{c}` {types[c]}" for c in [*keys, "_part"])
+    solved = rows.select(*keys, "_part", "_at").groupBy(*keys, "_part").applyInPandas(solve, f"{named}, _waits array<bigint>")
+    # Only the first part starts without a wait; every other one takes over what the one before leaves.
+    start = F.struct(F.lit(0).cast("long").alias("wait"), F.array().cast("array<struct<_part: bigint, _wait: bigint>>").alias("parts"))
+    chained = F.aggregate("_parts", start, lambda a, p: F.struct(
+        F.get(p["_waits"], a["wait"].cast("int")).alias("wait"),
+        F.concat(a["parts"], F.array(F.struct(p["_part"].alias("_part"), a["wait"].alias("_wait")))).alias("parts")))
+    waits = (solved.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_part", "_waits"))).alias("_parts"))
+             .select(*keys, F.inline(chained["parts"])))
+
+    def mark(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_at")
+        free = int(pdf["_part"].iloc[0]) * length + int(pdf["_wait"].iloc[0])
+        return pdf.iloc[kept_times(pdf["_at"].to_numpy(), free, gap)][columns]
+
+    return rows.join(waits, [*keys, "_part"]).groupBy(*keys, "_part").applyInPandas(mark, cands.schema)
+
+
 def min_gap_keep(cands: DataFrame, scope: Sequence[str], gap: int = MIN_GAP_SECONDS,
                  order: str = "desc", split_pieces: bool = False) -> DataFrame:
     """Kept rows of non-blank employees; ``cands`` hold one row per second.
@@ -89,13 +159,46 @@ def min_gap_keep(cands: DataFrame, scope: Sequence[str], gap: int = MIN_GAP_SECO
     if split_pieces:
         cands = _pieces(cands, keys, gap)
         keys = [*keys, "_piece"]
+        long = _keep_long(cands.where(F.col("_span") >= PART_SECONDS).drop("_span"), keys, gap, order)
+        cands = cands.where(F.col("_span") < PART_SECONDS).drop("_span")
     sort_key = (-F.col("sec")) if order == "desc" else F.col("sec")
     rest = [c for c in payload if c != "eventId"]
     entry = F.struct(sort_key.alias("_k"), F.col("eventId"), *[F.col(c) for c in rest])
     grouped = cands.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("_rows"))
     kept = grouped.select(*keys, F.explode(fold_min_gap(F.col("_rows"), gap)).alias("_e"))
     out = kept.select(*[c for c in keys if c != "_piece"], *[F.col(f"_e.{c}").alias(c) for c in payload])
-    return out
+    return out.unionByName(long.select(*out.columns)) if split_pieces else out
+
+
+def keep_in_order(rows: DataFrame, scope: Sequence[str], order: Sequence[str], gap: int = MIN_GAP_SECONDS) -> DataFrame:
+    """Rows that both rules keep when each scope is read by ``order``, whatever the times do.
+
+    A named employee's row is dropped when less than ``gap`` seconds from that employee's last
+    kept one, before or after it; a blank employee's when a blank one of the same second was
+    kept. Times may jump back, so repeats of a second are not cut beforehand: a group holds the
+    rows of one employee and scope, so the scope must be bounded.
+    """
+    keys = [*scope, "employee_no", "_lane"]
+    lane = F.when(F.col("employee_no") == "", F.col("sec"))
+    rest = [c for c in rows.columns if c not in keys and c not in order]
+    grouped = rows.withColumn("_lane", lane).groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*order, *rest))).alias("_rows"))
+    return grouped.select(*scope, "employee_no", F.inline(fold_min_gap(F.col("_rows"), gap))).select(*rows.columns)
+
+
+def with_keeper(rows: DataFrame, kept: DataFrame, scope: Sequence[str], gap: int = MIN_GAP_SECONDS) -> DataFrame:
+    """Add ``keeper``: the eventId of the kept row for which newest-first dedup dropped a row, else null.
+
+    ``kept`` holds the rows dedup kept, which are few for each employee of a bounded scope. Of
+    these only one is less than ``gap`` seconds newer than a dropped row, since kept rows are at
+    least that far apart. Both sides carry ``scope``, ``employee_no``, ``sec`` and ``eventId``.
+    """
+    lane = F.when(F.col("employee_no") == "", F.col("sec")).otherwise(F.lit(0).cast("long"))
+    keys = [*scope, "employee_no", "_lane"]
+    keepers = kept.withColumn("_lane", lane).groupBy(*keys).agg(F.collect_list(F.struct("sec", "eventId")).alias("_kept"))
+    near = F.filter("_kept", lambda k: (k["sec"] >= F.col("sec")) & (k["sec"] - F.col("sec") < gap))
+    keeper = F.get(near, F.lit(0))["eventId"]
+    return (rows.withColumn("_lane", lane).join(keepers, keys, "left")
+            .withColumn("keeper", F.when(keeper != F.col("eventId"), keeper)).drop("_lane", "_kept"))
 
 
 def dedup_swipes(rows: DataFrame, scope: Sequence[str], gap: int = MIN_GAP_SECONDS,

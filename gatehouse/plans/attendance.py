@@ -18,6 +18,7 @@ from gatehouse.functions.times import instant, local_date, logtime_text, wall_se
 from gatehouse.operators.dedup import dedup_swipes, flag_kept, first_per_second, min_gap_keep
 from gatehouse.operators.ingest import valid_swipes, with_validation
 from gatehouse.operators.lookups import active_doors, attach_door, attach_person
+from gatehouse.session import landed_table
 from gatehouse.sources.tables import Tables
 
 RECORD_FIELDS = ["employee_no", "logtime", "indicator", "location", "remarks"]
@@ -175,14 +176,17 @@ def watchlist_alerts(cands: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def range_records(valid: DataFrame, persons: DataFrame, doors: DataFrame,
                   start: str | None = None, end: str | None = None,
-                  gap: int = MIN_GAP_SECONDS, order: str = "desc") -> DataFrame:
-    """Records of ``[start, end)`` deduplicated as one scope (the whole range)."""
+                  gap: int = MIN_GAP_SECONDS, order: str = "desc", out: str | None = None) -> DataFrame:
+    """Records of ``[start, end)`` deduplicated as one scope (the whole range).
+
+    Dedup reads its input more than once; with ``out``, a new folder, the input is stored there first.
+    """
     if start is not None:
         valid = valid.where(F.col("event_ts") >= instant(start))
     if end is not None:
         valid = valid.where(F.col("event_ts") < instant(end))
-    cands = attendance_candidates(valid, persons, doors)
-    kept = dedup_swipes(_dedup_input(cands, []), [], gap, order, split_pieces=True)
+    cands = _dedup_input(attendance_candidates(valid, persons, doors), [])
+    kept = dedup_swipes(landed_table(cands, out) if out else cands, [], gap, order, split_pieces=True)
     return finalise(kept).select("eventId", *RECORD_FIELDS)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "gatehouse",
@@ -53,3 +53,9 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job``."""
     return f"{shared_root(spark)}/gatehouse/{job}/{uuid.uuid4().hex}"
+
+
+def landed_table(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to the new folder ``path`` and read back, so that later steps share one computation of it."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,6 +4,7 @@ for the tests."""
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
 
 import pytest
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gatehouse.functions.codes import normalise_code
+from gatehouse.operators import dedup
 from gatehouse.operators.dedup import dedup_swipes
 from gatehouse.operators.delivery import FaultPlanSink, deliver
 from gatehouse.operators.ingest import with_validation
@@ -149,3 +151,26 @@ def test_record_issues(spark):
                                "e string, t string, l string")
     got = [r[0] for r in df.select(record_issues(F.col("e"), F.col("t"), F.col("l"))).collect()]
     assert got == [["empty employee_no", "bad logtime", "empty location"], [], ["bad logtime"]]
+
+
+@pytest.mark.parametrize("order", ["desc", "asc"])
+def test_cards_swiped_without_a_break(spark, monkeypatch, order):
+    """Cards used every minute or so, over many parts of a piece, against a scan of all swipes."""
+    monkeypatch.setattr(dedup, "PART_SECONDS", 1000)
+    draw, swipes = random.Random(2), []
+    for employee, step in (("A", 60), ("B", 299), ("C", 90), ("D", 4000), ("", 50), ("F", 7)):
+        at = -5000
+        while at < 20_000:
+            at += draw.randrange(1, 2 * step)
+            swipes += [(f"e{len(swipes) + i:05}", employee, at) for i in range(draw.choice([1, 1, 1, 2]))]
+    want, last, seen = [], {}, set()
+    for event, employee, at in sorted(swipes, key=lambda s: (-s[2] if order == "desc" else s[2], s[0])):
+        if employee == "" and at not in seen:
+            seen.add(at)
+            want.append(event)
+        elif employee and abs(last.get(employee, 1 << 40) - at) >= 300:
+            last[employee] = at
+            want.append(event)
+    rows = spark.createDataFrame(swipes, "eventId string, employee_no string, sec long")
+    got = dedup_swipes(rows, [], 300, order, split_pieces=True).collect()
+    assert sorted(r.eventId for r in got) == sorted(want)
