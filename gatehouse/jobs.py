@@ -18,11 +18,12 @@ from gatehouse.operators.lookups import attach_door, attach_person, at_active_do
     person_dimension as person_dim
 from gatehouse.operators.paging import numbered_events, page_batches, page_survivors
 from gatehouse.plans import attendance as att
-from gatehouse.plans import corrections, fate, landed, reports, resend, retry, search, state, sync
+from gatehouse.plans import corrections, fate, landed, reports, resend, resync, retry, search, state, sync
 from gatehouse.session import landed_table, run_folder
 from gatehouse.sources import pages as page_src
 from gatehouse.sources import state as state_src
 from gatehouse.sources.tables import Tables
+from gatehouse.sources.versions import VersionedTables
 
 
 def _valid(t: Tables) -> DataFrame:
@@ -447,6 +448,16 @@ def sync_restart_resume(spark: SparkSession, folder: str) -> DataFrame:
     return sync.resume_windows(spark, t, _valid(t), run_folder(spark, "sync_restart_resume"))
 
 
+def failed_window_resync(spark: SparkSession, folder: str, limit: int = RETRY_LIMIT, store: str | None = None) -> DataFrame:
+    """Every queued window synced again from its saved progress, and how the queue was settled.
+
+    ``store`` is the folder where queue and states are kept from round to round; without it the
+    round starts a new one.
+    """
+    t, out = Tables(spark, folder), run_folder(spark, "failed_window_resync")
+    return resync.resync_failed(spark, t, _valid(t), out, VersionedTables(spark, store or f"{out}/store"), limit)
+
+
 def orphan_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """Windows with unfinished state that are not queued for retry, finished from where they stopped."""
     t = Tables(spark, folder)

@@ -56,7 +56,7 @@ def fresh_calls(valid: DataFrame, persons: DataFrame, doors: DataFrame,
         F.lit("fresh").alias("phase"))
 
 
-def _finish(spark: SparkSession, calls: DataFrame, sink_faults: DataFrame, out: str,
+def send_calls(spark: SparkSession, calls: DataFrame, sink_faults: DataFrame, out: str,
             sender: Sender | None) -> DataFrame:
     """Send ``calls``, add the outcomes to the ledger below ``out`` and return this run's part of it.
 
@@ -90,7 +90,7 @@ def window_status(ledger: DataFrame) -> DataFrame:
 def deliver_attendance(spark: SparkSession, tables: Tables, valid: DataFrame, out: str,
                        sender: Sender | None = None) -> DataFrame:
     """Send every window's records; return the ledger read back."""
-    return _finish(spark, fresh_calls(valid, tables.persons, tables.doors), tables.sink_faults, out, sender)
+    return send_calls(spark, fresh_calls(valid, tables.persons, tables.doors), tables.sink_faults, out, sender)
 
 
 def resume_points(states: DataFrame, doors: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def resume_windows(spark: SparkSession, tables: Tables, valid: DataFrame, out: s
                    only: DataFrame | None = None, sender: Sender | None = None) -> DataFrame:
     """Finish windows from their saved state; an outage leaves a window unfinished."""
     calls = pending_first(valid, tables.persons, tables.doors, tables.window_states, only)
-    return _finish(spark, calls, tables.sink_faults, out, sender)
+    return send_calls(spark, calls, tables.sink_faults, out, sender)
 
 
 def undelivered(valid: DataFrame, doors: DataFrame, states: DataFrame) -> DataFrame:
@@ -172,7 +172,7 @@ def tick(spark: SparkSession, tables: Tables, valid: DataFrame, now: str, out: s
            .unionByName(spark.range(1).select(closed.alias("window_start"))).distinct())
     window_valid = (valid.withColumn("window_start", window_floor(F.col("event_ts")))
                     .join(due, "window_start", "left_semi").drop("window_start"))
-    sent_now = window_status(_finish(spark, fresh_calls(window_valid, tables.persons, tables.doors),
+    sent_now = window_status(send_calls(spark, fresh_calls(window_valid, tables.persons, tables.doors),
                                      tables.sink_faults, out, sender))
     status = sent_now.where(F.col("group_id") == closed_start)
     failed = (sent_now.where(F.col("outcome") == "outage")

@@ -86,6 +86,7 @@ SCHEMAS = {
     "persons": PERSONS,
     "page_responses": PAGE_RESPONSES,
     "window_states": WINDOW_STATES,
+    "sync_states": WINDOW_STATES,
     "failed_windows": FAILED_WINDOWS,
     "doors": DOORS,
     "door_catalogue": DOOR_CATALOGUE,
