@@ -11,15 +11,25 @@ unit whose batches go out in order, usually a window), ``batch_no``,
 ``position`` (1-based send order), the five record fields and a ``context``
 string passed to the sender. Rows are shuffled by ``group_id`` and sorted,
 so each group's batches are sent in order by one task, and a group stops at
-its first outage when ``stop_on_outage`` is set.
+its first outage when ``stop_on_outage`` is set. A task holds one batch, and the
+rows that Spark hands over at a time.
+
+A task that is lost midway runs again. With a ``log`` folder, each task notes what
+became of a call as soon as the sink has answered, and the next attempt takes the
+answers from there instead of sending again. Only a call that was under way when
+the task was lost may go out twice.
 """
 
 from __future__ import annotations
 
+import json
 import time
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,58 +73,57 @@ class FaultPlanSink:
         return True
 
 
-def _send_calls(rows: pd.DataFrame, sender: Sender, attempts: int, isolate: bool,
-                whole_batch: bool, stop_on_outage: bool, retry_delay: float):
-    out = []
-    stopped = set()
-    for (group, call), batch in rows.groupby(["group_id", "call_id"], sort=False, dropna=False):
-        batch = batch.sort_values("position")
-        recs = [{f: (None if pd.isna(v) else v) for f, v in zip(RECORD_FIELDS, vals)}
-                for vals in batch[RECORD_FIELDS].itertuples(index=False, name=None)]
-        context = batch["context"].iloc[0]
-        context = None if pd.isna(context) else context
-        n = len(recs)
-        base = {"group_id": group, "call_id": call, "batch_no": batch["batch_no"].tolist(),
-                "position": batch["position"].tolist()}
-        if group in stopped:
-            out.append(pd.DataFrame({**base, "batch_accepted": [None] * n, "batch_attempts": [0] * n,
-                                     "isolated": [False] * n, "accepted": [False] * n,
-                                     "status": ["undelivered"] * n}))
-            continue
-        ok, tries = False, 0
-        if whole_batch:
-            while tries < attempts and not ok:
-                if tries and retry_delay:
-                    time.sleep(retry_delay)
-                tries += 1
-                ok = bool(sender(context, recs))
-        if ok:
-            single = [True] * n
-            status = ["sent"] * n
-        elif isolate or not whole_batch:
-            single = [bool(sender(context, [r])) for r in recs]
-            status = ["sent" if s else "rejected" for s in single]
-            if whole_batch and not any(single):
-                status = ["pending"] * n
-                if stop_on_outage:
-                    stopped.add(group)
-        else:
-            single = [False] * n
-            status = ["pending"] * n
-            if stop_on_outage:
-                stopped.add(group)
-        out.append(pd.DataFrame({**base,
-                                 "batch_accepted": [ok if whole_batch else None] * n,
-                                 "batch_attempts": [tries] * n,
-                                 "isolated": [(not ok) and (isolate or not whole_batch)] * n,
-                                 "accepted": single,
-                                 "status": status}))
-    return out
+class SendLog:
+    """Answers of the sink to the calls of one partition, kept over attempts in files of the shared ``folder``.
+
+    Every attempt writes a file of its own, one line for each call, and reads those before it.
+    Calls are dealt to partitions by their group, so an attempt finds all answers it may need.
+    """
+
+    def __init__(self, folder: str, partition: int) -> None:
+        path = folder.removeprefix("file://").removeprefix("file:")
+        self.files, path = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+        own = f"{path}/partition={partition}"
+        self.files.create_dir(own, recursive=True)
+        self.known: dict[str, dict] = {}
+        for file in self.files.get_file_info(fs.FileSelector(own)):
+            for line in self.files.open_input_stream(file.path).read().split(b"\n"):
+                try:
+                    self.known.update([json.loads(line)])
+                except ValueError:  # the last line of a lost attempt may be cut
+                    continue
+        self.lines = self.files.open_output_stream(f"{own}/{uuid.uuid4().hex}", buffer_size=None)
+
+    def note(self, call: str, answer: dict) -> None:
+        self.lines.write(json.dumps([call, answer]).encode() + b"\n")
+        self.lines.flush()
+
+
+def _send(sender: Sender, context: str | None, recs: list[dict], attempts: int, isolate: bool, whole_batch: bool,
+          retry_delay: float) -> dict:
+    """Send one batch and say whether it was accepted whole, after how many tries, and which records were."""
+    ok, tries = False, 0
+    while whole_batch and tries < attempts and not ok:
+        if tries and retry_delay:
+            time.sleep(retry_delay)
+        tries += 1
+        ok = bool(sender(context, recs))
+    alone = not ok and (isolate or not whole_batch)
+    return {"ok": ok, "tries": tries, "alone": alone,
+            "accepted": [bool(sender(context, [r])) for r in recs] if alone else [ok] * len(recs)}
+
+
+def _statuses(answer: dict, whole_batch: bool) -> list[str]:
+    """'sent' or 'rejected' for each record, or 'pending' for all when nothing of a batch got through."""
+    accepted = answer["accepted"]
+    if whole_batch and not any(accepted):
+        return ["pending"] * len(accepted)
+    return ["sent" if a else "rejected" for a in accepted]
 
 
 def deliver(calls: DataFrame, sender: Sender, attempts: int = SEND_ATTEMPTS,
             isolate: bool = True, whole_batch: bool = True, stop_on_outage: bool = True,
-            retry_delay: float = 0.0) -> DataFrame:
+            retry_delay: float = 0.0, log: str | None = None) -> DataFrame:
     """Lazy per-record outcomes of sending ``calls`` (see module docstring).
 
     ``status`` is 'sent' (delivered, whole or alone), 'rejected' (refused
@@ -122,31 +131,56 @@ def deliver(calls: DataFrame, sender: Sender, attempts: int = SEND_ATTEMPTS,
     (the batch is an outage: nothing got through) or 'undelivered' (not sent
     because an earlier batch of its group was an outage). With
     ``whole_batch=False`` each record is sent alone once and nothing stops.
-    Write the result to a ledger once: every action on it sends again.
+    Write the result to a ledger once: every action on it sends again, unless ``log`` names a
+    folder for its calls, new for every delivery, that all executors share.
     """
     ordered = (calls.select(*CALL_COLUMNS)
                .repartition("group_id")
                .sortWithinPartitions("group_id", "batch_no", "call_id", "position"))
 
     def run(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending = None
-        for chunk in chunks:
-            if pending is not None:
-                chunk = pd.concat([pending, chunk], ignore_index=True)
-            # A group may continue in the next chunk; hold its rows back.
-            groups = chunk["group_id"]
-            same = groups.isna() if pd.isna(groups.iloc[-1]) else groups == groups.iloc[-1]
-            pending, ready = chunk[same], chunk[~same]
-            if len(ready):
-                yield from _send_calls(ready, sender, attempts, isolate, whole_batch,
-                                       stop_on_outage, retry_delay)
-        if pending is not None and len(pending):
-            yield from _send_calls(pending, sender, attempts, isolate, whole_batch,
-                                   stop_on_outage, retry_delay)
+        answers = SendLog(log, TaskContext.get().partitionId()) if log else None
+        stopped: tuple = ()  # holds the group whose last call was an outage
+        for batch in whole_calls(chunks):
+            group, call = (None if pd.isna(batch[c].iloc[0]) else batch[c].iloc[0] for c in ("group_id", "call_id"))
+            n = len(batch)
+            if stopped == (group,):
+                answer, status = {"ok": None, "tries": 0, "alone": False, "accepted": [False] * n}, ["undelivered"] * n
+            else:
+                key = json.dumps([group, call])
+                answer = answers.known.get(key) if answers else None
+                if answer is None:
+                    recs = [{f: (None if pd.isna(v) else v) for f, v in zip(RECORD_FIELDS, vals)}
+                            for vals in batch[RECORD_FIELDS].itertuples(index=False, name=None)]
+                    context = batch["context"].iloc[0]
+                    answer = _send(sender, None if pd.isna(context) else context, recs, attempts, isolate, whole_batch, retry_delay)
+                    if answers:
+                        answers.note(key, answer)
+                status = _statuses(answer, whole_batch)
+                stopped = (group,) if stop_on_outage and status[0] == "pending" else ()
+            yield batch[["group_id", "call_id", "batch_no", "position"]].assign(
+                batch_accepted=answer["ok"] if whole_batch else None, batch_attempts=answer["tries"], isolated=answer["alone"],
+                accepted=answer["accepted"], status=status)
 
     return ordered.mapInPandas(run, OUTCOME)
 
 
+def whole_calls(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of one call at a time, from sorted chunks that may cut a call."""
+    held: list[pd.DataFrame] = []
+    last = None
+    for chunk in chunks:
+        for key, part in chunk.groupby(["group_id", "call_id"], sort=False, dropna=False):
+            key = tuple(None if pd.isna(k) else k for k in key)
+            if held and key != last:
+                yield pd.concat(held, ignore_index=True)
+                held = []
+            held.append(part)
+            last = key
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def write_ledger(outcomes: DataFrame, calls: DataFrame, path: str, run_id: str) -> None:
     """Append outcomes, joined to their records, to the ledger at ``path`` once."""
     rec = calls.select("call_id", "position", *RECORD_FIELDS, *[c for c in calls.columns

@@ -67,7 +67,7 @@ def send_calls(spark: SparkSession, calls: DataFrame, sink_faults: DataFrame, ou
     calls = fault_context(calls, "start", sink_faults)
     calls.write.parquet(f"{out}/calls/{run}")
     calls = spark.read.schema(calls.schema).parquet(f"{out}/calls/{run}")
-    write_ledger(deliver(calls, sender or FaultPlanSink()), calls, f"{out}/ledger", run)
+    write_ledger(deliver(calls, sender or FaultPlanSink(), log=f"{out}/sends/{run}"), calls, f"{out}/ledger", run)
     ledger = spark.read.parquet(f"{out}/ledger").where(F.col("run_id") == run)
     (ledger.where(F.col("status") == "rejected")
      .select(F.concat_ws(" → ", "start", "end").alias("window"),

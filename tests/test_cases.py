@@ -174,3 +174,28 @@ def test_cards_swiped_without_a_break(spark, monkeypatch, order):
     rows = spark.createDataFrame(swipes, "eventId string, employee_no string, sec long")
     got = dedup_swipes(rows, [], 300, order, split_pieces=True).collect()
     assert sorted(r.eventId for r in got) == sorted(want)
+
+
+def test_a_task_that_fails_midway_sends_nothing_twice(spark, tmp_path):
+    """The sender writes down what it gets, and breaks once at the third of five batches."""
+    calls = _calls(spark, [("ok", [f"E{i}", f"F{i}"]) for i in range(5)]).withColumn("group_id", F.lit("one window"))
+    seen, log = str(tmp_path / "seen"), str(tmp_path / "log")
+
+    def sender(context, records):
+        with open(seen, "a+") as file:
+            file.seek(0)
+            before = file.read().split()
+            file.write(records[0]["employee_no"] + "\n")
+        if len(before) == 2:
+            raise ConnectionError("made up for the test")
+        return True
+
+    with pytest.raises(Exception, match="made up for the test"):
+        deliver(calls, sender, log=log).collect()
+    again = deliver(calls, sender, log=log).collect()
+    assert [r.status for r in again] == ["sent"] * 10
+    with open(seen) as file:
+        assert file.read().split() == ["E0", "E1", "E2", "E2", "E3", "E4"]
+    assert len(deliver(calls, sender, log=log).collect()) == 10
+    with open(seen) as file:
+        assert len(file.read().split()) == 6
