@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.config import ATTENDANCE_EVENT_TYPE, RETRY_LIMIT
-from gatehouse.functions.times import add_seconds, iso_text, window_floor
+from gatehouse.functions.times import add_seconds, instant, iso_text, window_floor
 from gatehouse.operators import ingest
 from gatehouse.operators.lookups import attach_door, attach_person, at_active_doors, door_chunks, \
     person_dimension as person_dim
 from gatehouse.operators.paging import numbered_events, page_batches, page_survivors
 from gatehouse.plans import attendance as att
-from gatehouse.plans import corrections, fate, landed, reports, resend, resync, retry, search, state, sync
+from gatehouse.plans import corrections, fate, landed, people, presence, reports, resend, resync, retry, search, state, sync
 from gatehouse.session import landed_table, run_folder
 from gatehouse.sources import pages as page_src
 from gatehouse.sources import state as state_src
@@ -134,12 +134,30 @@ def swipe_fate(spark: SparkSession, folder: str) -> DataFrame:
     return fate.event_fates(events, ledger, t.persons, t.doors)
 
 
+def onsite_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """When each employee came and left, as the basis for hours worked."""
+    return presence.stays(landed_table(presence.gate_swipes(_cands(Tables(spark, folder))), run_folder(spark, "onsite_stays")))
+
+
+def site_headcount(spark: SparkSession, folder: str) -> DataFrame:
+    """How many people are on site at the end of each window."""
+    return presence.headcount(onsite_stays(spark, folder))
+
+
 # --- lookups and filters --------------------------------------------------------
 
 def person_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return person_dim(Tables(spark, folder).persons)
 
 
+def person_lookup_refresh(spark: SparkSession, folder: str, cutoff: str = "2026-03-16T00:00:00+08:00") -> DataFrame:
+    """The person table as of ``cutoff``, extended by the card holders it lacks, and stored."""
+    t = Tables(spark, folder)
+    stored = person_dim(t.persons.where(F.col("fetchedAt") <= instant(cutoff)))
+    extended = people.refreshed_people(stored, people.needed_people(_valid(t), t.doors), people.looked_up(t.persons))
+    return landed_table(extended, run_folder(spark, "person_lookup_refresh"))
+
+
 def door_dimension(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return reports.door_dimension(t.doors, t.door_catalogue)
