@@ -18,7 +18,7 @@ from gatehouse.operators.lookups import attach_door, attach_person, at_active_do
     person_dimension as person_dim
 from gatehouse.operators.paging import numbered_events, page_batches, page_survivors
 from gatehouse.plans import attendance as att
-from gatehouse.plans import corrections, fate, landed, people, presence, reports, resend, resync, retry, search, state, sync
+from gatehouse.plans import corrections, fate, fetching, landed, people, presence, reports, resend, resync, retry, search, state, sync
 from gatehouse.session import landed_table, run_folder
 from gatehouse.sources import pages as page_src
 from gatehouse.sources import state as state_src
@@ -452,6 +452,15 @@ def landed_page_records(spark: SparkSession, folder: str) -> DataFrame:
     return landed.landed_records(events, t.persons, t.doors)
 
 
+def source_page_landing(spark: SparkSession, folder: str, fetch: fetching.Fetch | None = None) -> DataFrame:
+    """Every source page of every window with swipes; without ``fetch``, stored swipes stand in for the source."""
+    t, out = Tables(spark, folder), run_folder(spark, "source_page_landing")
+    valid = landed_table(_valid(t), f"{out}/swipes")
+    windows = valid.select(window_floor(F.col("event_ts")).alias("window_start")).distinct()
+    pages = fetching.landed_pages(windows, t.doors, fetch or fetching.from_swipes(valid, t.doors), out)
+    return pages.select("window_start", "chunk_no", "page_no", "doors", "total", F.col("events.eventId").alias("event_ids"))
+
+
 # --- delivery, resume and scheduling -------------------------------------------------
 
 def attendance_delivery(spark: SparkSession, folder: str) -> DataFrame:
