@@ -58,14 +58,14 @@ def without_exact_copies(docs: DataFrame) -> DataFrame:
     Rows leave by an anti-join with the dropped documents. Only where the row that
     stays is itself repeated are its rows compared, so other texts are not regrouped.
     """
-    columns = docs.columns
     found = stored(exact_copies(docs), "exact-groups")
     key = [F.sha2(F.coalesce(F.col("text"), F.lit("")), 256).alias("digest_"), F.col("doc_id").alias("id_")]
     dropped = found.where("not kept").select(F.col("text_sha256").alias("d"), F.col("doc_id").alias("i"))
     again = dropped.join(found.where("kept").select(F.col("text_sha256").alias("kd"), F.col("doc_id").alias("ki")),
                          (F.col("d") == F.col("kd")) & F.col("i").eqNullSafe(F.col("ki")), "left_semi").distinct()
-    rows = docs.select("*", *key)
+    # Packed, so that no column of the documents can be taken for one of these.
+    rows = docs.select(F.struct("*").alias("row"), *key)
     same = (F.col("digest_") == F.col("d")) & F.col("id_").eqNullSafe(F.col("i"))
     single = rows.join(dropped, same, "left_anti")
     repeated = rows.join(again, same, "left_semi").dropDuplicates(["digest_", "id_"])
-    return single.unionByName(repeated).select(*columns)
+    return single.unionByName(repeated).select("row.*")

@@ -60,11 +60,13 @@ def targets(sources: DataFrame, schedules: tuple[tuple[float, ...], ...] = SCHED
     rows = (sources.withColumn("schedule", number.cast("int")).withColumn("weight", F.get(weights, F.col("schedule")))
             .withColumn("limit", limit))
     every = Window.partitionBy()
-    before = Window.orderBy(F.col("limit") / F.col("weight"), F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("left", F.lit(budget) * F.sum("source_size").over(every) - F.coalesce(F.sum("limit").over(before), F.lit(0.0)))
+    filling = Window.orderBy(F.col("limit") / F.col("weight"), F.col("source").asc_nulls_last())
+    before = filling.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("turn", F.row_number().over(filling)).withColumn("left", F.lit(budget) * F.sum("source_size").over(every) - F.coalesce(F.sum("limit").over(before), F.lit(0.0)))
     rows = rows.withColumn("rate", F.col("left") / (F.sum("weight").over(every) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))))
     rows = rows.withColumn("full", F.col("limit") <= F.col("rate") * F.col("weight"))
-    open_rate = F.min_by("rate", F.when(~F.col("full"), F.col("limit") / F.col("weight"))).over(every)
+    # The first source that is not full has the rate for all of them, also if others would fill up together with it.
+    open_rate = F.min_by("rate", F.when(~F.col("full"), F.col("turn"))).over(every)
     return rows.select("source", "source_size", "schedule", "weight",
                        F.when(F.col("full"), F.col("limit")).otherwise(open_rate * F.col("weight")).alias("target"))
 

@@ -250,4 +250,5 @@ def without_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first")
     distinct = stored(rows.groupBy("fp").agg(first), "simhash-distinct")
     kept = with_components(distinct, max_bits).groupBy("component").agg(F.min("first").alias("first")).select(F.col("first.key").alias("key_"))
-    return docs.withColumn("key_", key).join(kept, "key_", "left_semi").dropDuplicates(["key_"]).select(*docs.columns)
+    return (docs.select(F.struct("*").alias("row"), key.alias("key_")).join(kept, "key_", "left_semi")
+            .dropDuplicates(["key_"]).select("row.*"))

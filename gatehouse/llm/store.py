@@ -44,6 +44,7 @@ def in_stored_order(rows: DataFrame, into: str = "position") -> DataFrame:
     before = Window.orderBy(*number).rowsBetween(Window.unboundedPreceding, -1)
     files = (rows.select(name.alias("file_")).groupBy("file_").count()
              .select("file_", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before_")))
-    return (rows.select("*", name.alias("name_"), F.col("_metadata.row_index").alias("row_"))
+    kept = [c for c in rows.columns if c != into]
+    return (rows.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), name.alias("name_"), F.col("_metadata.row_index").alias("row_"))
             .join(F.broadcast(files), F.col("name_") == F.col("file_"))
-            .withColumn(into, F.col("before_") + F.col("row_")).drop("file_", "before_", "name_", "row_"))
+            .select("row.*", (F.col("before_") + F.col("row_")).alias(into)))

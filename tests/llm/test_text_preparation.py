@@ -15,10 +15,10 @@ from gatehouse.llm.credentials import Automaton, known_spans, secrets
 from gatehouse.llm.embeddings import near_vectors
 from gatehouse.llm.exact import exact_copies, without_exact_copies
 from gatehouse.llm.extraction import main_text
-from gatehouse.llm.mixing import mixed_documents, training_order
+from gatehouse.llm.mixing import mixed_documents, targets, training_order
 from gatehouse.llm.passages import repeated_passages
 from gatehouse.llm.simhash import fingerprint, near_copies, without_near_copies
-from gatehouse.llm.store import stored
+from gatehouse.llm.store import in_stored_order, stored
 from gatehouse.llm.toxicity import fit, scored, trained
 from gatehouse.llm.urls import judged
 
@@ -253,6 +253,25 @@ def test_identity_terms_are_treated_alike():
     assert abs(fair[1] - fair[2]) < 0.2 * abs(plain[1] - plain[2]) and fair[0] > 0
 
 
+def test_targets_of_equal_sources(spark):
+    """Sources that fill up together still share the whole budget, whatever their order."""
+    sizes = [10, 1000, 10, 10, 1000]
+    found = targets(spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)], "source string, source_size long")).collect()
+    assert sum(r.target for r in found) == pytest.approx(1.5 * sum(sizes))
+    rates = {round(r.target / r.weight, 6) for r in found if r.target < 2 * r.source_size}
+    assert len(rates) == 1 and all(r.target <= 2 * r.source_size for r in found)
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    names = ["d", "i", "kd", "ki", "digest_", "id_", "key_", "row", "row_", "name_", "file_", "before_"]
+    table = [(n, f"text {n % 4} " + "word " * n, *range(len(names))) for n in range(20)] + [(3, "text 3 word word word ", *range(len(names)))]
+    docs = spark.createDataFrame(table, "doc_id long, text string, " + ", ".join(f"{c} int" for c in names))
+    for stage in (without_exact_copies, without_near_copies, lambda rows: in_stored_order(stored(rows, "test-names"))):
+        left = stage(docs)
+        assert left.columns[:len(docs.columns)] == docs.columns
+        assert {tuple(r[2:14]) for r in left.collect()} == {tuple(range(len(names)))}
+
+
 def test_toxicity_learns_from_slices_with_one_label(spark):
     """Made-up texts, the toxic ones first, so that whole slices hold one label only."""
     table = [(i, "vile words" if i < 400 else "kind words", int(i < 400)) for i in range(1000)]
