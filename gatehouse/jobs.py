@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from gatehouse.config import ATTENDANCE_EVENT_TYPE, RETRY_LIMIT
 from gatehouse.functions.times import add_seconds, instant, iso_text, window_floor
 from gatehouse.operators import ingest
+from gatehouse.operators.delivery import FaultPlanSink
 from gatehouse.operators.lookups import attach_door, attach_person, at_active_doors, door_chunks, \
     person_dimension as person_dim
 from gatehouse.operators.paging import numbered_events, page_batches, page_survivors
 from gatehouse.plans import attendance as att
-from gatehouse.plans import corrections, fate, fetching, landed, people, presence, reports, resend, resync, retry, search, state, sync
+from gatehouse.plans import corrections, fate, fetching, landed, people, presence, repair, reports, resend, resync, retry, search, state, sync
 from gatehouse.session import landed_table, run_folder
 from gatehouse.sources import pages as page_src
 from gatehouse.sources import state as state_src
@@ -469,6 +470,17 @@ def attendance_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return sync.deliver_attendance(spark, t, _valid(t), run_folder(spark, "attendance_delivery"))
 
 
+def dead_letter_repair(spark: SparkSession, folder: str, cutoff: str = "2026-03-16T00:00:00+08:00") -> DataFrame:
+    """Records that were refused with the people known at ``cutoff``, completed with those known now and sent again."""
+    t, out = Tables(spark, folder), run_folder(spark, "dead_letter_repair")
+    valid = landed_table(_valid(t), f"{out}/swipes")
+    ledger = sync.deliver_attendance(spark, t, valid, out, persons=t.persons.where(F.col("fetchedAt") <= instant(cutoff)))
+    repaired = landed_table(repair.completed(ledger, valid, t.persons), f"{out}/repaired")
+    repair.send_completed(repaired, t.sink_faults, f"{out}/ledger", FaultPlanSink())
+    repair.left_over(repaired).write.parquet(f"{out}/dead_letters_left")
+    return repaired.select(*att.RECORD_COLUMNS, "status")
+
+
 def sync_restart_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Every saved window resumed: pending batch first, then later pages."""
     t = Tables(spark, folder)

@@ -88,9 +88,10 @@ def window_status(ledger: DataFrame) -> DataFrame:
 
 
 def deliver_attendance(spark: SparkSession, tables: Tables, valid: DataFrame, out: str,
-                       sender: Sender | None = None) -> DataFrame:
-    """Send every window's records; return the ledger read back."""
-    return send_calls(spark, fresh_calls(valid, tables.persons, tables.doors), tables.sink_faults, out, sender)
+                       sender: Sender | None = None, persons: DataFrame | None = None) -> DataFrame:
+    """Send every window's records; return the ledger read back. ``persons`` replaces the person table."""
+    people = tables.persons if persons is None else persons
+    return send_calls(spark, fresh_calls(valid, people, tables.doors), tables.sink_faults, out, sender)
 
 
 def resume_points(states: DataFrame, doors: DataFrame) -> DataFrame:
