@@ -23,6 +23,7 @@ from gatehouse.plans import corrections, fate, fetching, landed, people, presenc
 from gatehouse.session import landed_table, run_folder
 from gatehouse.sources import pages as page_src
 from gatehouse.sources import state as state_src
+from gatehouse.sources.events import EventStore, swipes_by_day
 from gatehouse.sources.tables import Tables
 from gatehouse.sources.versions import VersionedTables
 
@@ -35,6 +36,11 @@ def _cands(t: Tables) -> DataFrame:
     return att.attendance_candidates(_valid(t), t.persons, t.doors)
 
 
+def _valid_between(t: Tables, start: str | None, end: str | None, store: str | None) -> DataFrame:
+    """Valid swipes that include those of the range: the stored ones of its days, or without ``store`` all, from raw swipes."""
+    return EventStore(t.spark, store).between(start, end) if store else _valid(t)
+
+
 # --- ingest -----------------------------------------------------------------
 
 def swipe_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,6 +51,15 @@ def swipe_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/swipes").select(*ingest.INGEST_COLUMNS)
 
 
+def clean_swipe_store(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Clean swipes that the store lacked, counted by local day, once they are added to it.
+
+    Jobs over a range of time take the same ``store`` and then read only their days. Without it
+    the job starts a new store, which lacks every swipe.
+    """
+    return swipes_by_day(EventStore(spark, store or run_folder(spark, "clean_swipe_store")).refresh(Tables(spark, folder).swipes))
+
+
 def swipe_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     t, out = Tables(spark, folder), run_folder(spark, "swipe_quarantine")
     ingest.land_quarantine(ingest.quarantined(ingest.with_validation(t.swipes)), out)
@@ -63,9 +78,9 @@ def attendance_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attendance_records_range(spark: SparkSession, folder: str, start: str | None = None,
-                             end: str | None = None) -> DataFrame:
+                             end: str | None = None, store: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return att.range_records(_valid(t), t.persons, t.doors, start, end, out=run_folder(spark, "attendance_records_range"))
+    return att.range_records(_valid_between(t, start, end, store), t.persons, t.doors, start, end, out=run_folder(spark, "attendance_records_range"))
 
 
 def attendance_projection(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +93,8 @@ def cohort_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def min_gap_dedup(spark: SparkSession, folder: str, order: str = "desc", gap: int = 300) -> DataFrame:
-    return att.min_gap_flags(_cands(Tables(spark, folder)), gap, order)
+    cands = landed_table(_cands(Tables(spark, folder)), run_folder(spark, "min_gap_dedup"))
+    return att.min_gap_flags(cands, gap, order)
 
 
 def blank_employee_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,8 +102,7 @@ def blank_employee_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def window_summary(spark: SparkSession, folder: str, with_cohort: bool = False) -> DataFrame:
-    t = Tables(spark, folder)
-    cands = _cands(t)
+    cands = landed_table(_cands(Tables(spark, folder)), run_folder(spark, "window_summary"))
     records = att.finalise(att.kept_records(cands))
     return att.window_summary(cands, records, with_cohort)
 
@@ -214,8 +229,8 @@ def unknown_door_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def time_range_filter(spark: SparkSession, folder: str, start: str | None = None,
-                      end: str | None = None) -> DataFrame:
-    return search.in_range(_valid(Tables(spark, folder)), start, end).select("eventId", "event_ts")
+                      end: str | None = None, store: str | None = None) -> DataFrame:
+    return search.in_range(_valid_between(Tables(spark, folder), start, end, store), start, end).select("eventId", "event_ts")
 
 
 def event_attribute_filter(spark: SparkSession, folder: str, event_type: int = ATTENDANCE_EVENT_TYPE,
@@ -246,10 +261,10 @@ def employee_search(spark: SparkSession, folder: str, term: str | None = None) -
 
 
 def event_search(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None,
-                 term: str | None = None) -> DataFrame:
+                 term: str | None = None, store: str | None = None) -> DataFrame:
     """One person's raw swipes in a range; hits also written as JSON to an export folder."""
     t = Tables(spark, folder)
-    hits = search.event_search(_valid(t), t.persons, t.doors, start, end, term)
+    hits = search.event_search(_valid_between(t, start, end, store), t.persons, t.doors, start, end, term)
     out = run_folder(spark, "event_search")
     search.export_hits(spark, hits, out)
     return spark.read.json(out, schema="eventId string, personId string, personName string, "
@@ -261,9 +276,9 @@ def event_search(spark: SparkSession, folder: str, start: str | None = None, end
 
 
 def search_export(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None,
-                  term: str | None = None) -> DataFrame:
+                  term: str | None = None, store: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    hits = search.event_search(_valid(t), t.persons, t.doors, start, end, term)
+    hits = search.event_search(_valid_between(t, start, end, store), t.persons, t.doors, start, end, term)
     return search.export_hits(spark, hits, run_folder(spark, "search_export"))
 
 
@@ -282,18 +297,18 @@ def iso_window_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def global_page_numbering(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return numbered_events(_valid(t), t.doors).select("eventId", "window_start", "chunk_no", "page_no")
+    t, out = Tables(spark, folder), run_folder(spark, "global_page_numbering")
+    return numbered_events(_valid(t), t.doors, out=out).select("eventId", "window_start", "chunk_no", "page_no")
 
 
 def source_order(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return numbered_events(_valid(t), t.doors).select("eventId", "window_start", "seq")
+    t, out = Tables(spark, folder), run_folder(spark, "source_order")
+    return numbered_events(_valid(t), t.doors, out=out).select("eventId", "window_start", "seq")
 
 
 def page_aligned_batching(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    valid = _valid(t)
+    valid = landed_table(_valid(t), run_folder(spark, "page_aligned_batching"))
     kept = att.kept_records(att.attendance_candidates(valid, t.persons, t.doors))
     return page_batches(page_survivors(numbered_events(valid, t.doors), kept))
 
@@ -466,8 +481,8 @@ def source_page_landing(spark: SparkSession, folder: str, fetch: fetching.Fetch
 
 def attendance_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Every window's records sent in page-aligned batches; the delivery ledger read back."""
-    t = Tables(spark, folder)
-    return sync.deliver_attendance(spark, t, _valid(t), run_folder(spark, "attendance_delivery"))
+    t, out = Tables(spark, folder), run_folder(spark, "attendance_delivery")
+    return sync.deliver_attendance(spark, t, landed_table(_valid(t), f"{out}/swipes"), out)
 
 
 def dead_letter_repair(spark: SparkSession, folder: str, cutoff: str = "2026-03-16T00:00:00+08:00") -> DataFrame:
@@ -515,13 +530,14 @@ def undelivered_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scheduled_window_sync(spark: SparkSession, folder: str, now: str | None = None,
-                          out: str | None = None) -> DataFrame:
+                          out: str | None = None, store: str | None = None) -> DataFrame:
     """One tick; without ``now``, the tick right after the latest window of the data.
 
     ``out`` is the folder with the ledger of all ticks; without it the tick starts a new one.
+    With ``store`` the tick reads only the days of the windows that it sends.
     """
     t = Tables(spark, folder)
-    valid = _valid(t)
+    valid = _valid_between(t, None, None, store)
     if now is None:
         now = valid.agg(iso_text(add_seconds(window_floor(F.max("event_ts")), 1800))).first()[0]
     return sync.tick(spark, t, valid, now, out or run_folder(spark, "scheduled_window_sync"))

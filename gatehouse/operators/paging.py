@@ -21,16 +21,18 @@ from gatehouse.config import ATTENDANCE_EVENT_TYPE, BATCH_SIZE, PAGE_SIZE
 from gatehouse.functions.times import window_floor
 from gatehouse.operators.broadcast import bounded_broadcast
 from gatehouse.operators.lookups import door_chunks
+from gatehouse.session import landed_table
 
 _BEFORE = Window.unboundedPreceding
 
 
 def numbered_events(valid: DataFrame, doors: DataFrame, event_type: int = ATTENDANCE_EVENT_TYPE,
-                    page_size: int = PAGE_SIZE) -> DataFrame:
+                    page_size: int = PAGE_SIZE, out: str | None = None) -> DataFrame:
     """Eligible swipes with ``window_start``, ``chunk_no``, ``page_no`` and ``seq``.
 
     Within (window, chunk) the order is event_ts descending, then eventId;
-    ``seq`` numbers the window's events by chunk, then that order.
+    ``seq`` numbers the window's events by chunk, then that order. The events are read
+    more than once; with ``out``, a new folder, they are stored there first.
     """
     chunks = bounded_broadcast(door_chunks(doors).select(F.col("door_id").alias("_d"), "chunk_no"))
     ev = (valid.where(F.col("eventType") == event_type)
@@ -38,6 +40,8 @@ def numbered_events(valid: DataFrame, doors: DataFrame, event_type: int = ATTEND
           .select("eventId", "event_ts", "chunk_no",
                   window_floor(F.col("event_ts")).alias("window_start"),
                   F.floor(F.unix_micros("event_ts") / 1_000_000).alias("_s")))
+    if out:
+        ev = landed_table(ev, out)
     keys = ["window_start", "chunk_no"]
     per_sec = ev.groupBy(*keys, "_s").agg(F.count("*").alias("_n"))
     by_sec = Window.partitionBy(*keys).orderBy(F.desc("_s")).rowsBetween(_BEFORE, -1)

@@ -6,10 +6,11 @@ tables registered as views under their own names.
 
 from gatehouse.operators import ingest, lookups
 from gatehouse.plans import attendance, reports, retry, search
-from gatehouse.sources import pages, state
+from gatehouse.sources import events, pages, state
 
 ORACLE_SQL: dict[str, str] = {
     "swipe_ingest": ingest.SWIPE_INGEST_SQL,
+    "clean_swipe_store": events.SWIPES_BY_DAY_SQL,
     "swipe_quarantine": ingest.SWIPE_QUARANTINE_SQL,
     "event_redelivery_dedup": reports.EVENT_REDELIVERY_DEDUP_SQL,
     "tumbling_windows": reports.TUMBLING_WINDOWS_SQL,

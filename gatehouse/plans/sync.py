@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatehouse.config import RETRY_LIMIT, WINDOW_SECONDS
-from gatehouse.functions.times import add_seconds, instant, iso_text, parse_instant, window_floor
+from gatehouse.functions.times import add_seconds, instant, iso_text, local_date, parse_instant, window_floor
 from gatehouse.operators.delivery import (RECORD_FIELDS, FaultPlanSink, Sender, deliver, fault_context,
                                           write_ledger)
 from gatehouse.operators.paging import batch_of_page, numbered_events, page_batches, page_survivors
@@ -171,7 +171,10 @@ def tick(spark: SparkSession, tables: Tables, valid: DataFrame, now: str, out: s
     q = queue(tables.failed_windows)
     due = (q.select(window_floor(parse_instant(F.col("start"))).alias("window_start"))
            .unionByName(spark.range(1).select(closed.alias("window_start"))).distinct())
-    window_valid = (valid.withColumn("window_start", window_floor(F.col("event_ts")))
+    # Naming the days, of which there are few, lets a store of swipes by day leave out all others.
+    days = [r.day for r in due.select(local_date(F.col("window_start")).alias("day")).distinct().collect() if r.day]
+    window_valid = (valid.where(F.col("event_date").isin(days))
+                    .withColumn("window_start", window_floor(F.col("event_ts")))
                     .join(due, "window_start", "left_semi").drop("window_start"))
     sent_now = window_status(send_calls(spark, fresh_calls(window_valid, tables.persons, tables.doors),
                                      tables.sink_faults, out, sender))
