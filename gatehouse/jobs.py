@@ -93,8 +93,7 @@ def cohort_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def min_gap_dedup(spark: SparkSession, folder: str, order: str = "desc", gap: int = 300) -> DataFrame:
-    cands = landed_table(_cands(Tables(spark, folder)), run_folder(spark, "min_gap_dedup"))
-    return att.min_gap_flags(cands, gap, order)
+    return att.min_gap_flags(_cands(Tables(spark, folder)), gap, order)
 
 
 def blank_employee_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +101,8 @@ def blank_employee_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def window_summary(spark: SparkSession, folder: str, with_cohort: bool = False) -> DataFrame:
-    cands = landed_table(_cands(Tables(spark, folder)), run_folder(spark, "window_summary"))
+    t = Tables(spark, folder)
+    cands = _cands(t)
     records = att.finalise(att.kept_records(cands))
     return att.window_summary(cands, records, with_cohort)
 
