@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -62,36 +63,44 @@ def blocks(html: str) -> list[Block]:
 
     A class or id can name what a wrapper has beside its article, as in "has-sidebar". So
     <main> and the outermost <article> end a mark that only such names gave.
+
+    A link can hold blocks. It ends with the block or paragraph in which it began, if not before.
     """
     found: list[Block] = []
     open_tags: list[tuple[str, bool, bool, bool]] = []  # name, inside an article, around it by element or role, by class or id
+    count: Counter[str] = Counter()  # open tags by name
     parts: list[str] = []
     linked = 0
-    in_link = heading = False
+    in_link = heading = in_paragraph = False
+    link_depth, link_in_paragraph = 0, False
 
     def close() -> None:
-        nonlocal linked, in_link
+        nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
             _, inside, around, named = open_tags[-1] if open_tags else ("", False, False, False)
             found.append(Block(text, linked / max(1, sum(map(len, parts))), inside, around or named, heading))
         parts.clear()
-        linked, in_link = 0, False
+        linked = 0
 
     def say(text: str) -> None:
         nonlocal linked
         parts.append(text)
         linked += len(text) * in_link
 
-    at = 0
-    while (tag := TAG.search(html, at)) is not None:
+    # No tag ends after the last ">", so that part is not searched for any.
+    at, last = 0, html.rfind(">") + 1
+    while (tag := TAG.search(html, at, last)) is not None:
         say(html[at:tag.start()])
         at = tag.end()
         if tag[2] is None:
+            if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+                at = len(html)
+                break
             continue
         name, ends = tag[2].lower(), bool(tag[1])
         if name == "a":
-            in_link = not ends
+            in_link, link_depth, link_in_paragraph = not ends, len(open_tags), in_paragraph
         if name == "br":
             say(" ")
         if name in SILENT and not ends:
@@ -101,33 +110,41 @@ def blocks(html: str) -> list[Block]:
         if name not in BLOCKS:
             continue
         close()
+        in_link = in_link and not link_in_paragraph
+        in_paragraph = name == "p" and not ends
         heading = name in ("h1", "h2", "h3", "h4", "h5", "h6") and not ends
         if name in VOID or name == "p" or name in ("html", "body"):
             continue
         if ends:
-            places = [i for i, (n, *_) in enumerate(open_tags) if n == name]
-            if places:
-                del open_tags[places[-1]:]
+            while count[name]:
+                closed = open_tags.pop()[0]
+                count[closed] -= 1
+                if closed == name:
+                    break
+            in_link = in_link and len(open_tags) >= link_depth
         else:
             _, inside, around, named = open_tags[-1] if open_tags else ("", False, False, False)
             roles, names = set(), set()
             for m in NAMES.finditer(tag[3]) if "=" in tag[3] else ():
                 (roles if m[1].lower() == "role" else names).update(re.split(r"[^a-z]+", m[2].lower()))
             if name in ARTICLE:
-                named = named and (bool(names & LESSER_NAMES) or any(n == "article" for n, *_ in open_tags))
+                named = named and (bool(names & LESSER_NAMES) or count["article"] > 0)
             else:
                 around = around or name in AROUND or name == "head" or name == "header" and not inside or bool(roles & AROUND_NAMES)
                 named = named or bool(names & AROUND_NAMES)
             open_tags.append((name, inside or name in ARTICLE, around, named))
-    say(html[at:])
+            count[name] += 1
+    say(html[at:].partition("<!--")[0])
     close()
     return found
 
 
 def first_pass(block: Block) -> bool | None:
     """True for article text, False for anything else, None if the block alone does not tell."""
-    if block.around or block.linked > MOST_LINKED:
+    if block.around:
         return False
+    if block.linked > MOST_LINKED:  # an article can hold linked lines, so there the neighbours decide
+        return None if block.inside else False
     if len(block.text) < SHORT:
         return None
     words = LETTERS.findall(block.text.lower())

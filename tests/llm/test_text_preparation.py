@@ -192,6 +192,26 @@ def test_main_text():
     assert main_text("") == ""
 
 
+def test_linked_lines_stay_in_the_article_and_linked_blocks_after_it_go():
+    text = "This is the first line of an article that says what it is about and why it was written."
+    more = "It goes on with a second line, which is as long as the first and has the same words in it."
+    linked = "All the figures of the year in one table, which is on the page of the city and can be read there"
+    page = (f"<article><p>{text}</p><ul><li><a href=x>{linked}</a></li></ul><p>{more}</p></article>"
+            f"<a href=y><div>{linked}</div><div>{more}</div></a><p>{text}</p>")
+    assert main_text(page).split("\n") == [text, linked, more, text]
+
+
+@pytest.mark.parametrize("page", ["<p>x</p>" + "<a " * 100_000, "<div>" * 100_000 + "x" + "</div>" * 100_000,
+                                  "<div>" * 50_000 + "x" + "</li>" * 50_000])
+def test_pages_with_very_many_open_tags(page):
+    assert main_text(page).startswith("x")
+
+
+def test_unclosed_comment_hides_the_rest():
+    text = "This is the only line of an article, and it is followed by a comment that has no end."
+    assert main_text(f"<article><p>{text}</p><!-- <p>{text}</p>") == main_text(f"<article><p>{text}</p><!-- more") == text
+
+
 def test_main_text_in_a_wrapper_named_after_its_sidebar():
     text, other = (f"It was the {w} of the times and it was the worst of them all, as they say in the book." for w in ("best", "last"))
     for page in (f"<article><p>{text}</article>", f"<main><div class=has-sidebar><article><p>{text}</article></div></main>",
