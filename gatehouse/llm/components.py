@@ -16,17 +16,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     larger neighbours to its smallest one, then the smaller ones likewise, until
     nothing moves; the number of passes grows with the logarithm of the longest
     chain. Each pass is written to the shared folder. Nodes with very many links
-    are safe: minima are aggregated before the shuffle, and joins can be split.
+    are safe: minima are aggregated before the shuffle and stored, since only a join
+    of two stored tables can be split.
     """
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                    .distinct(), "component-links")
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        low = both.groupBy("u").agg(F.min("v").alias("low"))
-        large = (both.where("v > u").join(low, "u")
-                 .select(F.col("v").alias("u"), F.least("u", "low").alias("v")).distinct())
-        low = large.groupBy("u").agg(F.min("v").alias("low"))
+        low = stored(both.groupBy("u").agg(F.min("v").alias("low")), "component-lowest")
+        large = stored(both.where("v > u").join(low, "u")
+                       .select(F.col("v").alias("u"), F.least("u", "low").alias("v")).distinct(), "component-links")
+        low = stored(large.groupBy("u").agg(F.min("v").alias("low")), "component-lowest")
         small = (large.join(low, "u").where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
                  .unionByName(low.select("u", F.col("low").alias("v"))).distinct())
         edges = stored(small, "component-links")

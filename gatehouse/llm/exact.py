@@ -19,8 +19,9 @@ def exact_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame
     The texts are read once and never shuffled. Groups are refined on what that
     scan measured: texts of a length nobody else has drop out first, then those
     with a prefix of their own, and only the rest are grouped by the digest of
-    the whole text. The groups are aggregated before they are joined back, so a
-    text that a third of all documents share makes one row for each task.
+    the whole text. The groups are aggregated and stored before they are joined back:
+    a join of two stored tables can be split where a third of all documents share
+    one length, prefix or text.
 
     Of equal texts the largest doc_id stays; a null doc_id is smaller than any
     other. Of rows that repeat both doc_id and text, one stays. An empty table
@@ -35,12 +36,12 @@ def exact_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame
     ), "exact-measured")
 
     def shared(rows: DataFrame, *keys: str) -> DataFrame:
-        repeated = rows.groupBy(*keys).count().where("count > 1").select(*keys)
+        repeated = stored(rows.groupBy(*keys).count().where("count > 1").select(*keys), "exact-repeated")
         return rows.join(repeated, list(keys), "left_semi")
 
     survivors = shared(shared(measured, "n_bytes"), "n_bytes", "prefix")
-    groups = (survivors.groupBy("text_sha256")
-              .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
+    groups = stored(survivors.groupBy("text_sha256")
+                    .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "exact-shared")
     rows = measured.groupBy("text_sha256", "doc_id").agg(F.count("*").alias("repeats"))
     found = F.col("group_size").isNotNull()
     return (rows.join(groups, "text_sha256", "left")

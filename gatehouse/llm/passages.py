@@ -110,7 +110,8 @@ def repeated_passages(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFr
     shards = max(1, ceil((sizes.agg(F.sum("size")).first()[0] or 0) / shard_bytes))
     rows = rows.withColumn("shard", shard(shards))
 
-    first = sizes.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Stored, so that the join can be split where a third of all documents are copies of one text.
+    first = stored(sizes.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"), "passage-copied")
     copies = (sizes.join(first, "digest").where("id > first")
               .select(shard(shards).alias("shard"), F.lit(COPY_MARK).alias("kind"), F.lit(0).cast("long").alias("value"), "id", "tie").distinct())
 
