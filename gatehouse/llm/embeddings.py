@@ -7,6 +7,7 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,16 +47,38 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def cleaned(vectors: DataFrame) -> DataFrame:
-    """vec_id and embedding in double precision, null where it has no direction or not the usual length."""
+    """vec_id and embedding in double precision, null where it has no direction."""
     number = F.transform("embedding", lambda x: x.cast("double"))
     sound = (F.col("vec_id").isNotNull()
              & ~F.exists(number, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
              & F.exists(number, lambda x: x != 0))
-    rows = vectors.select(F.col("vec_id").cast("long"), F.when(sound, F.transform(number, lambda x: x + F.lit(0.0))).alias("embedding"))
-    length = (rows.where("embedding is not null").groupBy(F.size("embedding").alias("length")).count()
-              .orderBy(F.desc("count"), F.desc("length")).first())
-    usual = F.size("embedding") == (length["length"] if length else 0)
-    return rows.withColumn("embedding", F.when(usual, F.col("embedding")))
+    unsigned_zero = F.transform(number, lambda x: x + F.lit(0.0))
+    return vectors.select(F.col("vec_id").cast("long"), F.when(sound, unsigned_zero).alias("embedding"))
+
+
+def widths(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
+
+
+class Cells:
+    """Cell centres for vectors of each length, fitted on a sample, with cell numbers that differ between lengths.
+
+    Vectors of a length that the sample lacks share one cell, numbered by that length.
+    """
+
+    def __init__(self, sample: pa.ChunkedArray, total: int, most_cells: int) -> None:
+        self.centres: dict[int, np.ndarray] = {}
+        self.first: dict[int, int] = {}
+        width, free = widths(sample), 0
+        for w in np.unique(width).tolist():
+            known = unit_rows(matrix(sample.filter(pa.array(width == w))))
+            wanted = ceil(sqrt(total * len(known) / len(sample)))
+            self.centres[w] = spherical_kmeans(known, min(most_cells, len(known), max(1, wanted)))
+            self.first[w], free = free, free + len(self.centres[w])
+
+    def of(self, width: int) -> tuple[np.ndarray, int]:
+        """Centres for vectors of ``width`` numbers, and the number of the first one's cell."""
+        return (self.centres[width], self.first[width]) if width in self.centres else (np.zeros((1, width)), -width)
 
 
 def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, border: float | None = None,
@@ -70,8 +93,8 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, border: flo
     linked vectors: of two on either side of a border, one is at least that near to it,
     so no link is missed. A link that only one of them can find counts for both.
 
-    Null, zero and non-finite vectors, vectors of an unusual length and rows without an
-    id link with nothing. Rows that repeat an id and a vector count as links of each other;
+    Vectors of different lengths are not compared. Null, zero and non-finite vectors and
+    rows without an id link with nothing. Rows that repeat an id and a vector count as links of each other;
     different vectors of one id are one node, not linked to itself.
     """
     if border is None:
@@ -83,26 +106,33 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, border: flo
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.col("vec_id").isNotNull().alias("kept"))
     drawn = distinct.select("id", "embedding").orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()
-    sample = unit_rows(matrix(drawn.column("embedding")))
-    centres = spherical_kmeans(sample, min(most_cells, len(sample), max(1, ceil(sqrt(total)))))
-    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 1e-12))
+    index = Cells(drawn.column("embedding"), total, most_cells)
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        apart: dict[int, np.ndarray] = {}
         for batch in batches:
-            for start in range(0, batch.num_rows, 2048):
-                part = batch.slice(start, 2048)
-                likeness = unit_rows(matrix(part.column("embedding"))) @ centres.T
-                home = likeness.argmax(axis=1)
-                margin = (likeness.max(axis=1)[:, None] - likeness) / apart[home]
-                row, cell = np.nonzero((margin <= border) | (np.arange(len(centres)) == home[:, None]))
-                taken = part.take(pa.array(row))
-                cell = cell.astype(np.int32)
-                # Each vector lists all its cells once, in the row of its own cell.
-                listed = np.where(cell == home[row], np.bincount(row, minlength=part.num_rows)[row], 0)
-                cells = pa.ListArray.from_arrays(pa.array(np.append(0, listed.cumsum()).astype(np.int32)), pa.array(cell))
-                yield pa.record_batch([pa.array(cell), pa.array(home[row].astype(np.int32)), cells, taken.column("id"),
-                                       taken.column("copies"), taken.column("embedding")],
-                                      ["cell", "home", "cells", "id", "copies", "embedding"])
+            width = widths(batch.column("embedding"))
+            for w in np.unique(width).tolist():
+                centres, first = index.of(w)
+                if w not in apart:
+                    apart[w] = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 1e-12))
+                same = batch.filter(pa.array(width == w))
+                for start in range(0, same.num_rows, 2048):
+                    yield placed(same.slice(start, 2048), centres, apart[w], first)
+
+    def placed(part: pa.RecordBatch, centres: np.ndarray, apart: np.ndarray, first: int) -> pa.RecordBatch:
+        likeness = unit_rows(matrix(part.column("embedding"))) @ centres.T
+        home = likeness.argmax(axis=1)
+        margin = (likeness.max(axis=1)[:, None] - likeness) / apart[home]
+        row, cell = np.nonzero((margin <= border) | (np.arange(len(centres)) == home[:, None]))
+        taken = part.take(pa.array(row))
+        cell, home = (cell + first).astype(np.int32), (home + first).astype(np.int32)
+        # Each vector lists all its cells once, in the row of its own cell.
+        listed = np.where(cell == home[row], np.bincount(row, minlength=part.num_rows)[row], 0)
+        cells = pa.ListArray.from_arrays(pa.array(np.append(0, listed.cumsum()).astype(np.int32)), pa.array(cell))
+        return pa.record_batch([pa.array(cell), pa.array(home[row]), cells, taken.column("id"),
+                               taken.column("copies"), taken.column("embedding")],
+                              ["cell", "home", "cells", "id", "copies", "embedding"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_blocks(batches, "cell", "low", "high"):
@@ -115,14 +145,15 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, border: flo
 
     def linked(own: pa.Table, other: pa.Table) -> pa.RecordBatch:
         a, b = own.column("id").to_numpy(), other.column("id").to_numpy()
-        near = unit_rows(matrix(own.column("embedding"))) @ unit_rows(matrix(other.column("embedding"))).T >= min_cosine
-        near &= a[:, None] != b
-        links = near @ other.column("copies").to_numpy().astype(np.float64)
-        i, j = np.nonzero(near)
+        left, right = (unit_rows(matrix(side.column("embedding"))) for side in (own, other))
+        i, j = np.nonzero(left @ right.T >= min_cosine)
+        i, j = i[a[i] != b[j]], j[a[i] != b[j]]
+        links = np.bincount(i, other.column("copies").to_numpy()[j], len(a))
+        centres, first = index.of(left.shape[1])
         cells = own.column("cells").combine_chunks()
         found_in = np.zeros((len(a), len(centres)), bool)
-        found_in[np.repeat(np.arange(len(a)), cells.value_lengths().to_numpy()), cells.flatten().to_numpy()] = True
-        one_sided = ~found_in[i, other.column("home").to_numpy()[j]]
+        found_in[np.repeat(np.arange(len(a)), cells.value_lengths().to_numpy()), cells.flatten().to_numpy() - first] = True
+        one_sided = ~found_in[i, other.column("home").to_numpy()[j] - first]
         back = np.bincount(j[one_sided], own.column("copies").to_numpy()[i[one_sided]], len(b))
         answered = np.flatnonzero(back)
         nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
@@ -134,8 +165,9 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, border: flo
                                 pa.array(np.concatenate([links[count].astype(np.int64), back[answered].astype(np.int64), none])),
                                 pa.array(np.concatenate([a[count], b[answered], nodes[label[moved]]]))], ["id", "links", "joined"])
 
-    cells = stored(distinct.mapInArrow(assign, "cell int, home int, cells array<int>, id long, copies long, embedding array<double>"), "vector-cells")
-    # One row for each cell, and there are most_cells of them.
+    vector = distinct.schema["embedding"].dataType.simpleString()
+    cells = stored(distinct.mapInArrow(assign, f"cell int, home int, cells array<int>, id long, copies long, embedding {vector}"), "vector-cells")
+    # One row for each cell: no more than the sample has vectors, and one for each length that it lacks.
     sizes = cells.groupBy("cell").agg(
         F.greatest(F.ceil(F.count_if(F.col("home") == F.col("cell")) / block_rows), F.lit(1)).cast("int").alias("rows"),
         F.ceil(F.count("*") / block_rows).cast("int").alias("columns"))

@@ -170,6 +170,18 @@ def test_near_vectors(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in (900, 901, 902, 903)) and not found[80].kept
 
 
+def test_near_vectors_of_several_lengths(spark):
+    draw = np.random.default_rng(4)
+    table = [draw.normal(size=n).astype(np.float32).tolist() for n in [16] * 300 + [5] * 40 + [3] * 6 + [1, 1, 2, 7]]
+    table += [(np.array(v) * 2).tolist() for v in table[::3]]
+    unit = [np.array(v) / np.linalg.norm(v) for v in table]
+    want = [sum(len(u) == len(v) and u @ v >= 0.9 for v in unit) - 1 for u in unit]
+    docs = spark.createDataFrame(list(enumerate(table)), "vec_id long, embedding array<float>")
+    for sample in (16_384, 20):  # the smaller sample lacks some of the lengths
+        found = {r.vec_id: r.n_links for r in near_vectors(docs, sample_rows=sample, block_rows=64).collect()}
+        assert [found[i] for i in range(len(table))] == want
+
+
 def test_near_vectors_that_differ_along_few_directions(spark):
     draw = np.random.default_rng(8)
     base = draw.normal(size=(700, 64))
