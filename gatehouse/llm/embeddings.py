@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gatehouse.llm.blocks import block_starts, chunk_of, sorted_blocks, whole_blocks
 from gatehouse.llm.components import connected_components, local_labels
@@ -47,12 +48,17 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def cleaned(vectors: DataFrame) -> DataFrame:
-    """vec_id and embedding in double precision, null where it has no direction."""
-    number = F.transform("embedding", lambda x: x.cast("double"))
+    """vec_id and embedding, null where it has no direction.
+
+    Single-precision input stays so, at half the size; products are in double precision all the same.
+    """
+    single = vectors.schema["embedding"].dataType == T.ArrayType(T.FloatType())
+    precision = "float" if single else "double"
+    number = F.transform("embedding", lambda x: x.cast(precision))
     sound = (F.col("vec_id").isNotNull()
              & ~F.exists(number, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
              & F.exists(number, lambda x: x != 0))
-    unsigned_zero = F.transform(number, lambda x: x + F.lit(0.0))
+    unsigned_zero = F.transform(number, lambda x: (x + F.lit(0.0)).cast(precision))
     return vectors.select(F.col("vec_id").cast("long"), F.when(sound, unsigned_zero).alias("embedding"))
 
 
@@ -81,6 +87,19 @@ class Cells:
         return (self.centres[width], self.first[width]) if width in self.centres else (np.zeros((1, width)), -width)
 
 
+def close_pairs(a: np.ndarray, b: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Whether the cosine of each row of ``a`` with each row of ``b`` is at least ``min_cosine``, in double precision.
+
+    Products in single precision decide, unless one is too near to the limit for that.
+    """
+    rough = a.astype(np.float32) @ b.astype(np.float32).T
+    error = 1e-6 * (a.shape[1] + 8)
+    near = rough >= min_cosine + error
+    if np.count_nonzero(rough >= min_cosine - error) > np.count_nonzero(near):
+        near = a @ b.T >= min_cosine
+    return near
+
+
 def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, border: float | None = None,
                  sample_rows: int = SAMPLE, most_cells: int = MOST_CELLS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id and kept.
@@ -146,7 +165,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, border: flo
     def linked(own: pa.Table, other: pa.Table) -> pa.RecordBatch:
         a, b = own.column("id").to_numpy(), other.column("id").to_numpy()
         left, right = (unit_rows(matrix(side.column("embedding"))) for side in (own, other))
-        i, j = np.nonzero(left @ right.T >= min_cosine)
+        i, j = np.nonzero(close_pairs(left, right, min_cosine))
         i, j = i[a[i] != b[j]], j[a[i] != b[j]]
         links = np.bincount(i, other.column("copies").to_numpy()[j], len(a))
         centres, first = index.of(left.shape[1])
