@@ -19,7 +19,7 @@ from gatehouse.operators.lookups import attach_door, attach_person, at_active_do
     person_dimension as person_dim
 from gatehouse.operators.paging import numbered_events, page_batches, page_survivors
 from gatehouse.plans import attendance as att
-from gatehouse.plans import corrections, fate, fetching, landed, people, presence, repair, reports, resend, resync, retry, search, state, sync
+from gatehouse.plans import corrections, fate, fetching, landed, people, presence, repair, reports, rerun, resend, resync, retry, search, state, sync
 from gatehouse.session import landed_table, run_folder
 from gatehouse.sources import pages as page_src
 from gatehouse.sources import state as state_src
@@ -479,10 +479,12 @@ def source_page_landing(spark: SparkSession, folder: str, fetch: fetching.Fetch
 
 # --- delivery, resume and scheduling -------------------------------------------------
 
-def attendance_delivery(spark: SparkSession, folder: str) -> DataFrame:
+# A site that reports only some employees names the start of their codes as ``group``, such as "FW-".
+
+def attendance_delivery(spark: SparkSession, folder: str, group: str | None = None) -> DataFrame:
     """Every window's records sent in page-aligned batches; the delivery ledger read back."""
     t, out = Tables(spark, folder), run_folder(spark, "attendance_delivery")
-    return sync.deliver_attendance(spark, t, landed_table(_valid(t), f"{out}/swipes"), out)
+    return sync.deliver_attendance(spark, t, landed_table(_valid(t), f"{out}/swipes"), out, group=group)
 
 
 def dead_letter_repair(spark: SparkSession, folder: str, cutoff: str = "2026-03-16T00:00:00+08:00") -> DataFrame:
@@ -496,20 +498,34 @@ def dead_letter_repair(spark: SparkSession, folder: str, cutoff: str = "2026-03-
     return repaired.select(*att.RECORD_COLUMNS, "status")
 
 
-def sync_restart_resume(spark: SparkSession, folder: str) -> DataFrame:
+def sync_restart_resume(spark: SparkSession, folder: str, group: str | None = None) -> DataFrame:
     """Every saved window resumed: pending batch first, then later pages."""
     t = Tables(spark, folder)
-    return sync.resume_windows(spark, t, _valid(t), run_folder(spark, "sync_restart_resume"))
+    return sync.resume_windows(spark, t, _valid(t), run_folder(spark, "sync_restart_resume"), group=group)
+
+
+def window_rerun(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None, reset: bool = False,
+                 group: str | None = None, store: str | None = None) -> DataFrame:
+    """The windows from ``start`` to ``end``, or all with saved progress, run again, and how each ended.
+
+    They go on where they stopped, or with ``reset`` from page 1. How far they got is saved in
+    ``store``, the folder that the next run takes it from; without it the run starts a new one.
+    """
+    t, out = Tables(spark, folder), run_folder(spark, "window_rerun")
+    states = VersionedTables(spark, store or f"{out}/store")
+    windows = rerun.saved_windows(states.read("states", t.window_states)) if start is None else rerun.windows_between(spark, start, end)
+    return rerun.rerun_windows(spark, t, _valid(t), out, states, windows, reset, group=group)
 
 
-def failed_window_resync(spark: SparkSession, folder: str, limit: int = RETRY_LIMIT, store: str | None = None) -> DataFrame:
+def failed_window_resync(spark: SparkSession, folder: str, limit: int = RETRY_LIMIT, store: str | None = None,
+                         group: str | None = None) -> DataFrame:
     """Every queued window synced again from its saved progress, and how the queue was settled.
 
     ``store`` is the folder where queue and states are kept from round to round; without it the
     round starts a new one.
     """
     t, out = Tables(spark, folder), run_folder(spark, "failed_window_resync")
-    return resync.resync_failed(spark, t, _valid(t), out, VersionedTables(spark, store or f"{out}/store"), limit)
+    return resync.resync_failed(spark, t, _valid(t), out, VersionedTables(spark, store or f"{out}/store"), limit, group=group)
 
 
 def orphan_recovery(spark: SparkSession, folder: str) -> DataFrame:
@@ -530,7 +546,7 @@ def undelivered_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scheduled_window_sync(spark: SparkSession, folder: str, now: str | None = None,
-                          out: str | None = None, store: str | None = None) -> DataFrame:
+                          out: str | None = None, store: str | None = None, group: str | None = None) -> DataFrame:
     """One tick; without ``now``, the tick right after the latest window of the data.
 
     ``out`` is the folder with the ledger of all ticks; without it the tick starts a new one.
@@ -540,6 +556,6 @@ def scheduled_window_sync(spark: SparkSession, folder: str, now: str | None = No
     valid = _valid_between(t, None, None, store)
     if now is None:
         now = valid.agg(iso_text(add_seconds(window_floor(F.max("event_ts")), 1800))).first()[0]
-    return sync.tick(spark, t, valid, now, out or run_folder(spark, "scheduled_window_sync"))
+    return sync.tick(spark, t, valid, now, out or run_folder(spark, "scheduled_window_sync"), group=group)
 
 

@@ -19,7 +19,7 @@ SETTLED = ["start", "end", "status", "attempts", "sent", "rejected"]
 
 
 def resync_failed(spark: SparkSession, tables: Tables, valid: DataFrame, out: str, store: VersionedTables,
-                  limit: int = RETRY_LIMIT, sender: Sender | None = None) -> DataFrame:
+                  limit: int = RETRY_LIMIT, sender: Sender | None = None, group: str | None = None) -> DataFrame:
     """One round over the retry queue: every window is delivered from where it stopped, and the queue is settled.
 
     The queue and the saved states come from ``store``, or from ``tables`` before its first
@@ -37,7 +37,7 @@ def resync_failed(spark: SparkSession, tables: Tables, valid: DataFrame, out: st
               .select("window_start", F.coalesce("after_page", F.lit(0)).alias("after_page")))
     due = landed_table(valid.withColumn("window_start", window_floor(F.col("event_ts")))
                        .join(resume, "window_start", "left_semi").drop("window_start"), f"{out}/swipes")
-    calls = pending_calls(points).unionByName(fresh_calls(due, tables.persons, tables.doors, resume))
+    calls = pending_calls(points).unionByName(fresh_calls(due, tables.persons, tables.doors, resume, group))
     ledger = send_calls(spark, calls, tables.sink_faults, out, sender)
 
     per_window = ledger.groupBy("window_start").agg(*(F.count_if(F.col("status") == s).alias(s) for s in ("sent", "rejected", "pending")))

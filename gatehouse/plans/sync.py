@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatehouse.config import RETRY_LIMIT, WINDOW_SECONDS
@@ -18,7 +18,7 @@ from gatehouse.functions.times import add_seconds, instant, iso_text, local_date
 from gatehouse.operators.delivery import (RECORD_FIELDS, FaultPlanSink, Sender, deliver, fault_context,
                                           write_ledger)
 from gatehouse.operators.paging import batch_of_page, numbered_events, page_batches, page_survivors
-from gatehouse.plans.attendance import attendance_candidates, finalise, kept_records
+from gatehouse.plans.attendance import attendance_candidates, cohort, finalise, kept_records
 from gatehouse.plans.retry import queue, retry_round
 from gatehouse.plans.state import state_identity_check
 from gatehouse.sources.state import pending_records, state_table
@@ -31,14 +31,18 @@ def _window_text(df: DataFrame) -> DataFrame:
 
 
 def fresh_calls(valid: DataFrame, persons: DataFrame, doors: DataFrame,
-                resume: DataFrame | None = None) -> DataFrame:
+                resume: DataFrame | None = None, group: str | None = None) -> DataFrame:
     """Call rows for kept records, batched by whole pages in source order.
 
+    ``group`` leaves out, before batches are packed, employees whose final code does not start with it.
+
     With ``resume`` (``window_start``, ``after_page``), only pages after
     ``after_page`` of those windows are sent, re-packed from the first of them.
     """
     cands = attendance_candidates(valid, persons, doors)
     kept = finalise(kept_records(cands))
+    if group:
+        kept = cohort(kept, group)
     numbered = numbered_events(valid, doors)
     if resume is not None:
         numbered = (numbered.join(resume, "window_start")
@@ -88,10 +92,10 @@ def window_status(ledger: DataFrame) -> DataFrame:
 
 
 def deliver_attendance(spark: SparkSession, tables: Tables, valid: DataFrame, out: str,
-                       sender: Sender | None = None, persons: DataFrame | None = None) -> DataFrame:
-    """Send every window's records; return the ledger read back. ``persons`` replaces the person table."""
+                       sender: Sender | None = None, persons: DataFrame | None = None, group: str | None = None) -> DataFrame:
+    """Send every window's records, or those of one ``group``; return the ledger read back. ``persons`` replaces the person table."""
     people = tables.persons if persons is None else persons
-    return send_calls(spark, fresh_calls(valid, people, tables.doors), tables.sink_faults, out, sender)
+    return send_calls(spark, fresh_calls(valid, people, tables.doors, group=group), tables.sink_faults, out, sender)
 
 
 def resume_points(states: DataFrame, doors: DataFrame) -> DataFrame:
@@ -109,19 +113,23 @@ def resume_points(states: DataFrame, doors: DataFrame) -> DataFrame:
                 "resume_page", F.coalesce(F.array_max("pending_pages"), F.lit(0)))).otherwise(F.lit(0))))
 
 
+def pending_call_id() -> Column:
+    return F.concat_ws("#", "start", "file_name", F.lit("pending"))
+
+
 def pending_calls(points: DataFrame) -> DataFrame:
     recs = pending_records(points.select("file_name", "start", "end", "page", "pending_pages", "records",
                                          F.col("file_name").isNotNull().alias("has_query")))
     return (recs.join(points.select("file_name", "window_start"), "file_name")
             .select(F.coalesce("start", "file_name").alias("group_id"),
-                    F.concat_ws("#", "start", "file_name", F.lit("pending")).alias("call_id"),
+                    pending_call_id().alias("call_id"),
                     F.lit(0).alias("batch_no"), "position", *RECORD_FIELDS, "start", "end",
                     "window_start", F.lit(None).cast("int").alias("page_no"),
                     F.lit(None).cast("string").alias("eventId"), F.lit("pending").alias("phase")))
 
 
 def pending_first(valid: DataFrame, persons: DataFrame, doors: DataFrame, states: DataFrame,
-                  only: DataFrame | None = None) -> DataFrame:
+                  only: DataFrame | None = None, group: str | None = None) -> DataFrame:
     """Pending batch first (verbatim, in order), then the window's later pages.
 
     Pending records skip dedup and the code rewrite: they were final when
@@ -134,13 +142,13 @@ def pending_first(valid: DataFrame, persons: DataFrame, doors: DataFrame, states
         points = points.join(only.select("file_name"), "file_name", "left_semi")
     resume = (points.where(F.col("window_start").isNotNull())
               .groupBy("window_start").agg(F.max("after_page").alias("after_page")))
-    return pending_calls(points).unionByName(fresh_calls(valid, persons, doors, resume))
+    return pending_calls(points).unionByName(fresh_calls(valid, persons, doors, resume, group))
 
 
 def resume_windows(spark: SparkSession, tables: Tables, valid: DataFrame, out: str,
-                   only: DataFrame | None = None, sender: Sender | None = None) -> DataFrame:
+                   only: DataFrame | None = None, sender: Sender | None = None, group: str | None = None) -> DataFrame:
     """Finish windows from their saved state; an outage leaves a window unfinished."""
-    calls = pending_first(valid, tables.persons, tables.doors, tables.window_states, only)
+    calls = pending_first(valid, tables.persons, tables.doors, tables.window_states, only, group)
     return send_calls(spark, calls, tables.sink_faults, out, sender)
 
 
@@ -155,7 +163,7 @@ def undelivered(valid: DataFrame, doors: DataFrame, states: DataFrame) -> DataFr
 
 
 def tick(spark: SparkSession, tables: Tables, valid: DataFrame, now: str, out: str,
-         limit: int = RETRY_LIMIT, sender: Sender | None = None) -> DataFrame:
+         limit: int = RETRY_LIMIT, sender: Sender | None = None, group: str | None = None) -> DataFrame:
     """One scheduler tick at ``now``.
 
     Sends the last closed window and every queued window, settles the queue by
@@ -176,7 +184,7 @@ def tick(spark: SparkSession, tables: Tables, valid: DataFrame, now: str, out: s
     window_valid = (valid.where(F.col("event_date").isin(days))
                     .withColumn("window_start", window_floor(F.col("event_ts")))
                     .join(due, "window_start", "left_semi").drop("window_start"))
-    sent_now = window_status(send_calls(spark, fresh_calls(window_valid, tables.persons, tables.doors),
+    sent_now = window_status(send_calls(spark, fresh_calls(window_valid, tables.persons, tables.doors, group=group),
                                      tables.sink_faults, out, sender))
     status = sent_now.where(F.col("group_id") == closed_start)
     failed = (sent_now.where(F.col("outcome") == "outage")
