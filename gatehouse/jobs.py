@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gatehouse.config import ATTENDANCE_EVENT_TYPE, RETRY_LIMIT
 from gatehouse.functions.times import add_seconds, instant, iso_text, window_floor
 from gatehouse.operators import ingest
-from gatehouse.operators.delivery import FaultPlanSink
+from gatehouse.operators.delivery import FaultPlanSink, Sender
 from gatehouse.operators.lookups import attach_door, attach_person, at_active_doors, door_chunks, \
     person_dimension as person_dim
 from gatehouse.operators.paging import numbered_events, page_batches, page_survivors
@@ -27,6 +27,9 @@ from gatehouse.sources.events import EventStore, swipes_by_day
 from gatehouse.sources.tables import Tables
 from gatehouse.sources.versions import VersionedTables
 
+#: The sink of jobs that are given no other: it answers by the table of planned faults.
+PLANNED = FaultPlanSink()
+
 
 def _valid(t: Tables) -> DataFrame:
     return ingest.valid_swipes(t.swipes)
@@ -146,7 +149,7 @@ def swipe_fate(spark: SparkSession, folder: str) -> DataFrame:
     """Why each event has an attendance record at the sink, or has none."""
     t, out = Tables(spark, folder), run_folder(spark, "swipe_fate")
     events = landed_table(fate.one_row_per_event(t.swipes), f"{out}/events")
-    ledger = sync.deliver_attendance(spark, t, events.where(F.col("reason").isNull()), f"{out}/delivery")
+    ledger = sync.deliver_attendance(spark, t, events.where(F.col("reason").isNull()), f"{out}/delivery", PLANNED)
     return fate.event_fates(events, ledger, t.persons, t.doors)
 
 
@@ -361,7 +364,7 @@ def orphan_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def _resend(spark: SparkSession, folder: str, job: str) -> tuple[Tables, DataFrame]:
     t = Tables(spark, folder)
-    return t, resend.resend_pending(spark, t.window_states, t.sink_faults, f"{run_folder(spark, job)}/ledger")
+    return t, resend.resend_pending(spark, t.window_states, t.sink_faults, f"{run_folder(spark, job)}/ledger", PLANNED)
 
 
 def batched_delivery(spark: SparkSession, folder: str) -> DataFrame:
@@ -403,10 +406,19 @@ def failed_window_merge(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def pending_triage(spark: SparkSession, folder: str, send: bool = False, force: bool = False) -> DataFrame:
-    t = Tables(spark, folder)
+def pending_triage(spark: SparkSession, folder: str, send: bool = False, force: bool = False,
+                   lists: str | None = None, sender: Sender = PLANNED) -> DataFrame:
+    """Defects of every pending record, and with ``send`` whether the sink takes it alone.
+
+    ``lists`` names ``*.json`` files, or a folder of them, that hold bare arrays of records; these are then
+    examined instead of the saved states, and have no state to settle.
+    """
+    t, states = Tables(spark, folder), None
+    if lists:
+        files = spark.read.text(lists, wholetext=True)
+        states = state_src.listed_records(files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content")))
     out = run_folder(spark, "pending_triage") if send else None
-    return resend.pending_triage(spark, t.window_states, t.sink_faults, send, out, force)
+    return resend.pending_triage(spark, states or t.window_states, t.sink_faults, sender if send else None, out, force, settle=not lists)
 
 
 def triage_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -481,31 +493,31 @@ def source_page_landing(spark: SparkSession, folder: str, fetch: fetching.Fetch
 
 # A site that reports only some employees names the start of their codes as ``group``, such as "FW-".
 
-def attendance_delivery(spark: SparkSession, folder: str, group: str | None = None) -> DataFrame:
+def attendance_delivery(spark: SparkSession, folder: str, group: str | None = None, sender: Sender = PLANNED) -> DataFrame:
     """Every window's records sent in page-aligned batches; the delivery ledger read back."""
     t, out = Tables(spark, folder), run_folder(spark, "attendance_delivery")
-    return sync.deliver_attendance(spark, t, landed_table(_valid(t), f"{out}/swipes"), out, group=group)
+    return sync.deliver_attendance(spark, t, landed_table(_valid(t), f"{out}/swipes"), out, sender, group=group)
 
 
 def dead_letter_repair(spark: SparkSession, folder: str, cutoff: str = "2026-03-16T00:00:00+08:00") -> DataFrame:
     """Records that were refused with the people known at ``cutoff``, completed with those known now and sent again."""
     t, out = Tables(spark, folder), run_folder(spark, "dead_letter_repair")
     valid = landed_table(_valid(t), f"{out}/swipes")
-    ledger = sync.deliver_attendance(spark, t, valid, out, persons=t.persons.where(F.col("fetchedAt") <= instant(cutoff)))
+    ledger = sync.deliver_attendance(spark, t, valid, out, PLANNED, persons=t.persons.where(F.col("fetchedAt") <= instant(cutoff)))
     repaired = landed_table(repair.completed(ledger, valid, t.persons), f"{out}/repaired")
-    repair.send_completed(repaired, t.sink_faults, f"{out}/ledger", FaultPlanSink())
+    repair.send_completed(repaired, t.sink_faults, f"{out}/ledger", PLANNED)
     repair.left_over(repaired).write.parquet(f"{out}/dead_letters_left")
     return repaired.select(*att.RECORD_COLUMNS, "status")
 
 
-def sync_restart_resume(spark: SparkSession, folder: str, group: str | None = None) -> DataFrame:
+def sync_restart_resume(spark: SparkSession, folder: str, group: str | None = None, sender: Sender = PLANNED) -> DataFrame:
     """Every saved window resumed: pending batch first, then later pages."""
     t = Tables(spark, folder)
-    return sync.resume_windows(spark, t, _valid(t), run_folder(spark, "sync_restart_resume"), group=group)
+    return sync.resume_windows(spark, t, _valid(t), run_folder(spark, "sync_restart_resume"), sender, group=group)
 
 
 def window_rerun(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None, reset: bool = False,
-                 group: str | None = None, store: str | None = None) -> DataFrame:
+                 group: str | None = None, store: str | None = None, sender: Sender = PLANNED) -> DataFrame:
     """The windows from ``start`` to ``end``, or all with saved progress, run again, and how each ended.
 
     They go on where they stopped, or with ``reset`` from page 1. How far they got is saved in
@@ -514,25 +526,25 @@ def window_rerun(spark: SparkSession, folder: str, start: str | None = None, end
     t, out = Tables(spark, folder), run_folder(spark, "window_rerun")
     states = VersionedTables(spark, store or f"{out}/store")
     windows = rerun.saved_windows(states.read("states", t.window_states)) if start is None else rerun.windows_between(spark, start, end)
-    return rerun.rerun_windows(spark, t, _valid(t), out, states, windows, reset, group=group)
+    return rerun.rerun_windows(spark, t, _valid(t), out, states, windows, sender, reset, group)
 
 
 def failed_window_resync(spark: SparkSession, folder: str, limit: int = RETRY_LIMIT, store: str | None = None,
-                         group: str | None = None) -> DataFrame:
+                         group: str | None = None, sender: Sender = PLANNED) -> DataFrame:
     """Every queued window synced again from its saved progress, and how the queue was settled.
 
     ``store`` is the folder where queue and states are kept from round to round; without it the
     round starts a new one.
     """
     t, out = Tables(spark, folder), run_folder(spark, "failed_window_resync")
-    return resync.resync_failed(spark, t, _valid(t), out, VersionedTables(spark, store or f"{out}/store"), limit, group=group)
+    return resync.resync_failed(spark, t, _valid(t), out, VersionedTables(spark, store or f"{out}/store"), sender, limit, group)
 
 
 def orphan_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """Windows with unfinished state that are not queued for retry, finished from where they stopped."""
     t = Tables(spark, folder)
     orphans = state.orphan_windows(t.window_states, t.failed_windows)
-    return sync.resume_windows(spark, t, _valid(t), run_folder(spark, "orphan_recovery"), only=orphans)
+    return sync.resume_windows(spark, t, _valid(t), run_folder(spark, "orphan_recovery"), PLANNED, only=orphans)
 
 
 def pending_first_union(spark: SparkSession, folder: str) -> DataFrame:
@@ -546,7 +558,8 @@ def undelivered_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scheduled_window_sync(spark: SparkSession, folder: str, now: str | None = None,
-                          out: str | None = None, store: str | None = None, group: str | None = None) -> DataFrame:
+                          out: str | None = None, store: str | None = None, group: str | None = None,
+                          sender: Sender = PLANNED) -> DataFrame:
     """One tick; without ``now``, the tick right after the latest window of the data.
 
     ``out`` is the folder with the ledger of all ticks; without it the tick starts a new one.
@@ -556,6 +569,6 @@ def scheduled_window_sync(spark: SparkSession, folder: str, now: str | None = No
     valid = _valid_between(t, None, None, store)
     if now is None:
         now = valid.agg(iso_text(add_seconds(window_floor(F.max("event_ts")), 1800))).first()[0]
-    return sync.tick(spark, t, valid, now, out or run_folder(spark, "scheduled_window_sync"), group=group)
+    return sync.tick(spark, t, valid, now, out or run_folder(spark, "scheduled_window_sync"), sender, group=group)
 
 

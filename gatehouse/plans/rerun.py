@@ -38,7 +38,7 @@ def windows_between(spark: SparkSession, start: str, end: str | None = None) ->
 
 
 def rerun_windows(spark: SparkSession, tables: Tables, valid: DataFrame, out: str, store: VersionedTables, windows: DataFrame,
-                  reset: bool = False, sender: Sender | None = None, group: str | None = None) -> DataFrame:
+                  sender: Sender, reset: bool = False, group: str | None = None) -> DataFrame:
     """Deliver ``windows`` (``window_start``) from where they stopped, and one row for each: how it ended.
 
     The saved states come from ``store``, or from ``tables`` before its first commit. A window's

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.config import SEND_ATTEMPTS
-from gatehouse.operators.delivery import FaultPlanSink, Sender, deliver, fault_context, write_ledger
+from gatehouse.operators.delivery import Sender, deliver, fault_context, write_ledger
 from gatehouse.plans.state import record_issues
 from gatehouse.sources.state import RECORD, pending_batches, pending_records, state_table
 
@@ -33,10 +33,10 @@ def pending_calls(states: DataFrame, sink_faults: DataFrame, require_query: bool
 
 
 def resend_pending(spark: SparkSession, states: DataFrame, sink_faults: DataFrame, ledger: str,
-                   sender: Sender | None = None, attempts: int = SEND_ATTEMPTS) -> DataFrame:
+                   sender: Sender, attempts: int = SEND_ATTEMPTS) -> DataFrame:
     """Send every pending batch once, write the ledger, return it read back."""
     calls = pending_calls(states, sink_faults)
-    outcomes = deliver(calls, sender or FaultPlanSink(), attempts=attempts)
+    outcomes = deliver(calls, sender, attempts=attempts)
     write_ledger(outcomes, calls, ledger, uuid.uuid4().hex)
     return spark.read.parquet(ledger)
 
@@ -109,29 +109,37 @@ def outage_windows(verdicts: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def pending_triage(spark: SparkSession, states: DataFrame, sink_faults: DataFrame,
-                   send: bool = False, out: str | None = None, force: bool = False,
-                   sender: Sender | None = None) -> DataFrame:
-    """Issues of every stuck record; with ``send``, resend each alone and settle.
+                   sender: Sender | None = None, out: str | None = None, force: bool = False,
+                   settle: bool = True) -> DataFrame:
+    """Issues of every stuck record; with a ``sender``, resend each alone and settle.
 
-    Documents without a query have no fault entry. With ``send`` and ``out``,
+    Documents without a query have no fault entry. With a ``sender``, which needs ``out``,
     rejected records are written under ``out/dead_letters/triage-<time>`` and
     each batch whose records were not all rejected (or every batch, with
     ``force``) is settled: page advanced to its largest pending page, pending
-    cleared; the settled documents are written to ``out/states``.
+    cleared; the settled documents are written to ``out/states``, but for ``settle=False``.
     """
     calls = pending_calls(states, sink_faults, require_query=False)
     issues = record_issues(F.col("employee_no"), F.col("logtime"), F.col("location")).alias("issues")
-    if not send:
+    if sender is None:
         return calls.select("file_name", "position", issues, F.lit(None).cast("boolean").alias("accepted"))
     if out is None:
-        raise ValueError("send=True needs an output folder for the ledger")
-    outcomes = deliver(calls, sender or FaultPlanSink(), whole_batch=False, isolate=True,
+        raise ValueError("sending needs an output folder for the ledger")
+    outcomes = deliver(calls, sender, whole_batch=False, isolate=True,
                        stop_on_outage=False)
     write_ledger(outcomes, calls, f"{out}/ledger", uuid.uuid4().hex)
     ledger = spark.read.parquet(f"{out}/ledger")
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     (ledger.where(~F.col("accepted")).select(*FIELDS, "file_name", "position")
      .write.mode("overwrite").json(f"{out}/dead_letters/triage-{stamp}"))
+    if settle:
+        _settle(states, ledger, out, force)
+    return ledger.select("file_name", "position",
+                         record_issues(F.col("employee_no"), F.col("logtime"), F.col("location")).alias("issues"),
+                         "accepted")
+
+
+def _settle(states: DataFrame, ledger: DataFrame, out: str, force: bool) -> None:
     per = ledger.groupBy("file_name").agg(F.count_if("accepted").alias("_ok"))
     keep = per.where((F.col("_ok") == 0) & F.lit(not force)).select("file_name")
     docs = pending_batches(states, require_query=False)
@@ -142,9 +150,6 @@ def pending_triage(spark: SparkSession, states: DataFrame, sink_faults: DataFram
                    F.lit(None).cast("struct<pages:array<int>>").alias("pending"))
     settled.select("file_name", F.to_json(doc).alias("content"),
                    F.current_timestamp().alias("modified_at")).write.mode("overwrite").parquet(f"{out}/states")
-    return ledger.select("file_name", "position",
-                         record_issues(F.col("employee_no"), F.col("logtime"), F.col("location")).alias("issues"),
-                         "accepted")
 
 
 def triage_summary(triage: DataFrame) -> DataFrame:

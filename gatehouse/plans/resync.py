@@ -19,7 +19,7 @@ SETTLED = ["start", "end", "status", "attempts", "sent", "rejected"]
 
 
 def resync_failed(spark: SparkSession, tables: Tables, valid: DataFrame, out: str, store: VersionedTables,
-                  limit: int = RETRY_LIMIT, sender: Sender | None = None, group: str | None = None) -> DataFrame:
+                  sender: Sender, limit: int = RETRY_LIMIT, group: str | None = None) -> DataFrame:
     """One round over the retry queue: every window is delivered from where it stopped, and the queue is settled.
 
     The queue and the saved states come from ``store``, or from ``tables`` before its first

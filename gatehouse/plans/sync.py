@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.config import RETRY_LIMIT, WINDOW_SECONDS
 from gatehouse.functions.times import add_seconds, instant, iso_text, local_date, parse_instant, window_floor
-from gatehouse.operators.delivery import (RECORD_FIELDS, FaultPlanSink, Sender, deliver, fault_context,
-                                          write_ledger)
+from gatehouse.operators.delivery import RECORD_FIELDS, Sender, deliver, fault_context, write_ledger
 from gatehouse.operators.paging import batch_of_page, numbered_events, page_batches, page_survivors
 from gatehouse.plans.attendance import attendance_candidates, cohort, finalise, kept_records
 from gatehouse.plans.retry import queue, retry_round
@@ -61,7 +60,7 @@ def fresh_calls(valid: DataFrame, persons: DataFrame, doors: DataFrame,
 
 
 def send_calls(spark: SparkSession, calls: DataFrame, sink_faults: DataFrame, out: str,
-            sender: Sender | None) -> DataFrame:
+            sender: Sender) -> DataFrame:
     """Send ``calls``, add the outcomes to the ledger below ``out`` and return this run's part of it.
 
     The calls are written once and read back, so that sending and the ledger share one
@@ -71,7 +70,7 @@ def send_calls(spark: SparkSession, calls: DataFrame, sink_faults: DataFrame, ou
     calls = fault_context(calls, "start", sink_faults)
     calls.write.parquet(f"{out}/calls/{run}")
     calls = spark.read.schema(calls.schema).parquet(f"{out}/calls/{run}")
-    write_ledger(deliver(calls, sender or FaultPlanSink(), log=f"{out}/sends/{run}"), calls, f"{out}/ledger", run)
+    write_ledger(deliver(calls, sender, log=f"{out}/sends/{run}"), calls, f"{out}/ledger", run)
     ledger = spark.read.parquet(f"{out}/ledger").where(F.col("run_id") == run)
     (ledger.where(F.col("status") == "rejected")
      .select(F.concat_ws(" → ", "start", "end").alias("window"),
@@ -92,7 +91,7 @@ def window_status(ledger: DataFrame) -> DataFrame:
 
 
 def deliver_attendance(spark: SparkSession, tables: Tables, valid: DataFrame, out: str,
-                       sender: Sender | None = None, persons: DataFrame | None = None, group: str | None = None) -> DataFrame:
+                       sender: Sender, persons: DataFrame | None = None, group: str | None = None) -> DataFrame:
     """Send every window's records, or those of one ``group``; return the ledger read back. ``persons`` replaces the person table."""
     people = tables.persons if persons is None else persons
     return send_calls(spark, fresh_calls(valid, people, tables.doors, group=group), tables.sink_faults, out, sender)
@@ -146,7 +145,7 @@ def pending_first(valid: DataFrame, persons: DataFrame, doors: DataFrame, states
 
 
 def resume_windows(spark: SparkSession, tables: Tables, valid: DataFrame, out: str,
-                   only: DataFrame | None = None, sender: Sender | None = None, group: str | None = None) -> DataFrame:
+                   sender: Sender, only: DataFrame | None = None, group: str | None = None) -> DataFrame:
     """Finish windows from their saved state; an outage leaves a window unfinished."""
     calls = pending_first(valid, tables.persons, tables.doors, tables.window_states, only, group)
     return send_calls(spark, calls, tables.sink_faults, out, sender)
@@ -163,7 +162,7 @@ def undelivered(valid: DataFrame, doors: DataFrame, states: DataFrame) -> DataFr
 
 
 def tick(spark: SparkSession, tables: Tables, valid: DataFrame, now: str, out: str,
-         limit: int = RETRY_LIMIT, sender: Sender | None = None, group: str | None = None) -> DataFrame:
+         sender: Sender, limit: int = RETRY_LIMIT, group: str | None = None) -> DataFrame:
     """One scheduler tick at ``now``.
 
     Sends the last closed window and every queued window, settles the queue by

@@ -78,6 +78,12 @@ def window_state_scan(states: DataFrame) -> DataFrame:
     return state_table(states).select(*SCAN_COLUMNS)
 
 
+def listed_records(files: DataFrame) -> DataFrame:
+    """State documents without a query for ``files`` (``file_name``, ``content``) that hold a bare JSON array of records."""
+    return files.select("file_name", F.concat(F.lit('{"pending":{"pages":[],"records":'), "content", F.lit("}}")).alias("content"),
+                        F.lit(None).cast("timestamp").alias("modified_at"))
+
+
 def pending_batches(states: DataFrame, require_query: bool = True) -> DataFrame:
     """Documents holding a non-empty pending batch.
 

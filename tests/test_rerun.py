@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from gatehouse.operators.delivery import FaultPlanSink
 from gatehouse.operators.ingest import valid_swipes
 from gatehouse.plans import sync
 from gatehouse.plans.rerun import rerun_windows, saved_windows, windows_between
@@ -66,7 +67,7 @@ def test_reset_forgets_the_pending_batch(spark):
     for reset, want in ((False, 1), (True, 1)):
         out = tempfile.mkdtemp(prefix="gatehouse-rerun-")
         windows = saved_windows(t.window_states)
-        found = rerun_windows(spark, t, valid_swipes(t.swipes), out, VersionedTables(spark, f"{out}/store"), windows, reset=reset).collect()
+        found = rerun_windows(spark, t, valid_swipes(t.swipes), out, VersionedTables(spark, f"{out}/store"), windows, FaultPlanSink(), reset).collect()
         assert [r.sent for r in found] == [want]
         assert {r.employee_no for r in spark.read.parquet(f"{out}/ledger").collect()} == ({"E1"} if reset else {"A1"})
 

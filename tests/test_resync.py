@@ -11,6 +11,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from gatehouse.operators.delivery import FaultPlanSink
 from gatehouse.operators.ingest import valid_swipes
 from gatehouse.operators.paging import pack_pages
 from gatehouse.plans.resync import resync_failed
@@ -85,7 +86,7 @@ def test_resync_of_every_window(spark, root, folder):
     tables = SimpleNamespace(persons=t.persons, doors=t.doors, sink_faults=t.sink_faults, sync_states=t.sync_states, failed_windows=failed)
     out = tempfile.mkdtemp(prefix="gatehouse-resync-")
     store = VersionedTables(spark, f"{out}/store")
-    found = {tuple(r[:2]): tuple(r[2:]) for r in resync_failed(spark, tables, valid_swipes(t.swipes), out, store).collect()}
+    found = {tuple(r[:2]): tuple(r[2:]) for r in resync_failed(spark, tables, valid_swipes(t.swipes), out, store, FaultPlanSink()).collect()}
     assert found == want
     assert {tuple(r) for r in store.read("failed_windows", failed).collect()} == {(*w, r[1]) for w, r in want.items() if r[0] == "queued"}
     assert {r.file_name for r in store.read("states", t.sync_states).collect()} == states_left
