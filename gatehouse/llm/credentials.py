@@ -215,7 +215,11 @@ def secrets(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
                    .mapInPandas(scan, f"doc_id long, known {span}, free {span}"), "secret-spans")
     values = found.select(F.explode("known.value").alias("value")).where(F.length("value") >= LEAST_CANDIDATE).distinct()
     formats = inferred_formats(values, sample)
-    likely = F.udf(lambda words: [accepted(w, formats) for w in words], "array<boolean>")
+
+    @F.pandas_udf("array<boolean>")
+    def likely(values: pd.Series) -> pd.Series:
+        return values.map(lambda words: [accepted(w, formats) for w in words])
+
     rows = found.withColumn("likely", likely("free.value")).withColumn("extra", F.filter("free", lambda _, i: F.get("likely", i)))
     kind = F.create_map(*(F.lit(x) for i, k in enumerate(KINDS) for x in (k, i)))
     ordered = F.array_sort(F.transform(F.concat("known", "extra"),
