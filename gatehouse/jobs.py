@@ -525,7 +525,7 @@ def window_rerun(spark: SparkSession, folder: str, start: str | None = None, end
     """
     t, out = Tables(spark, folder), run_folder(spark, "window_rerun")
     states = VersionedTables(spark, store or f"{out}/store")
-    windows = rerun.saved_windows(states.read("states", t.window_states)) if start is None else rerun.windows_between(spark, start, end)
+    windows = rerun.saved_windows(states.read("states", t.sync_states)) if start is None else rerun.windows_between(spark, start, end)
     return rerun.rerun_windows(spark, t, _valid(t), out, states, windows, sender, reset, group)
 
 

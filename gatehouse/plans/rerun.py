@@ -46,8 +46,9 @@ def rerun_windows(spark: SparkSession, tables: Tables, valid: DataFrame, out: st
     states of these windows are forgotten, so they start at page 1. A window that is complete
     loses its states. One that an outage stopped keeps the pending batches that did not get
     through, and a document with its last settled page and the batch at which it stopped.
+    The retry queue, which the same store may hold, stays as it is.
     """
-    states = store.read("states", tables.window_states)
+    states = store.read("states", tables.sync_states)
     windows = landed_table(windows.distinct(), f"{out}/windows")
     own = landed_table(resume_points(states, tables.doors).join(windows, "window_start", "left_semi"), f"{out}/points")
     points = own.limit(0) if reset else own
@@ -65,7 +66,8 @@ def rerun_windows(spark: SparkSession, tables: Tables, valid: DataFrame, out: st
     taken = kept.select("file_name", F.lit(True).alias("taken"))
     name = F.when(F.col("taken"), F.concat(F.regexp_replace("file_name", r"\.json$", "-"), F.lit(f"{uuid.uuid4().hex}.json"))).otherwise(F.col("file_name"))
     named = progress.join(taken, "file_name", "left").select(name.alias("file_name"), "content", F.current_timestamp().alias("modified_at"))
-    store.commit({"states": kept.unionByName(named, allowMissingColumns=True)})
+    store.commit({"failed_windows": store.read("failed_windows", tables.failed_windows),
+                  "states": kept.unionByName(named, allowMissingColumns=True)})
 
     ended = ledger.groupBy("window_start").agg(*(F.count_if(F.col("status") == s).alias(s) for s in ("sent", "rejected")),
                                               F.count_if(F.expr(UNFINISHED)).alias("unfinished"))

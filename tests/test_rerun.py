@@ -29,6 +29,7 @@ def test_a_stopped_window_goes_on_where_it_stopped(spark):
     people = [(n, f"2026-03-02T08:{n // 10:02}:{n % 10:02}+08:00") for n in range(250)]
     other = _state("other", ["O1"], start="2026-03-05T08:00:00+08:00")
     t = _tables(spark, people, [_state("old", ["A1"], page=0, doors=["9"]), other])
+    t.sync_states = t.window_states
     valid = valid_swipes(t.swipes).cache()
     store = VersionedTables(spark, tempfile.mkdtemp(prefix="gatehouse-rerun-"))
     window = windows_between(spark, START)
@@ -40,7 +41,7 @@ def test_a_stopped_window_goes_on_where_it_stopped(spark):
         out = tempfile.mkdtemp(prefix="gatehouse-rerun-")
         result = rerun_windows(spark, t, valid, out, store, window, sender=sender, **options).collect()
         ledger = spark.read.parquet(f"{out}/ledger").where("status = 'sent'")
-        states = {r.file_name: json.loads(r.content) for r in store.read("states", t.window_states).collect()}
+        states = {r.file_name: json.loads(r.content) for r in store.read("states", t.sync_states).collect()}
         return [tuple(r) for r in result], {r.employee_no for r in ledger.collect()}, states
 
     # The newest swipes come first: page 1 holds people 249 to 200.
@@ -60,10 +61,12 @@ def test_a_stopped_window_goes_on_where_it_stopped(spark):
     assert result == [(START, END, "complete", len(left), 0, 0)] and rest == left and list(states) == ["other.json"]
     result, again, _ = run((), reset=True)
     assert result == [(START, END, "complete", 250, 0, 0)] and len(again) == 250
+    assert store.read("failed_windows", t.failed_windows).count() == 0
 
 
 def test_reset_forgets_the_pending_batch(spark):
     t = _tables(spark, [(1, "2026-03-02T08:05:00+08:00")], [_state("a", ["A1"], page=4)])
+    t.sync_states = t.window_states
     for reset, want in ((False, 1), (True, 1)):
         out = tempfile.mkdtemp(prefix="gatehouse-rerun-")
         windows = saved_windows(t.window_states)
