@@ -19,8 +19,10 @@ from gatehouse.llm.store import stored
 MIN_COSINE = 0.9
 #: Vectors on which the cell centres are fitted, and the most centres there can be.
 SAMPLE, MOST_CELLS = 16_384, 2_048
-#: Vectors of one side of a block.
-BLOCK_ROWS = 1_024
+#: About so many blocks hold all vectors once. One side of a block has at most so many vectors, and numbers in them.
+SIDES, MOST_ROWS, MOST_NUMBERS = 8, 65_536, 1 << 22
+#: Vectors of one side of a block that are compared at a time.
+TILE_ROWS = 1_024
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -72,14 +74,14 @@ class Cells:
     Vectors of a length that the sample lacks share one cell, numbered by that length.
     """
 
-    def __init__(self, sample: pa.ChunkedArray, total: int, most_cells: int) -> None:
+    def __init__(self, sample: pa.ChunkedArray, total: int, most_cells: int, cell_rows: int) -> None:
         self.centres: dict[int, np.ndarray] = {}
         self.first: dict[int, int] = {}
         width, free = widths(sample), 0
         for w in np.unique(width).tolist():
             known = unit_rows(matrix(sample.filter(pa.array(width == w))))
-            wanted = ceil(sqrt(total * len(known) / len(sample)))
-            self.centres[w] = spherical_kmeans(known, min(most_cells, len(known), max(1, wanted)))
+            wanted = ceil(total * len(known) / len(sample) / cell_rows)
+            self.centres[w] = spherical_kmeans(known, min(most_cells, len(known), wanted))
             self.first[w], free = free, free + len(self.centres[w])
 
     def of(self, width: int) -> tuple[np.ndarray, int]:
@@ -101,7 +103,7 @@ def close_pairs(a: np.ndarray, b: np.ndarray, min_cosine: float) -> np.ndarray:
 
 
 def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, border: float | None = None,
-                 sample_rows: int = SAMPLE, most_cells: int = MOST_CELLS, block_rows: int = BLOCK_ROWS) -> DataFrame:
+                 sample_rows: int = SAMPLE, most_cells: int = MOST_CELLS, block_rows: int | None = None) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id and kept.
 
     ``vectors`` needs vec_id and embedding. Two vectors are linked if their cosine, in
@@ -112,6 +114,9 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, border: flo
     linked vectors: of two on either side of a border, one is at least that near to it,
     so no link is missed. A link that only one of them can find counts for both.
 
+    In many dimensions most borders are near, so a vector is copied to a large share of all
+    cells. The cells are therefore as large as a block, ``block_rows``, which keeps them few.
+
     Vectors of different lengths are not compared. Null, zero and non-finite vectors and
     rows without an id link with nothing. Rows that repeat an id and a vector count as links of each other;
     different vectors of one id are one node, not linked to itself.
@@ -125,7 +130,10 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, border: flo
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.col("vec_id").isNotNull().alias("kept"))
     drawn = distinct.select("id", "embedding").orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()
-    index = Cells(drawn.column("embedding"), total, most_cells)
+    if block_rows is None:
+        most_rows = min(MOST_ROWS, MOST_NUMBERS // int(widths(drawn.column("embedding")).max()))
+        block_rows = max(TILE_ROWS, min(most_rows, ceil(total / SIDES)))
+    index = Cells(drawn.column("embedding"), total, most_cells, block_rows)
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apart: dict[int, np.ndarray] = {}
@@ -159,8 +167,10 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, border: flo
             for start, end in zip(starts, starts[1:], strict=False):
                 block = table.slice(start, end - start)
                 asks = block.column("asks").to_numpy()
-                if asks.any() and not asks.all():
-                    yield linked(block.filter(pa.array(asks)), block.filter(pa.array(~asks)))
+                own, other = block.filter(pa.array(asks)), block.filter(pa.array(~asks))
+                for i in range(0, own.num_rows, TILE_ROWS):
+                    for j in range(0, other.num_rows, TILE_ROWS):
+                        yield linked(own.slice(i, TILE_ROWS), other.slice(j, TILE_ROWS))
 
     def linked(own: pa.Table, other: pa.Table) -> pa.RecordBatch:
         a, b = own.column("id").to_numpy(), other.column("id").to_numpy()

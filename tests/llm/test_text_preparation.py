@@ -7,12 +7,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import encode
 from gatehouse.llm.bpe import TokenAutomaton, decoded, encoded
 from gatehouse.llm.credentials import Automaton, known_spans, secrets
-from gatehouse.llm.embeddings import near_vectors
+from gatehouse.llm.embeddings import Cells, near_vectors
 from gatehouse.llm.exact import exact_copies, without_exact_copies
 from gatehouse.llm.extraction import main_text
 from gatehouse.llm.mixing import mixed_documents, targets, training_order
@@ -196,6 +197,22 @@ def test_near_vectors_that_differ_along_few_directions(spark):
     assert links.sum() > 700 and [found[i] for i in range(len(table))] == links.tolist()
 
 
+def test_cells_of_vectors_are_as_large_as_a_block():
+    vectors = np.random.default_rng(3).normal(size=(500, 8))
+    sample = pa.chunked_array([pa.array(vectors.tolist())])
+    assert len(Cells(sample, 1_000_000, 2_048, 65_536).centres[8]) == 16
+
+
+def test_near_vectors_in_blocks_of_several_tiles(spark):
+    base = np.random.default_rng(4).normal(size=(1_300, 16))
+    table = np.concatenate([base, base * 2 + 0.01])
+    unit = table / np.linalg.norm(table, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in near_vectors(docs, block_rows=4_096).collect()}
+    assert [found[i] for i in range(len(table))] == links.tolist()
+
+
 def test_main_text():
     page = """<html><head><title>T</title><script>"</p>"</script></head><nav><a href=x>Home</a></nav><div class="ad">Buy this now</div>
     <article><h1>A&amp;B</h1><p>It was the best of the times and it was the worst of them all, as they say in the book.<p>Short.</article>
