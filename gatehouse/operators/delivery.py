@@ -11,8 +11,8 @@ unit whose batches go out in order, usually a window), ``batch_no``,
 ``position`` (1-based send order), the five record fields and a ``context``
 string passed to the sender. Rows are shuffled by ``group_id`` and sorted,
 so each group's batches are sent in order by one task, and a group stops at
-its first outage when ``stop_on_outage`` is set. A task holds one batch, and the
-rows that Spark hands over at a time.
+its first outage when ``stop_on_outage`` is set. A task holds one batch, the
+rows that Spark hands over at a time, and as many outcomes.
 
 A task that is lost midway runs again. With a ``log`` folder, each task notes what
 became of a call as soon as the sink has answered, and the next attempt takes the
@@ -27,12 +27,13 @@ import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from gatehouse.config import SEND_ATTEMPTS
 
@@ -55,6 +56,9 @@ OUTCOME = T.StructType([
 
 CALL_COLUMNS = ["group_id", "call_id", "batch_no", "position", *RECORD_FIELDS, "context"]
 
+#: Outcomes that a task gathers before it hands them to Spark.
+OUTCOME_ROWS = 10_000
+
 
 class FaultPlanSink:
     """Test sink whose behaviour per window comes from a fault plan.
@@ -138,47 +142,52 @@ def deliver(calls: DataFrame, sender: Sender, attempts: int = SEND_ATTEMPTS,
                .repartition("group_id")
                .sortWithinPartitions("group_id", "batch_no", "call_id", "position"))
 
-    def run(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         answers = SendLog(log, TaskContext.get().partitionId()) if log else None
         stopped: tuple = ()  # holds the group whose last call was an outage
-        for batch in whole_calls(chunks):
-            group, call = (None if pd.isna(batch[c].iloc[0]) else batch[c].iloc[0] for c in ("group_id", "call_id"))
-            n = len(batch)
+        done: list[tuple] = []
+        for rows in whole_calls(batches):
+            group, call, context = rows[0][0], rows[0][1], rows[0][-1]
             if stopped == (group,):
-                answer, status = {"ok": None, "tries": 0, "alone": False, "accepted": [False] * n}, ["undelivered"] * n
+                answer = {"ok": None, "tries": 0, "alone": False, "accepted": [False] * len(rows)}
+                status = ["undelivered"] * len(rows)
             else:
                 key = json.dumps([group, call])
                 answer = answers.known.get(key) if answers else None
                 if answer is None:
-                    recs = [{f: (None if pd.isna(v) else v) for f, v in zip(RECORD_FIELDS, vals)}
-                            for vals in batch[RECORD_FIELDS].itertuples(index=False, name=None)]
-                    context = batch["context"].iloc[0]
-                    answer = _send(sender, None if pd.isna(context) else context, recs, attempts, isolate, whole_batch, retry_delay)
+                    recs = [dict(zip(RECORD_FIELDS, r[4:-1], strict=True)) for r in rows]
+                    answer = _send(sender, context, recs, attempts, isolate, whole_batch, retry_delay)
                     if answers:
                         answers.note(key, answer)
                 status = _statuses(answer, whole_batch)
                 stopped = (group,) if stop_on_outage and status[0] == "pending" else ()
-            yield batch[["group_id", "call_id", "batch_no", "position"]].assign(
-                batch_accepted=answer["ok"] if whole_batch else None, batch_attempts=answer["tries"], isolated=answer["alone"],
-                accepted=answer["accepted"], status=status)
-
-    return ordered.mapInPandas(run, OUTCOME)
-
-
-def whole_calls(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The rows of one call at a time, from sorted chunks that may cut a call."""
-    held: list[pd.DataFrame] = []
-    last = None
-    for chunk in chunks:
-        for key, part in chunk.groupby(["group_id", "call_id"], sort=False, dropna=False):
-            key = tuple(None if pd.isna(k) else k for k in key)
-            if held and key != last:
-                yield pd.concat(held, ignore_index=True)
+            whole = (answer["ok"] if whole_batch else None, answer["tries"], answer["alone"])
+            done += [(*r[:4], *whole, a, s) for r, a, s in zip(rows, answer["accepted"], status, strict=True)]
+            if len(done) >= OUTCOME_ROWS:
+                yield outcome_batch(done)
+                done = []
+        if done:
+            yield outcome_batch(done)
+
+    return ordered.mapInArrow(run, OUTCOME)
+
+
+def outcome_batch(rows: list[tuple]) -> pa.RecordBatch:
+    fields = to_arrow_schema(OUTCOME)
+    return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), fields, strict=True)], schema=fields)
+
+
+def whole_calls(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """The rows of one call at a time, as tuples of ``CALL_COLUMNS``, from sorted batches that may cut a call."""
+    held: list[tuple] = []
+    for batch in batches:
+        for row in zip(*(batch.column(c).to_pylist() for c in CALL_COLUMNS), strict=True):
+            if held and row[:2] != held[0][:2]:
+                yield held
                 held = []
-            held.append(part)
-            last = key
+            held.append(row)
     if held:
-        yield pd.concat(held, ignore_index=True)
+        yield held
 
 
 def write_ledger(outcomes: DataFrame, calls: DataFrame, path: str, run_id: str) -> None:

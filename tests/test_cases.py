@@ -7,6 +7,7 @@ from __future__ import annotations
 import random
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from gatehouse.functions.codes import normalise_code
 from gatehouse.operators import dedup
 from gatehouse.operators.dedup import dedup_swipes
-from gatehouse.operators.delivery import FaultPlanSink, deliver
-from gatehouse.operators.ingest import with_validation
+from gatehouse.operators.delivery import CALL_COLUMNS, FaultPlanSink, deliver, whole_calls
+from gatehouse.operators.ingest import valid_swipes, with_validation
 from gatehouse.operators.paging import pack_pages
 from gatehouse.plans.search import term_matches
 from gatehouse.plans.state import record_issues
@@ -105,6 +106,17 @@ def _calls(spark, batches):
                                        "location string, remarks string, context string")
 
 
+def test_calls_that_are_cut_between_batches_stay_whole():
+    rows = [("w", f"w#{call}", call, position, "E1", "", "", "", "", None) for call in (1, 2, 3) for position in (1, 2, 3)]
+    table = pa.table([pa.array(c) for c in zip(*rows, strict=True)], CALL_COLUMNS)
+    assert list(whole_calls(table.to_batches(max_chunksize=4))) == [rows[:3], rows[3:6], rows[6:]]
+
+
+def test_event_times_are_read_once_for_each_swipe(spark):
+    plan = valid_swipes(spark.createDataFrame([], SWIPES))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE(eventTime") == 1
+
+
 def test_isolation_splits_accepted_from_rejected(spark):
     out = deliver(_calls(spark, [("reject_blank", ["E1", "", "E2"])]), FaultPlanSink()).collect()
     assert sorted((r.position, r.status) for r in out) == [(1, "sent"), (2, "rejected"), (3, "sent")]
