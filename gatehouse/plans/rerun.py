@@ -12,7 +12,7 @@ from gatehouse.functions.keys import window_key
 from gatehouse.functions.times import add_seconds, instant, iso_text, parse_instant, window_floor
 from gatehouse.operators.delivery import RECORD_FIELDS, Sender
 from gatehouse.plans.state import current_doors
-from gatehouse.plans.sync import fresh_calls, pending_call_id, pending_calls, resume_points, send_calls
+from gatehouse.plans.sync import fresh_calls, in_windows, pending_call_id, pending_calls, resume_points, send_calls
 from gatehouse.session import landed_table
 from gatehouse.sources.state import state_table
 from gatehouse.sources.tables import Tables
@@ -54,8 +54,7 @@ def rerun_windows(spark: SparkSession, tables: Tables, valid: DataFrame, out: st
     points = own.limit(0) if reset else own
     furthest = points.groupBy("window_start").agg(F.max("after_page").alias("after_page"))
     resume = windows.join(furthest, "window_start", "left").na.fill(0, ["after_page"])
-    due = landed_table(valid.withColumn("window_start", window_floor(F.col("event_ts")))
-                       .join(windows, "window_start", "left_semi").drop("window_start"), f"{out}/swipes")
+    due = landed_table(in_windows(valid, windows), f"{out}/swipes")
     calls = pending_calls(points).unionByName(fresh_calls(due, tables.persons, tables.doors, resume, group))
     ledger = send_calls(spark, calls, tables.sink_faults, out, sender)
 

@@ -9,7 +9,7 @@ from gatehouse.config import RETRY_LIMIT
 from gatehouse.functions.times import parse_instant, window_floor
 from gatehouse.operators.delivery import Sender
 from gatehouse.plans.retry import queue, retry_round
-from gatehouse.plans.sync import fresh_calls, pending_calls, resume_points, send_calls
+from gatehouse.plans.sync import fresh_calls, in_windows, pending_calls, resume_points, send_calls
 from gatehouse.session import landed_table
 from gatehouse.sources.state import state_table
 from gatehouse.sources.tables import Tables
@@ -35,8 +35,7 @@ def resync_failed(spark: SparkSession, tables: Tables, valid: DataFrame, out: st
     furthest = points.groupBy("window_start").agg(F.max("after_page").alias("after_page"))
     resume = (entries.where("window_start is not null").select("window_start").distinct().join(furthest, "window_start", "left")
               .select("window_start", F.coalesce("after_page", F.lit(0)).alias("after_page")))
-    due = landed_table(valid.withColumn("window_start", window_floor(F.col("event_ts")))
-                       .join(resume, "window_start", "left_semi").drop("window_start"), f"{out}/swipes")
+    due = landed_table(in_windows(valid, resume), f"{out}/swipes")
     calls = pending_calls(points).unionByName(fresh_calls(due, tables.persons, tables.doors, resume, group))
     ledger = send_calls(spark, calls, tables.sink_faults, out, sender)
 

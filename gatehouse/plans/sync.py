@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from gatehouse.config import RETRY_LIMIT, WINDOW_SECONDS
 from gatehouse.functions.times import add_seconds, instant, iso_text, local_date, parse_instant, window_floor
+from gatehouse.operators.broadcast import bounded_broadcast
 from gatehouse.operators.delivery import RECORD_FIELDS, Sender, deliver, fault_context, write_ledger
 from gatehouse.operators.paging import batch_of_page, numbered_events, page_batches, page_survivors
 from gatehouse.plans.attendance import attendance_candidates, cohort, finalise, kept_records
 from gatehouse.plans.retry import queue, retry_round
 from gatehouse.plans.state import state_identity_check
+from gatehouse.session import landed_table
 from gatehouse.sources.state import pending_records, state_table
 from gatehouse.sources.tables import Tables
 
@@ -29,6 +31,17 @@ def _window_text(df: DataFrame) -> DataFrame:
             .withColumn("end", iso_text(add_seconds(F.col("window_start"), WINDOW_SECONDS))))
 
 
+#: What delivery needs to know of a valid swipe.
+SWIPE_COLUMNS = ["eventId", "personId", "eventType", "door_code", "event_ts", "wall_clock"]
+
+
+def in_windows(valid: DataFrame, windows: DataFrame) -> DataFrame:
+    """What delivery needs of the swipes of ``windows`` (``window_start``)."""
+    named = bounded_broadcast(windows.select("window_start"))
+    return (valid.select(*SWIPE_COLUMNS, window_floor(F.col("event_ts")).alias("window_start"))
+            .join(named, "window_start", "left_semi").drop("window_start"))
+
+
 def fresh_calls(valid: DataFrame, persons: DataFrame, doors: DataFrame,
                 resume: DataFrame | None = None, group: str | None = None) -> DataFrame:
     """Call rows for kept records, batched by whole pages in source order.
@@ -128,26 +141,30 @@ def pending_calls(points: DataFrame) -> DataFrame:
 
 
 def pending_first(valid: DataFrame, persons: DataFrame, doors: DataFrame, states: DataFrame,
-                  only: DataFrame | None = None, group: str | None = None) -> DataFrame:
+                  only: DataFrame | None = None, group: str | None = None, out: str | None = None) -> DataFrame:
     """Pending batch first (verbatim, in order), then the window's later pages.
 
     Pending records skip dedup and the code rewrite: they were final when
     saved. Every document's pending batch is sent, also when a window has
     several; its fresh pages follow the furthest one that a matching document
-    reached. ``only`` restricts to these documents (``file_name``).
+    reached. ``only`` restricts to these documents (``file_name``). The swipes of their windows are
+    read more than once; with ``out``, a new folder, they are stored there first.
     """
     points = resume_points(states, doors)
     if only is not None:
         points = points.join(only.select("file_name"), "file_name", "left_semi")
     resume = (points.where(F.col("window_start").isNotNull())
               .groupBy("window_start").agg(F.max("after_page").alias("after_page")))
+    valid = in_windows(valid, resume)
+    if out:
+        valid = landed_table(valid, out)
     return pending_calls(points).unionByName(fresh_calls(valid, persons, doors, resume, group))
 
 
 def resume_windows(spark: SparkSession, tables: Tables, valid: DataFrame, out: str,
                    sender: Sender, only: DataFrame | None = None, group: str | None = None) -> DataFrame:
     """Finish windows from their saved state; an outage leaves a window unfinished."""
-    calls = pending_first(valid, tables.persons, tables.doors, tables.window_states, only, group)
+    calls = pending_first(valid, tables.persons, tables.doors, tables.window_states, only, group, f"{out}/swipes")
     return send_calls(spark, calls, tables.sink_faults, out, sender)
 
 
@@ -180,9 +197,7 @@ def tick(spark: SparkSession, tables: Tables, valid: DataFrame, now: str, out: s
            .unionByName(spark.range(1).select(closed.alias("window_start"))).distinct())
     # Naming the days, of which there are few, lets a store of swipes by day leave out all others.
     days = [r.day for r in due.select(local_date(F.col("window_start")).alias("day")).distinct().collect() if r.day]
-    window_valid = (valid.where(F.col("event_date").isin(days))
-                    .withColumn("window_start", window_floor(F.col("event_ts")))
-                    .join(due, "window_start", "left_semi").drop("window_start"))
+    window_valid = landed_table(in_windows(valid.where(F.col("event_date").isin(days)), due), f"{out}/swipes/{uuid.uuid4().hex}")
     sent_now = window_status(send_calls(spark, fresh_calls(window_valid, tables.persons, tables.doors, group=group),
                                      tables.sink_faults, out, sender))
     status = sent_now.where(F.col("group_id") == closed_start)

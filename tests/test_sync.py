@@ -56,6 +56,13 @@ def test_resume_keeps_pending_records_of_every_document(spark):
     assert len(fresh) == 10 and len(set(fresh)) == 10
 
 
+def test_resume_stores_only_the_swipes_of_saved_windows(spark):
+    t = _tables(spark, [(1, "2026-03-02T08:05:00+08:00"), (2, "2026-03-02T09:05:00+08:00")], [_state("a", [], page=0)])
+    out = f"{tempfile.mkdtemp()}/swipes"
+    calls = sync.pending_first(valid_swipes(t.swipes), t.persons, t.doors, t.window_states, out=out)
+    assert [r.eventId for r in spark.read.parquet(out).collect()] == ["e1"] == [r.eventId for r in calls.collect()]
+
+
 def test_resume_starts_over_when_the_doors_have_changed(spark):
     pending, fresh = _full_window(spark, [_state("b", ["B1"], doors=["9"])])
     assert pending == ["B1"]
