@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gatehouse.config import SEND_ATTEMPTS
+from gatehouse.operators.runs import whole_runs
 
 RECORD_FIELDS = ["employee_no", "logtime", "indicator", "location", "remarks"]
 
@@ -56,9 +57,6 @@ OUTCOME = T.StructType([
 
 CALL_COLUMNS = ["group_id", "call_id", "batch_no", "position", *RECORD_FIELDS, "context"]
 
-#: Outcomes that a task gathers before it hands them to Spark.
-OUTCOME_ROWS = 10_000
-
 
 class FaultPlanSink:
     """Test sink whose behaviour per window comes from a fault plan.
@@ -127,7 +125,7 @@ def _statuses(answer: dict, whole_batch: bool) -> list[str]:
 
 def deliver(calls: DataFrame, sender: Sender, attempts: int = SEND_ATTEMPTS,
             isolate: bool = True, whole_batch: bool = True, stop_on_outage: bool = True,
-            retry_delay: float = 0.0, log: str | None = None) -> DataFrame:
+            retry_delay: float = 0.0, log: str | None = None, with_calls: bool = False) -> DataFrame:
     """Lazy per-record outcomes of sending ``calls`` (see module docstring).
 
     ``status`` is 'sent' (delivered, whole or alone), 'rejected' (refused
@@ -137,44 +135,44 @@ def deliver(calls: DataFrame, sender: Sender, attempts: int = SEND_ATTEMPTS,
     ``whole_batch=False`` each record is sent alone once and nothing stops.
     Write the result to a ledger once: every action on it sends again, unless ``log`` names a
     folder for its calls, new for every delivery, that all executors share.
+    ``with_calls`` adds the record and every further column of ``calls``, as a ledger has them.
     """
-    ordered = (calls.select(*CALL_COLUMNS)
+    further = [c for c in calls.columns if c not in CALL_COLUMNS] if with_calls else []
+    carried = [*RECORD_FIELDS, *further] if with_calls else []
+    schema = T.StructType([*OUTCOME, *(calls.schema[c] for c in carried)])
+    ordered = (calls.select(*CALL_COLUMNS, *further)
                .repartition("group_id")
                .sortWithinPartitions("group_id", "batch_no", "call_id", "position"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         answers = SendLog(log, TaskContext.get().partitionId()) if log else None
         stopped: tuple = ()  # holds the group whose last call was an outage
-        done: list[tuple] = []
-        for rows in whole_calls(batches):
-            group, call, context = rows[0][0], rows[0][1], rows[0][-1]
-            if stopped == (group,):
-                answer = {"ok": None, "tries": 0, "alone": False, "accepted": [False] * len(rows)}
-                status = ["undelivered"] * len(rows)
-            else:
-                key = json.dumps([group, call])
-                answer = answers.known.get(key) if answers else None
-                if answer is None:
-                    recs = [dict(zip(RECORD_FIELDS, r[4:-1], strict=True)) for r in rows]
-                    answer = _send(sender, context, recs, attempts, isolate, whole_batch, retry_delay)
-                    if answers:
-                        answers.note(key, answer)
-                status = _statuses(answer, whole_batch)
-                stopped = (group,) if stop_on_outage and status[0] == "pending" else ()
-            whole = (answer["ok"] if whole_batch else None, answer["tries"], answer["alone"])
-            done += [(*r[:4], *whole, a, s) for r, a, s in zip(rows, answer["accepted"], status, strict=True)]
-            if len(done) >= OUTCOME_ROWS:
-                yield outcome_batch(done)
-                done = []
-        if done:
-            yield outcome_batch(done)
-
-    return ordered.mapInArrow(run, OUTCOME)
-
-
-def outcome_batch(rows: list[tuple]) -> pa.RecordBatch:
-    fields = to_arrow_schema(OUTCOME)
-    return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), fields, strict=True)], schema=fields)
+        for table in whole_runs(batches, ["group_id", "call_id"]):
+            whole, accepted, statuses = [], [], []
+            for rows in whole_calls(table.to_batches()):
+                group, call, context = rows[0][0], rows[0][1], rows[0][-1]
+                if stopped == (group,):
+                    answer = {"ok": None, "tries": 0, "alone": False, "accepted": [False] * len(rows)}
+                    status = ["undelivered"] * len(rows)
+                else:
+                    key = json.dumps([group, call])
+                    answer = answers.known.get(key) if answers else None
+                    if answer is None:
+                        recs = [dict(zip(RECORD_FIELDS, r[4:-1], strict=True)) for r in rows]
+                        answer = _send(sender, context, recs, attempts, isolate, whole_batch, retry_delay)
+                        if answers:
+                            answers.note(key, answer)
+                    status = _statuses(answer, whole_batch)
+                    stopped = (group,) if stop_on_outage and status[0] == "pending" else ()
+                whole += [(answer["ok"] if whole_batch else None, answer["tries"], answer["alone"])] * len(rows)
+                accepted += answer["accepted"]
+                statuses += status
+            found = [*zip(*whole, strict=True), accepted, statuses]
+            columns = [table[c] for c in OUTCOME.names[:4]] + [pa.array(x, f.type) for x, f in zip(found, outcome, strict=True)]
+            yield from pa.table([*columns, *(table[c] for c in carried)], names=schema.names).to_batches()
+
+    outcome = list(to_arrow_schema(OUTCOME))[4:]
+    return ordered.mapInArrow(run, schema)
 
 
 def whole_calls(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
@@ -190,13 +188,9 @@ def whole_calls(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         yield held
 
 
-def write_ledger(outcomes: DataFrame, calls: DataFrame, path: str, run_id: str) -> None:
-    """Append outcomes, joined to their records, to the ledger at ``path`` once."""
-    rec = calls.select("call_id", "position", *RECORD_FIELDS, *[c for c in calls.columns
-                                                                 if c not in CALL_COLUMNS])
-    (outcomes.join(rec, ["call_id", "position"], "left")
-     .withColumn("run_id", F.lit(run_id))
-     .write.mode("append").parquet(path))
+def write_ledger(outcomes: DataFrame, path: str, run_id: str) -> None:
+    """Append outcomes, which hold their records, to the ledger at ``path`` once."""
+    outcomes.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(path)
 
 
 def fault_context(df: DataFrame, start_col: str, sink_faults: DataFrame) -> DataFrame:

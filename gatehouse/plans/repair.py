@@ -50,7 +50,7 @@ def send_completed(repaired: DataFrame, sink_faults: DataFrame, ledger: str, sen
     outcome = ["batch_accepted", "batch_attempts", "isolated", "accepted", "status", "run_id"]
     calls = repaired.where(F.col("status") == "sent").drop(*outcome).withColumn("call_id", F.concat("call_id", F.lit("#repair")))
     calls = fault_context(calls, "start", sink_faults)
-    write_ledger(deliver(calls, sender, whole_batch=False), calls, ledger, uuid.uuid4().hex)
+    write_ledger(deliver(calls, sender, whole_batch=False, with_calls=True), ledger, uuid.uuid4().hex)
 
 
 def left_over(repaired: DataFrame) -> DataFrame:

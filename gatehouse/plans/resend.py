@@ -36,8 +36,8 @@ def resend_pending(spark: SparkSession, states: DataFrame, sink_faults: DataFram
                    sender: Sender, attempts: int = SEND_ATTEMPTS) -> DataFrame:
     """Send every pending batch once, write the ledger, return it read back."""
     calls = pending_calls(states, sink_faults)
-    outcomes = deliver(calls, sender, attempts=attempts)
-    write_ledger(outcomes, calls, ledger, uuid.uuid4().hex)
+    outcomes = deliver(calls, sender, attempts=attempts, with_calls=True)
+    write_ledger(outcomes, ledger, uuid.uuid4().hex)
     return spark.read.parquet(ledger)
 
 
@@ -125,9 +125,9 @@ def pending_triage(spark: SparkSession, states: DataFrame, sink_faults: DataFram
         return calls.select("file_name", "position", issues, F.lit(None).cast("boolean").alias("accepted"))
     if out is None:
         raise ValueError("sending needs an output folder for the ledger")
-    outcomes = deliver(calls, sender, whole_batch=False, isolate=True,
+    outcomes = deliver(calls, sender, whole_batch=False, isolate=True, with_calls=True,
                        stop_on_outage=False)
-    write_ledger(outcomes, calls, f"{out}/ledger", uuid.uuid4().hex)
+    write_ledger(outcomes, f"{out}/ledger", uuid.uuid4().hex)
     ledger = spark.read.parquet(f"{out}/ledger")
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     (ledger.where(~F.col("accepted")).select(*FIELDS, "file_name", "position")

@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.config import RETRY_LIMIT, WINDOW_SECONDS
 from gatehouse.functions.times import add_seconds, instant, iso_text, local_date, parse_instant, window_floor
 from gatehouse.operators.broadcast import bounded_broadcast
+from gatehouse.operators.dedup import dedup_swipes
 from gatehouse.operators.delivery import RECORD_FIELDS, Sender, deliver, fault_context, write_ledger
-from gatehouse.operators.paging import batch_of_page, numbered_events, page_batches, page_survivors
-from gatehouse.plans.attendance import attendance_candidates, cohort, finalise, kept_records
+from gatehouse.operators.lookups import active_doors, attach_door, attach_person
+from gatehouse.operators.paging import in_batches, numbered_events
+from gatehouse.plans.attendance import as_records, cohort, finalise
 from gatehouse.plans.retry import queue, retry_round
 from gatehouse.plans.state import state_identity_check
 from gatehouse.session import landed_table
@@ -51,20 +53,14 @@ def fresh_calls(valid: DataFrame, persons: DataFrame, doors: DataFrame,
     With ``resume`` (``window_start``, ``after_page``), only pages after
     ``after_page`` of those windows are sent, re-packed from the first of them.
     """
-    cands = attendance_candidates(valid, persons, doors)
-    kept = finalise(kept_records(cands))
+    numbered = numbered_events(valid, doors, extra=["personId", "door_code", "wall_clock"])
+    swipes = attach_person(attach_door(numbered, active_doors(doors), how="inner"), persons)
+    kept = finalise(dedup_swipes(as_records(swipes, "page_no", "seq").drop("event_ts", "personId"), ["window_start"]))
     if group:
         kept = cohort(kept, group)
-    numbered = numbered_events(valid, doors)
     if resume is not None:
-        numbered = (numbered.join(resume, "window_start")
-                    .where(F.col("page_no") > F.col("after_page")).drop("after_page"))
-        kept = kept.join(resume.select("window_start"), "window_start", "left_semi")
-    batches = page_batches(page_survivors(numbered, kept))
-    recs = (kept.join(numbered.select("eventId", "page_no", "seq"), "eventId")
-            .join(batch_of_page(batches), ["window_start", "page_no"]))
-    in_batch = Window.partitionBy("window_start", "batch_no").orderBy("seq")
-    recs = _window_text(recs).withColumn("position", F.row_number().over(in_batch))
+        kept = kept.join(resume, "window_start").where(F.col("page_no") > F.col("after_page")).drop("after_page")
+    recs = _window_text(in_batches(kept))
     return recs.select(
         F.col("start").alias("group_id"),
         F.concat_ws("#", "start", F.col("batch_no").cast("string")).alias("call_id"),
@@ -83,7 +79,7 @@ def send_calls(spark: SparkSession, calls: DataFrame, sink_faults: DataFrame, ou
     calls = fault_context(calls, "start", sink_faults)
     calls.write.parquet(f"{out}/calls/{run}")
     calls = spark.read.schema(calls.schema).parquet(f"{out}/calls/{run}")
-    write_ledger(deliver(calls, sender, log=f"{out}/sends/{run}"), calls, f"{out}/ledger", run)
+    write_ledger(deliver(calls, sender, log=f"{out}/sends/{run}", with_calls=True), f"{out}/ledger", run)
     ledger = spark.read.parquet(f"{out}/ledger").where(F.col("run_id") == run)
     (ledger.where(F.col("status") == "rejected")
      .select(F.concat_ws(" → ", "start", "end").alias("window"),
