@@ -19,7 +19,7 @@ from gatehouse.operators.lookups import active_doors, attach_door, attach_person
 
 def one_row_per_event(swipes: DataFrame) -> DataFrame:
     """Every event id once: its valid row that was received first, or an invalid one with its ``reason``."""
-    order = Window.partitionBy("eventId").orderBy(
+    order = Window.partitionBy(F.xxhash64("eventId"), "eventId").orderBy(
         F.col("reason").isNotNull(), "receivedAt", "eventTime", "doorIndexCode", "personName", "eventType",
         "temperatureStatus", "maskStatus")
     return (with_validation(swipes).withColumn("_n", F.row_number().over(order)).where("_n = 1")
