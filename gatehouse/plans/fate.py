@@ -22,7 +22,7 @@ def one_row_per_event(swipes: DataFrame) -> DataFrame:
     order = Window.partitionBy(F.xxhash64("eventId"), "eventId").orderBy(
         F.col("reason").isNotNull(), "receivedAt", "eventTime", "doorIndexCode", "personName", "eventType",
         "temperatureStatus", "maskStatus")
-    return (with_validation(swipes).withColumn("_n", F.row_number().over(order)).where("_n = 1")
+    return (with_validation(swipes.repartition("eventId")).withColumn("_n", F.row_number().over(order)).where("_n = 1")
             .select(*VALID_COLUMNS, "reason"))
 
 
@@ -31,7 +31,7 @@ def event_fates(events: DataFrame, ledger: DataFrame, persons: DataFrame, doors:
     """``eventId``, ``window_start``, ``fate`` and, for a duplicate, the ``kept_eventId`` it repeats.
 
     ``events`` has one row per event id; ``ledger`` has the delivery status of every record that
-    dedup kept of them. Both are read more than once, so store them first.
+    dedup kept of them. Events are read more than once, so store them first.
     """
     active = active_doors(doors).withColumn("doorName", F.lit("active"))
     rows = attach_person(attach_door(events, active), persons).select(
@@ -42,11 +42,11 @@ def event_fates(events: DataFrame, ledger: DataFrame, persons: DataFrame, doors:
              .when(~F.coalesce(F.col("eventType") == ATTENDANCE_EVENT_TYPE, F.lit(False)), F.lit("other_type"))
              .when(~F.col("active"), F.lit("inactive_door")))
     rows = rows.withColumn("early", early)
-    kept = ledger.select("window_start", "employee_no", "eventId", wall_seconds(F.col("logtime").cast("timestamp_ntz")).alias("sec"))
+    kept = ledger.select("window_start", "employee_no", "eventId", "status", wall_seconds(F.col("logtime").cast("timestamp_ntz")).alias("sec"))
     judged = with_keeper(rows.where("early is null").select("eventId", "window_start", "employee_no", "sec"), kept, ["window_start"], gap)
-    sent = judged.join(ledger.select("eventId", "status"), "eventId", "left").select(
-        "eventId", "window_start", F.coalesce("status", F.lit("duplicate")).alias("fate"),
-        F.when(F.col("status").isNull(), F.col("keeper")).alias("kept_eventId"))
+    own = F.col("keeper.eventId") == F.col("eventId")
+    sent = judged.select("eventId", "window_start", F.when(own, F.col("keeper.status")).otherwise("duplicate").alias("fate"),
+                         F.when(~own, F.col("keeper.eventId")).alias("kept_eventId"))
     return (rows.where("early is not null")
             .select("eventId", "window_start", F.col("early").alias("fate"), F.lit(None).cast("string").alias("kept_eventId"))
             .unionByName(sent))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gatehouse.operators.dedup import dedup_swipes
 from gatehouse.operators.delivery import FaultPlanSink, deliver
 from gatehouse.operators.paging import in_batches, pack_pages
+from gatehouse.plans.fate import event_fates
 from gatehouse.plans.sync import fresh_calls
 
 
@@ -70,3 +71,16 @@ def test_delivery_plan_reads_the_swipes_twice(spark, tmp_path):
     # Once for the records and once to count those of each door chunk.
     assert calls._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 2
     assert [(r.employee_no, r.logtime, r.position) for r in calls.collect()] == [("E1", "2026-03-02 09:00:00", 1)]
+
+
+def test_fates_read_the_ledger_once(spark, tmp_path):
+    spark.sql("select timestamp'2026-03-02 01:00:00Z' window_start, 'E1' employee_no, 'b' eventId, 'sent' status, "
+              "'2026-03-02 09:02:00' logtime").write.parquet(f"{tmp_path}/ledger")
+    events = spark.sql("select *, 'p' personId, 196893 eventType, 1 door_code, cast(null as string) reason from values "
+                       "('a', timestamp'2026-03-02 01:00:00Z', timestamp_ntz'2026-03-02 09:00:00'), "
+                       "('b', timestamp'2026-03-02 01:02:00Z', timestamp_ntz'2026-03-02 09:02:00') v(eventId, event_ts, wall_clock)")
+    persons = spark.sql("select 'p' personId, 'E1' personCode, 'N' personName, '0' code")
+    doors = spark.sql("select 1 door_id, 'Door' type, 'Gate' doorName, 'IN' indicator, 1 ordinal")
+    found = event_fates(events, spark.read.parquet(f"{tmp_path}/ledger"), persons, doors)
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    assert {(r.eventId, r.fate, r.kept_eventId) for r in found.collect()} == {("a", "duplicate", "b"), ("b", "sent", None)}
