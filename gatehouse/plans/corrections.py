@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from gatehouse.config import WINDOW_SECONDS
 from gatehouse.functions.times import add_seconds, window_floor
-from gatehouse.plans.attendance import RECORD_COLUMNS, RECORD_FIELDS, attendance_candidates, finalise, kept_records
+from gatehouse.operators.broadcast import bounded_broadcast
+from gatehouse.operators.dedup import changed_by_late
+from gatehouse.plans.attendance import RECORD_COLUMNS, RECORD_FIELDS, attendance_candidates, finalise
 
 
 def late_by(grace_seconds: int) -> F.Column:
@@ -20,24 +22,19 @@ def late_by(grace_seconds: int) -> F.Column:
 
 
 def in_late_windows(valid: DataFrame, grace_seconds: int = 0) -> DataFrame:
-    """The valid swipes of every window that has late ones, with the flag ``late``."""
+    """The valid swipes of every window that has late ones, with the flag ``late``. ``valid`` is read more than once, so store it first."""
     flagged = valid.withColumn("late", late_by(grace_seconds)).withColumn("_w", window_floor(F.col("event_ts")))
-    return flagged.join(flagged.where("late").select("_w").distinct(), "_w", "left_semi").drop("_w")
+    return flagged.join(bounded_broadcast(flagged.where("late").select("_w").distinct()), "_w", "left_semi").drop("_w")
 
 
 def corrections(touched: DataFrame, persons: DataFrame, doors: DataFrame) -> DataFrame:
     """Records that only one of two results has: 'missing' in the closing one, or 'superseded' in the full one.
 
-    ``touched`` holds the swipes of the windows with late ones; it is read twice, so store it first.
+    ``touched`` holds the swipes of the windows with late ones.
     """
-    def records(swipes: DataFrame) -> DataFrame:
-        return finalise(kept_records(attendance_candidates(swipes, persons, doors))).select(*RECORD_COLUMNS)
-
-    full, closing = records(touched), records(touched.where(~F.col("late")))
-    both = full.withColumn("_full", F.lit(1)).unionByName(closing.withColumn("_full", F.lit(0)))
-    # An event that both results keep has the same record in both.
-    return (both.groupBy(*RECORD_COLUMNS).agg(F.count("*").alias("_n"), F.max("_full").alias("_full")).where("_n = 1")
-            .select("window_start", "eventId", F.when(F.col("_full") == 1, F.lit("missing")).otherwise(F.lit("superseded")).alias("change"), *RECORD_FIELDS))
+    cands = attendance_candidates(touched, persons, doors, extra=["late"]).drop("event_ts", "personId")
+    change = F.when(F.col("added"), F.lit("missing")).otherwise(F.lit("superseded")).alias("change")
+    return finalise(changed_by_late(cands, ["window_start"])).select("window_start", "eventId", change, *RECORD_FIELDS)
 
 
 def corrected(closing: DataFrame, changes: DataFrame) -> DataFrame:

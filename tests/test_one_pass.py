@@ -8,7 +8,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from gatehouse.operators.dedup import dedup_swipes
+from gatehouse.operators.dedup import changed_by_late, dedup_swipes
 from gatehouse.operators.delivery import FaultPlanSink, deliver
 from gatehouse.operators.paging import in_batches, pack_pages
 from gatehouse.plans.fate import event_fates
@@ -84,3 +84,14 @@ def test_fates_read_the_ledger_once(spark, tmp_path):
     found = event_fates(events, spark.read.parquet(f"{tmp_path}/ledger"), persons, doors)
     assert found._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
     assert {(r.eventId, r.fate, r.kept_eventId) for r in found.collect()} == {("a", "duplicate", "b"), ("b", "sent", None)}
+
+
+def test_changes_by_late_rows_are_found_in_one_pass(spark, small_batches):
+    dice = random.Random(7)
+    rows = [(w, f"e{i:04}", dice.choice(["", "A", "B"]), dice.randrange(1800), dice.random() < 0.2) for w in range(3) for i in range(90)]
+    df = spark.createDataFrame(rows, "window_start long, eventId string, employee_no string, sec long, late boolean")
+    full, closing = ({r.eventId + str(r.window_start) for r in dedup_swipes(d, ["window_start"]).collect()} for d in (df, df.where("not late")))
+    changed = changed_by_late(df, ["window_start"])
+    assert changed._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    found = {(r.eventId + str(r.window_start), r.added) for r in changed.collect()}
+    assert found == {(e, True) for e in full - closing} | {(e, False) for e in closing - full}
