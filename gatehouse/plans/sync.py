@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.config import RETRY_LIMIT, WINDOW_SECONDS
-from gatehouse.functions.times import add_seconds, instant, iso_text, local_date, parse_instant, window_floor
+from gatehouse.functions.times import add_seconds, instant, iso_text, local_date, logtime_text, parse_instant, wall_seconds, window_floor
 from gatehouse.operators.broadcast import bounded_broadcast
 from gatehouse.operators.dedup import dedup_swipes
 from gatehouse.operators.delivery import RECORD_FIELDS, Sender, deliver, fault_context, write_ledger
 from gatehouse.operators.lookups import active_doors, attach_door, attach_person
 from gatehouse.operators.paging import in_batches, numbered_events
-from gatehouse.plans.attendance import as_records, cohort, finalise
+from gatehouse.plans.attendance import cohort, finalise
 from gatehouse.plans.retry import queue, retry_round
 from gatehouse.plans.state import state_identity_check
 from gatehouse.session import landed_table
@@ -53,14 +53,18 @@ def fresh_calls(valid: DataFrame, persons: DataFrame, doors: DataFrame,
     With ``resume`` (``window_start``, ``after_page``), only pages after
     ``after_page`` of those windows are sent, re-packed from the first of them.
     """
+    # Texts are added last: until then records are shuffled and packed by numbers alone.
     numbered = numbered_events(valid, doors, extra=["personId", "door_code", "wall_clock"])
-    swipes = attach_person(attach_door(numbered, active_doors(doors), how="inner"), persons)
-    kept = finalise(dedup_swipes(as_records(swipes, "page_no", "seq").drop("event_ts", "personId"), ["window_start"]))
+    swipes = attach_person(numbered, persons).select(
+        "window_start", "eventId", "page_no", "seq", "door_code", "wall_clock", F.col("personCode").alias("employee_no"),
+        wall_seconds(F.col("wall_clock")).alias("sec"))
+    kept = finalise(dedup_swipes(swipes, ["window_start"])).drop("sec")
     if group:
         kept = cohort(kept, group)
     if resume is not None:
         kept = kept.join(resume, "window_start").where(F.col("page_no") > F.col("after_page")).drop("after_page")
-    recs = _window_text(in_batches(kept))
+    located = attach_door(in_batches(kept), active_doors(doors).dropDuplicates(["door_id"]), how="inner")
+    recs = _window_text(located).withColumns({"logtime": logtime_text(F.col("wall_clock")), "remarks": F.lit("")})
     return recs.select(
         F.col("start").alias("group_id"),
         F.concat_ws("#", "start", F.col("batch_no").cast("string")).alias("call_id"),

@@ -95,3 +95,14 @@ def test_changes_by_late_rows_are_found_in_one_pass(spark, small_batches):
     assert changed._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
     found = {(r.eventId + str(r.window_start), r.added) for r in changed.collect()}
     assert found == {(e, True) for e in full - closing} | {(e, False) for e in closing - full}
+
+
+def test_records_get_their_texts_after_packing(spark):
+    swipes = spark.sql("select 'e' eventId, 'p' personId, 196893 eventType, 1 door_code, timestamp'2026-03-02 01:00:00Z' event_ts, "
+                       "timestamp_ntz'2026-03-02 09:00:00' wall_clock")
+    persons = spark.sql("select 'p' personId, 'E1' personCode, 'N' personName, '0' code")
+    doors = spark.sql("select 1 door_id, 'Door' type, 'Gate' doorName, 'IN' indicator, 1 ordinal")
+    calls = fresh_calls(swipes, persons, doors)
+    passes = [line for line in calls._jdf.queryExecution().optimizedPlan().toString().splitlines() if "MapInArrow" in line]
+    assert len(passes) == 2 and not any(text in line for line in passes for text in ("location", "logtime", "remarks"))
+    assert [(r.location, r.indicator, r.remarks) for r in calls.collect()] == [("Gate", "IN", "")]
